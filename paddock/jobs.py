@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import reports, session_feed
+from paddock.plans import reports, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.sources.landed import Landed
 
@@ -93,3 +93,65 @@ def qualifying_vs_race_delta(spark: SparkSession, folder: str, as_of: str = DEFA
 def constructor_momentum(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return reports.constructor_momentum(_points(spark, folder, as_of),
                                         Landed(spark, folder).team_standings)
+
+
+# Timing feed tables.
+
+def _calendar(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
+
+
+def _lap_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers,
+                                       _calendar(spark, folder, as_of))
+
+
+def race_calendar(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _calendar(spark, folder, as_of)
+
+
+def meeting_names(spark: SparkSession, folder: str) -> DataFrame:
+    return timing_feed.meeting_names(Landed(spark, folder).timing_meetings)
+
+
+def driver_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return timing_feed.driver_codes(Landed(spark, folder).timing_drivers)
+
+
+def tyre_strategy(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return timing_feed.tyre_strategy(t.timing_stints, t.timing_drivers, _calendar(spark, folder, as_of))
+
+
+def enrich_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return timing_feed.enrich_laps(t.timing_laps, t.timing_stints, t.timing_drivers,
+                                   _calendar(spark, folder, as_of))
+
+
+def lap_by_lap_data(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return _lap_table(spark, folder, as_of)
+
+
+def pit_stop_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return timing_feed.pit_stop_summary(t.timing_pits, t.timing_stints, t.timing_drivers,
+                                        _calendar(spark, folder, as_of))
+
+
+def conform_weather(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return timing_feed.conform_weather(Landed(spark, folder).timing_weather, _calendar(spark, folder, as_of))
+
+
+def fastest_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return timing_feed.fastest_laps(_lap_table(spark, folder, as_of))
+
+
+def stints_from_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return timing_feed.stints_from_laps(_lap_table(spark, folder, as_of))
+
+
+def pit_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return timing_feed.pit_laps(_lap_table(spark, folder, as_of))

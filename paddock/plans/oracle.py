@@ -1,6 +1,6 @@
 """Reference SQL of every query that has one, keyed by query name (DuckDB dialect)."""
 
-from paddock.plans import reports_sql, session_feed_sql
+from paddock.plans import reports_sql, session_feed_sql, timing_feed_sql
 
 ORACLE_SQL = {
     "season_schedule": session_feed_sql.SEASON_SCHEDULE,
@@ -16,4 +16,15 @@ ORACLE_SQL = {
     "driver_consistency_ranking": reports_sql.DRIVER_CONSISTENCY_RANKING,
     "qualifying_vs_race_delta": reports_sql.QUALIFYING_VS_RACE_DELTA,
     "constructor_momentum": reports_sql.CONSTRUCTOR_MOMENTUM,
+    "race_calendar": timing_feed_sql.RACE_CALENDAR,
+    "meeting_names": timing_feed_sql.MEETING_NAMES,
+    "driver_codes": timing_feed_sql.DRIVER_CODES,
+    "tyre_strategy": timing_feed_sql.TYRE_STRATEGY,
+    "enrich_laps": timing_feed_sql.ENRICH_LAPS,
+    "lap_by_lap_data": timing_feed_sql.LAP_BY_LAP_DATA,
+    "pit_stop_summary": timing_feed_sql.PIT_STOP_SUMMARY,
+    "conform_weather": timing_feed_sql.CONFORM_WEATHER,
+    "fastest_laps": timing_feed_sql.FASTEST_LAPS,
+    "stints_from_laps": timing_feed_sql.STINTS_FROM_LAPS,
+    "pit_laps": timing_feed_sql.PIT_LAPS,
 }
