@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import reports, session_feed, timing_feed
+from paddock.plans import audits, codecs, race_analysis, reports, season_analysis, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
+from paddock.schemas import SESSION_TABLES, TIMING_TABLES
 from paddock.sources.landed import Landed
 
 
@@ -155,3 +156,176 @@ def stints_from_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
 
 def pit_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return timing_feed.pit_laps(_lap_table(spark, folder, as_of))
+
+
+# Race analysis.
+
+def race_position_trace(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.race_position_trace(Landed(spark, folder).timing_laps, _calendar(spark, folder, as_of))
+
+
+def theoretical_best_lap(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.theoretical_best_lap(_lap_table(spark, folder, as_of))
+
+
+def stint_degradation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.stint_degradation(_lap_table(spark, folder, as_of))
+
+
+def pit_lane_time_by_team(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return race_analysis.pit_lane_time_by_team(t.timing_pits, t.timing_drivers, _calendar(spark, folder, as_of))
+
+
+def tyre_compound_usage(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.tyre_compound_usage(_lap_table(spark, folder, as_of))
+
+
+def pit_stop_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.pit_stop_counts(pit_stop_summary(spark, folder, as_of))
+
+
+def laps_with_weather(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return race_analysis.laps_with_weather(t.timing_laps, t.timing_weather, _calendar(spark, folder, as_of))
+
+
+def weather_race_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.weather_race_summary(conform_weather(spark, folder, as_of))
+
+
+def lap_time_outliers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.lap_time_outliers(_lap_table(spark, folder, as_of))
+
+
+def race_pace_median(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.race_pace_median(_lap_table(spark, folder, as_of))
+
+
+def fastest_lap_of_race(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.fastest_lap_of_race(fastest_laps(spark, folder, as_of))
+
+
+def sector_bests(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.sector_bests(_lap_table(spark, folder, as_of))
+
+
+def approx_lap_time_quantiles(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.approx_lap_time_quantiles(Landed(spark, folder).timing_laps,
+                                                   _calendar(spark, folder, as_of))
+
+
+def approx_distinct_lap_keys(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return race_analysis.approx_distinct_lap_keys(t.timing_laps, t.timing_sessions)
+
+
+def approx_top_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return race_analysis.approx_top_speed_quantiles(t.timing_laps, t.timing_sessions)
+
+
+# Championship analysis.
+
+def season_points_reconciliation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.season_points_reconciliation(_points(spark, folder, as_of),
+                                                        Landed(spark, folder).driver_standings)
+
+
+def computed_driver_standings(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.computed_driver_standings(_points(spark, folder, as_of))
+
+
+def constructor_cumulative_points(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.constructor_cumulative_points(_points(spark, folder, as_of))
+
+
+def teammate_head_to_head(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.teammate_head_to_head(_race_results(spark, folder, as_of))
+
+
+def mid_season_team_changes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.mid_season_team_changes(_race_results(spark, folder, as_of))
+
+
+def places_gained_by_season(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.places_gained_by_season(qualifying_vs_race_delta(spark, folder, as_of))
+
+
+def grid_penalty_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.grid_penalty_report(_race_results(spark, folder, as_of),
+                                               _qualifying(spark, folder, as_of))
+
+
+def retirement_rates(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.retirement_rates(_race_results(spark, folder, as_of))
+
+
+def title_contention(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.title_contention(computed_driver_standings(spark, folder, as_of),
+                                            _race_results(spark, folder, as_of),
+                                            Landed(spark, folder).event_schedule)
+
+
+def season_report_history(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.season_report_history(driver_rolling_form(spark, folder, as_of),
+                                                 cumulative_championship_points(spark, folder, as_of))
+
+
+# Audits and codecs.
+
+def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return audits.column_null_profile({name: getattr(t, name) for name in (*TIMING_TABLES, *SESSION_TABLES)})
+
+
+def duplicate_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return audits.duplicate_record_audit({name: getattr(t, name) for name in audits.NATURAL_KEYS})
+
+
+def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = Landed(spark, folder)
+    return audits.late_arrival_report(t.timing_laps, t.timing_pits, t.timing_sessions)
+
+
+def uncovered_laps_audit(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return audits.uncovered_laps_audit(enrich_laps(spark, folder, as_of))
+
+
+def driver_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.driver_code_conflicts(Landed(spark, folder).timing_drivers)
+
+
+def round_alignment_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return audits.round_alignment_check(_calendar(spark, folder, as_of), Landed(spark, folder).event_schedule)
+
+
+def conformed_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The eight per-round conformed tables, by table name."""
+    return {
+        "qualifying_results": _qualifying(spark, folder, as_of),
+        "complete_race_results": _race_results(spark, folder, as_of),
+        "driver_points_per_round": _points(spark, folder, as_of),
+        "tyre_strategy": tyre_strategy(spark, folder, as_of),
+        "lap_by_lap_data": _lap_table(spark, folder, as_of),
+        "fastest_laps": fastest_laps(spark, folder, as_of),
+        "pit_stop_summary": pit_stop_summary(spark, folder, as_of),
+        "weather_data": conform_weather(spark, folder, as_of),
+    }
+
+
+def table_row_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return audits.table_row_counts(conformed_tables(spark, folder, as_of))
+
+
+def duration_text_parse(spark: SparkSession, folder: str) -> DataFrame:
+    return codecs.duration_text_parse(Landed(spark, folder).qualifying_times)
+
+
+def duration_text_format(spark: SparkSession, folder: str) -> DataFrame:
+    return codecs.duration_text_format(Landed(spark, folder).timing_laps)
+
+
+def list_text_codec(spark: SparkSession, folder: str) -> DataFrame:
+    return codecs.list_text_codec(Landed(spark, folder).driver_standings)
