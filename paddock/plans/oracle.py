@@ -1,6 +1,6 @@
 """Reference SQL of every query that has one, keyed by query name (DuckDB dialect)."""
 
-from paddock.plans import reports_sql, session_feed_sql, timing_feed_sql
+from paddock.plans import analysis_sql, reports_sql, session_feed_sql, timing_feed_sql
 
 ORACLE_SQL = {
     "season_schedule": session_feed_sql.SEASON_SCHEDULE,
@@ -27,4 +27,36 @@ ORACLE_SQL = {
     "fastest_laps": timing_feed_sql.FASTEST_LAPS,
     "stints_from_laps": timing_feed_sql.STINTS_FROM_LAPS,
     "pit_laps": timing_feed_sql.PIT_LAPS,
+    "race_position_trace": analysis_sql.RACE_POSITION_TRACE,
+    "theoretical_best_lap": analysis_sql.THEORETICAL_BEST_LAP,
+    "stint_degradation": analysis_sql.STINT_DEGRADATION,
+    "pit_lane_time_by_team": analysis_sql.PIT_LANE_TIME_BY_TEAM,
+    "tyre_compound_usage": analysis_sql.TYRE_COMPOUND_USAGE,
+    "pit_stop_counts": analysis_sql.PIT_STOP_COUNTS,
+    "laps_with_weather": analysis_sql.LAPS_WITH_WEATHER,
+    "weather_race_summary": analysis_sql.WEATHER_RACE_SUMMARY,
+    "lap_time_outliers": analysis_sql.LAP_TIME_OUTLIERS,
+    "race_pace_median": analysis_sql.RACE_PACE_MEDIAN,
+    "fastest_lap_of_race": analysis_sql.FASTEST_LAP_OF_RACE,
+    "sector_bests": analysis_sql.SECTOR_BESTS,
+    "season_points_reconciliation": analysis_sql.SEASON_POINTS_RECONCILIATION,
+    "computed_driver_standings": analysis_sql.COMPUTED_DRIVER_STANDINGS,
+    "constructor_cumulative_points": analysis_sql.CONSTRUCTOR_CUMULATIVE_POINTS,
+    "teammate_head_to_head": analysis_sql.TEAMMATE_HEAD_TO_HEAD,
+    "mid_season_team_changes": analysis_sql.MID_SEASON_TEAM_CHANGES,
+    "places_gained_by_season": analysis_sql.PLACES_GAINED_BY_SEASON,
+    "grid_penalty_report": analysis_sql.GRID_PENALTY_REPORT,
+    "retirement_rates": analysis_sql.RETIREMENT_RATES,
+    "title_contention": analysis_sql.TITLE_CONTENTION,
+    "season_report_history": analysis_sql.SEASON_REPORT_HISTORY,
+    "column_null_profile": analysis_sql.COLUMN_NULL_PROFILE,
+    "duplicate_record_audit": analysis_sql.DUPLICATE_RECORD_AUDIT,
+    "late_arrival_report": analysis_sql.LATE_ARRIVAL_REPORT,
+    "uncovered_laps_audit": analysis_sql.UNCOVERED_LAPS_AUDIT,
+    "driver_code_conflicts": analysis_sql.DRIVER_CODE_CONFLICTS,
+    "round_alignment_check": analysis_sql.ROUND_ALIGNMENT_CHECK,
+    "table_row_counts": analysis_sql.TABLE_ROW_COUNTS,
+    "duration_text_parse": analysis_sql.DURATION_TEXT_PARSE,
+    "duration_text_format": analysis_sql.DURATION_TEXT_FORMAT,
+    "list_text_codec": analysis_sql.LIST_TEXT_CODEC,
 }

@@ -91,9 +91,27 @@ CONFORMED_DDL = {
 }
 
 
+_SIMPLE_TYPES = {
+    "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "date": T.DateType(), "timestamp": T.TimestampType(),
+    "interval day to second": T.DayTimeIntervalType(T.DayTimeIntervalType.DAY, T.DayTimeIntervalType.SECOND),
+}
+
+
+def _data_type(text: str) -> T.DataType:
+    text = text.strip().lower()
+    if text.startswith("array<") and text.endswith(">"):
+        return T.ArrayType(_data_type(text[6:-1]))
+    return _SIMPLE_TYPES[text]
+
+
 def struct(ddl: str) -> T.StructType:
-    """Parse a DDL column list into a StructType."""
-    return T._parse_datatype_string(ddl)
+    """StructType of a column list written as `name type, ...` (the types used here)."""
+    fields = []
+    for part in ddl.split(","):
+        name, _, type_text = part.strip().partition(" ")
+        fields.append(T.StructField(name, _data_type(type_text), True))
+    return T.StructType(fields)
 
 
 def landed_schema(name: str) -> T.StructType:
