@@ -9,9 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paddock.plans import audits, codecs, race_analysis, reports, season_analysis, session_feed, timing_feed
+from paddock.plans import (
+    audits, codecs, race_analysis, refresh, reports, season_analysis, session_feed, timing_feed,
+)
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
+from paddock.session import fresh_dir
 from paddock.sources.landed import Landed
 
 
@@ -329,3 +332,40 @@ def duration_text_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_text_codec(spark: SparkSession, folder: str) -> DataFrame:
     return codecs.list_text_codec(Landed(spark, folder).driver_standings)
+
+
+# Whole-run jobs.  Outputs go to a new folder under the shared work folder
+# (`spark.checkpoint.dir`), so runs never overwrite each other.
+
+def session_feed_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return refresh.session_feed_refresh(spark, folder, fresh_dir(spark, "session-feed"), as_of)
+
+
+def timing_feed_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return refresh.timing_feed_refresh(spark, folder, fresh_dir(spark, "timing-feed"), as_of)
+
+
+def season_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return refresh.season_refresh(spark, folder, fresh_dir(spark, "season"), as_of)
+
+
+def report_pack(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return refresh.publish_and_report(spark, folder, fresh_dir(spark, "report-pack"), as_of)
+
+
+def csv_round_trip(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    laps = _lap_table(spark, folder, as_of).checkpoint(eager=True)
+    return refresh.csv_round_trip(spark, laps, "lap_by_lap_data",
+                                  f"{fresh_dir(spark, 'round-trip')}/lap_by_lap_data.csv")
+
+
+def session_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    calendar = _calendar(spark, folder, as_of)
+    return refresh.session_laps(_lap_table(spark, folder, as_of), calendar, t.event_schedule, as_of)
+
+
+def session_weather(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    calendar = _calendar(spark, folder, as_of)
+    return refresh.session_weather(conform_weather(spark, folder, as_of), calendar, t.event_schedule, as_of)

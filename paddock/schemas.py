@@ -64,6 +64,10 @@ CONFORMED_DDL = {
     "season_schedule": LANDED_DDL["event_schedule"],
     "driver_standings_current": LANDED_DDL["driver_standings"],
     "constructor_standings_current": LANDED_DDL["team_standings"],
+    "driver_standings_snapshot": "SeriesId bigint, Season int, position int, positionText string, "
+    "points double, wins int, driverId string, driverNumber int, driverCode string, givenName string, "
+    "familyName string, dateOfBirth date, constructorNames array<string>",
+    "constructor_standings_snapshot": LANDED_DDL["team_standings"],
     "constructor_points_breakdown": f"position int, points double, constructorName string, "
     f"constructorId string, {_TAIL}",
     "qualifying_results": f"DriverNumber int, Abbreviation string, FullName string, TeamName string, "
