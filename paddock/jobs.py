@@ -16,6 +16,7 @@ from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
 from paddock.session import fresh_dir
 from paddock.sources.landed import Landed
+from paddock.streaming import jobs as stream_jobs
 
 
 def _race_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -369,3 +370,34 @@ def session_weather(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     t = Landed(spark, folder)
     calendar = _calendar(spark, folder, as_of)
     return refresh.session_weather(conform_weather(spark, folder, as_of), calendar, t.event_schedule, as_of)
+
+
+# Streaming jobs: the landed table is read as a stream until all of it has
+# arrived, then the store is returned.  State and checkpoints live in a new
+# folder under the shared work folder.
+
+def lap_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "lap-store")
+    stream = stream_jobs.stream_table(spark, folder, "timing_laps")
+    stream_jobs.ingest_laps(stream, f"{work}/store", f"{work}/checkpoint")
+    return stream_jobs.lap_store(f"{work}/store").read(spark).select(*stream_jobs.LAP_STORE_COLUMNS)
+
+
+def live_fastest_laps(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    work = fresh_dir(spark, "live-fastest")
+    query = stream_jobs.live_fastest_laps_query(stream_jobs.stream_table(spark, folder, "timing_laps"),
+                                                t.timing_stints, t.timing_pits, t.timing_drivers,
+                                                _calendar(spark, folder, as_of))
+    stream_jobs.run_live_fastest_laps(query, f"{work}/store", f"{work}/checkpoint")
+    return stream_jobs.fastest_store(f"{work}/store").read(spark).select(
+        "Round", "EventName", "Driver", "LapNumber", "Compound", "LapTime_Seconds", "SeriesId", "Season")
+
+
+def weather_stream_windows(spark: SparkSession, folder: str) -> DataFrame:
+    work = fresh_dir(spark, "weather-windows")
+    query = stream_jobs.weather_windows_query(stream_jobs.stream_table(spark, folder, "timing_weather"))
+    stream_jobs.run_weather_windows(query, f"{work}/store", f"{work}/checkpoint")
+    return stream_jobs.weather_store(f"{work}/store").read(spark).select(
+        "session_key", "window_start", "samples", "avg_air_temperature", "avg_track_temperature",
+        "max_wind_speed", "rain")

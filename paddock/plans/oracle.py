@@ -1,5 +1,7 @@
 """Reference SQL of every query that has one, keyed by query name (DuckDB dialect)."""
 
+from paddock.streaming import streaming_sql
+
 from paddock.plans import analysis_sql, reports_sql, session_feed_sql, timing_feed_sql
 
 ORACLE_SQL = {
@@ -59,4 +61,7 @@ ORACLE_SQL = {
     "duration_text_parse": analysis_sql.DURATION_TEXT_PARSE,
     "duration_text_format": analysis_sql.DURATION_TEXT_FORMAT,
     "list_text_codec": analysis_sql.LIST_TEXT_CODEC,
+    "lap_stream_ingest": streaming_sql.LAP_STREAM_INGEST,
+    "live_fastest_laps": streaming_sql.LIVE_FASTEST_LAPS,
+    "weather_stream_windows": streaming_sql.WEATHER_STREAM_WINDOWS,
 }
