@@ -268,4 +268,7 @@ def upsert_rounds(results_batch: DataFrame, schedule: DataFrame, store: str, as_
 
 
 def read_round_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*UPSERT_COLUMNS)
+    """The stored race results with their declared types (partition columns included)."""
+    df = spark.read.parquet(store)
+    return df.select(*UPSERT_COLUMNS[:-3], F.col("Round").cast("int"), F.col("SeriesId").cast("long"),
+                     F.col("Season").cast("int"))
