@@ -79,29 +79,28 @@ def interval_seconds(interval: Column | str) -> Column:
 
 
 def interval_micros(interval: Column | str) -> Column:
-    iv = _col(interval)
-    return (
-        F.extract(F.lit("DAY"), iv).cast("long") * F.lit(MICROS_PER_DAY)
-        + F.extract(F.lit("HOUR"), iv).cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
-        + F.extract(F.lit("MINUTE"), iv).cast("long") * F.lit(60 * MICROS_PER_SECOND)
-        + (F.extract(F.lit("SECOND"), iv) * F.lit(MICROS_PER_SECOND)).cast("long")
-    )
+    """Whole microseconds of an `interval day to second`."""
+    secs = _col(interval).cast("interval second").cast("decimal(38,6)")
+    return (secs * F.lit(MICROS_PER_SECOND)).cast("long")
+
+
+def _two(c: Column) -> Column:
+    return F.lpad(c.cast("string"), 2, "0")
 
 
 def format_duration_micros(micros: Column | str) -> Column:
     """Interchange text of whole microseconds (floor days, non-negative clock)."""
     m = _col(micros)
-    day = F.lit(MICROS_PER_DAY)
-    days = F.floor(m / day).cast("long")
-    rem = m - days * day
+    rem = F.pmod(m, F.lit(MICROS_PER_DAY))
+    days = ((m - rem) / F.lit(MICROS_PER_DAY)).cast("long")
     hh = (rem / F.lit(3_600 * MICROS_PER_SECOND)).cast("long")
-    mm = ((rem % F.lit(3_600 * MICROS_PER_SECOND)) / F.lit(60 * MICROS_PER_SECOND)).cast("long")
-    ss = ((rem % F.lit(60 * MICROS_PER_SECOND)) / F.lit(MICROS_PER_SECOND)).cast("long")
-    us = rem % F.lit(MICROS_PER_SECOND)
-    clock = F.format_string("%02d:%02d:%02d", hh, mm, ss)
-    frac = F.when(us != 0, F.format_string(".%06d", us)).otherwise(F.lit(""))
-    sign = F.when(days < 0, F.lit("+")).otherwise(F.lit(""))
-    return F.when(m.isNotNull(), F.concat(days.cast("string"), F.lit(" days "), sign, clock, frac))
+    mm = F.pmod((rem / F.lit(60 * MICROS_PER_SECOND)).cast("long"), F.lit(60))
+    ss = F.pmod((rem / F.lit(MICROS_PER_SECOND)).cast("long"), F.lit(60))
+    us = F.pmod(m, F.lit(MICROS_PER_SECOND))
+    frac = F.when(us != 0, F.concat(F.lit("."), F.lpad(us.cast("string"), 6, "0"))).otherwise(F.lit(""))
+    sign = F.when(m < 0, F.lit("+")).otherwise(F.lit(""))
+    return F.when(m.isNotNull(), F.concat(days.cast("string"), F.lit(" days "), sign, _two(hh), F.lit(":"),
+                                          _two(mm), F.lit(":"), _two(ss), frac))
 
 
 def format_duration_seconds(seconds: Column | str) -> Column:

@@ -14,7 +14,7 @@ from paddock.plans import (
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
-from paddock.session import fresh_dir
+from paddock.session import fresh_dir, materialize
 from paddock.sources.landed import Landed
 from paddock.streaming import jobs as stream_jobs
 
@@ -107,10 +107,10 @@ def _calendar(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> D
     return timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
 
 
-def _lap_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def _lap_table(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, distinct: bool = False) -> DataFrame:
     t = Landed(spark, folder)
     return timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers,
-                                       _calendar(spark, folder, as_of))
+                                       _calendar(spark, folder, as_of), distinct)
 
 
 def race_calendar(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -173,7 +173,7 @@ def theoretical_best_lap(spark: SparkSession, folder: str, as_of: str = DEFAULT_
 
 
 def stint_degradation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return race_analysis.stint_degradation(_lap_table(spark, folder, as_of))
+    return race_analysis.stint_degradation(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)
 
 
 def pit_lane_time_by_team(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -182,7 +182,7 @@ def pit_lane_time_by_team(spark: SparkSession, folder: str, as_of: str = DEFAULT
 
 
 def tyre_compound_usage(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return race_analysis.tyre_compound_usage(_lap_table(spark, folder, as_of))
+    return race_analysis.tyre_compound_usage(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)
 
 
 def pit_stop_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -199,11 +199,11 @@ def weather_race_summary(spark: SparkSession, folder: str, as_of: str = DEFAULT_
 
 
 def lap_time_outliers(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return race_analysis.lap_time_outliers(_lap_table(spark, folder, as_of))
+    return race_analysis.lap_time_outliers(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)
 
 
 def race_pace_median(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return race_analysis.race_pace_median(_lap_table(spark, folder, as_of))
+    return race_analysis.race_pace_median(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)
 
 
 def fastest_lap_of_race(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -355,7 +355,7 @@ def report_pack(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) ->
 
 
 def csv_round_trip(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    laps = _lap_table(spark, folder, as_of).checkpoint(eager=True)
+    laps = materialize(_lap_table(spark, folder, as_of), "lap-table")
     return refresh.csv_round_trip(spark, laps, "lap_by_lap_data",
                                   f"{fresh_dir(spark, 'round-trip')}/lap_by_lap_data.csv")
 

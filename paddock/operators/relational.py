@@ -41,10 +41,14 @@ def collect_intervals(intervals: DataFrame, keys: Sequence[str], lo: str, hi: st
 def first_covering(intervals: Column, point: Column) -> Column:
     """The first interval struct of a sorted array whose closed range covers `point`.
 
-    Null bounds never cover; no covering interval gives null.
+    Null bounds never cover; no covering interval gives null.  The point is
+    zipped into the array first so the search lambda refers only to its own
+    element (adaptive re-optimization mishandles lambdas that capture outer
+    columns).
     """
-    covering = F.filter(intervals, lambda s: (s["_lo"] <= point) & (point <= s["_hi"]))
-    return F.get(covering, 0)
+    zipped = F.arrays_zip(intervals.alias("iv"), F.array_repeat(point, F.size(intervals)).alias("pt"))
+    covering = F.filter(zipped, lambda z: (z["iv"]["_lo"] <= z["pt"]) & (z["pt"] <= z["iv"]["_hi"]))
+    return F.get(covering, 0)["iv"]
 
 
 def interval_lookup(facts: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,

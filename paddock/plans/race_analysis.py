@@ -55,19 +55,24 @@ def theoretical_best_lap(lap_table: DataFrame) -> DataFrame:
                       "best_lap", (F.col("best_lap") - theo).alias("potential_gain"))
 
 
-def stint_degradation(lap_table: DataFrame) -> DataFrame:
+def _once(lap_table: DataFrame, distinct_rows: bool) -> DataFrame:
+    """Exact repeated rows once; a table built with `distinct=True` already is."""
+    return lap_table if distinct_rows else lap_table.distinct()
+
+
+def stint_degradation(lap_table: DataFrame, distinct_rows: bool = False) -> DataFrame:
     """Least-squares lap-time slope and intercept on tyre life for every stint.
 
-    Exact repeated rows count once.  Rows are clustered by stint once, so the
-    de-duplication and the fit share one shuffle.
+    Exact repeated rows count once (pass `distinct_rows=True` for a lap table
+    that is already free of repeats).  The fit needs at least three distinct
+    tyre-life values; the per-stint set is as small as the stint.
     """
     keys = [*RACE_KEYS, "Driver", "Stint"]
-    clean = (lap_table.filter(clean_lap() & F.col("Driver").isNotNull() & F.col("Stint").isNotNull()
-                              & F.col("TyreLife").isNotNull())
-             .repartition(*keys).distinct())
+    clean = _once(lap_table, distinct_rows).filter(
+        clean_lap() & F.col("Driver").isNotNull() & F.col("Stint").isNotNull() & F.col("TyreLife").isNotNull())
     fit = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("laps"), F.min("Compound").alias("compound"),
-        F.count_distinct("TyreLife").alias("_lives"),
+        F.size(F.collect_set("TyreLife")).alias("_lives"),
         F.regr_slope("LapTime_Seconds", "TyreLife").alias("_slope"),
         F.regr_intercept("LapTime_Seconds", "TyreLife").alias("_icpt"))
     enough = F.col("_lives") >= 3
@@ -86,9 +91,9 @@ def pit_lane_time_by_team(pits: DataFrame, drivers: DataFrame, calendar: DataFra
         F.avg("lane_duration").alias("avg_lane_seconds"), F.min("lane_duration").alias("min_lane_seconds"))
 
 
-def tyre_compound_usage(lap_table: DataFrame) -> DataFrame:
+def tyre_compound_usage(lap_table: DataFrame, distinct_rows: bool = False) -> DataFrame:
     """Laps per compound and race and their share of the race's laps (exact repeats once)."""
-    per = (lap_table.distinct().groupBy(*RACE_KEYS, "Compound")
+    per = (_once(lap_table, distinct_rows).groupBy(*RACE_KEYS, "Compound")
            .agg(F.count(F.lit(1)).alias("laps"), F.count_distinct("Driver").alias("drivers")))
     total = F.sum("laps").over(Window.partitionBy(*RACE_KEYS))
     return per.select(*RACE_KEYS, "Compound", "laps", "drivers", (F.col("laps") / total).alias("share"))
@@ -152,9 +157,9 @@ def weather_race_summary(weather_table: DataFrame) -> DataFrame:
     ).withColumn("wet", F.col("rain_samples") > 0)
 
 
-def lap_time_outliers(lap_table: DataFrame, threshold: float = 1.07) -> DataFrame:
-    """Clean laps slower than `threshold` times the race's fastest clean lap."""
-    clean = lap_table.filter(clean_lap()).distinct()
+def lap_time_outliers(lap_table: DataFrame, threshold: float = 1.07, distinct_rows: bool = False) -> DataFrame:
+    """Clean laps slower than `threshold` times the race's fastest clean lap (exact repeats once)."""
+    clean = _once(lap_table, distinct_rows).filter(clean_lap())
     best = clean.groupBy(*RACE_KEYS).agg(F.min("LapTime_Seconds").alias("best"))
     return (clean.join(best, RACE_KEYS, "inner")
             .filter(F.col("LapTime_Seconds") > F.lit(threshold) * F.col("best"))
@@ -162,9 +167,9 @@ def lap_time_outliers(lap_table: DataFrame, threshold: float = 1.07) -> DataFram
                     (F.col("LapTime_Seconds") / F.col("best")).alias("ratio")))
 
 
-def race_pace_median(lap_table: DataFrame) -> DataFrame:
-    """Median clean-lap time per driver and race, ranked within the race."""
-    clean = lap_table.filter(F.col("Driver").isNotNull() & clean_lap()).distinct()
+def race_pace_median(lap_table: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """Median clean-lap time per driver and race, ranked within the race (exact repeats once)."""
+    clean = _once(lap_table, distinct_rows).filter(F.col("Driver").isNotNull() & clean_lap())
     med = clean.groupBy(*RACE_KEYS, "Driver").agg(
         F.count(F.lit(1)).alias("clean_laps"), F.median("LapTime_Seconds").alias("median_lap_seconds"))
     w = Window.partitionBy(*RACE_KEYS).orderBy("median_lap_seconds")

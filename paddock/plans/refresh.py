@@ -4,15 +4,16 @@ Writes go to a folder of interchange CSV tables (`<out>/<table>.csv`), each
 replaced as a whole.  A table that comes out empty is not written, so the
 previous output stays.  Row counts are taken while writing (`observe`), and
 rows per table and round are written beside the tables as `row_counts`.
-Expensive shared intermediates (the lap table) are checkpointed to the shared
-work folder once, which also cuts their lineage so a lost executor recomputes
-from the checkpoint, not from the raw scans.
+Expensive shared intermediates (the lap table) are written once as Parquet to
+the shared work folder (`spark.checkpoint.dir`), which also cuts their lineage
+so a lost executor recomputes from that table, not from the raw scans.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from paddock.plans import reports, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.sources.catalog import load_csv_folder
 from paddock.sources.interchange import read_interchange, write_interchange
+from paddock.session import materialize
 from paddock.sources.landed import Landed
 
 log = logging.getLogger(__name__)
@@ -47,11 +49,11 @@ def session_feed_tables(t: Landed, as_of: str = DEFAULT_AS_OF) -> dict[str, Data
 
 
 def timing_feed_tables(t: Landed, as_of: str = DEFAULT_AS_OF, checkpoint: bool = True) -> dict[str, DataFrame]:
-    """The timing feed's five tables, by name; the lap table is checkpointed once."""
+    """The timing feed's five tables, by name; the lap table is written once and reused."""
     calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
     laps = timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers, calendar)
     if checkpoint:
-        laps = laps.checkpoint(eager=True)
+        laps = materialize(laps, "lap-table")
     return {
         "tyre_strategy": timing_feed.tyre_strategy(t.timing_stints, t.timing_drivers, calendar),
         "lap_by_lap_data": laps,
@@ -71,14 +73,30 @@ def write_table(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
+# Tables written at once; Spark runs their jobs side by side on the cluster.
+WRITE_CONCURRENCY = 4
+
+
+def write_many(tables: dict[str, DataFrame], out_dir: str, names: dict[str, str] | None = None) -> dict[str, int]:
+    """Write several tables concurrently (one thread per table job); rows written per table."""
+    names = names or {}
+
+    def one(item):
+        name, df = item
+        return name, write_table(df, f"{out_dir}/{names.get(name, name)}.csv")
+
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        return dict(pool.map(one, tables.items()))
+
+
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int]]:
     """Write every table to `<out_dir>/<name>.csv`; rows per table, and per round into `row_counts`."""
-    counts = []
+    written = write_many(tables, out_dir)
+    counts = [(name, written[name]) for name in tables]
     per_round = []
-    for name, df in tables.items():
-        rows = write_table(df, f"{out_dir}/{name}.csv")
+    for name, rows in counts:
         log.info("table %s: %d rows", name, rows)
-        counts.append((name, rows))
+        df = tables[name]
         if rows and "Round" in df.columns:
             per_round.append(df.groupBy("SeriesId", "Season", "Round").count()
                              .select(F.lit(name).alias("table_name"), "SeriesId", "Season", "Round",
@@ -135,19 +153,16 @@ def session_weather(weather_table: DataFrame, calendar: DataFrame, schedule: Dat
     return session_laps(weather_table, calendar, schedule, as_of)
 
 
-def session_feed_lap_tables(t: Landed, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The session feed's versions of the five lap-derived tables."""
-    calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
-    laps = timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers, calendar)
-    laps = session_laps(laps, calendar, t.event_schedule, as_of).checkpoint(eager=True)
-    weather = session_weather(timing_feed.conform_weather(t.timing_weather, calendar), calendar,
-                              t.event_schedule, as_of)
+def session_feed_lap_tables(t: Landed, laps: DataFrame, weather: DataFrame, calendar: DataFrame,
+                            as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The session feed's versions of the five lap-derived tables, from the conformed timing tables."""
+    session = session_laps(laps, calendar, t.event_schedule, as_of)
     return {
-        "tyre_strategy": timing_feed.stints_from_laps(laps),
-        "lap_by_lap_data": laps,
-        "fastest_laps": timing_feed.fastest_laps(laps),
-        "pit_stop_summary": timing_feed.pit_laps(laps),
-        "weather_data": weather,
+        "tyre_strategy": timing_feed.stints_from_laps(session),
+        "lap_by_lap_data": session,
+        "fastest_laps": timing_feed.fastest_laps(session),
+        "pit_stop_summary": timing_feed.pit_laps(session),
+        "weather_data": session_weather(weather, calendar, t.event_schedule, as_of),
     }
 
 
@@ -162,21 +177,19 @@ def season_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str =
 
     The session feed writes its tables first; then, for the five tables both
     feeds produce, the timing version replaces the whole table when it has
-    rows, else the session version (or an older output) stays.
+    rows, else the session version (or an older output) stays.  The lap table
+    is built and checkpointed once and feeds both versions.
     """
     t = Landed(spark, folder)
     tables = session_feed_tables(t, as_of)
     tables["driver_standings_snapshot"] = session_feed.driver_standings_current(t.driver_standings)
-    out = []
-    for name, df in tables.items():
-        published = SEASON_TABLE_NAMES.get(name, name)
-        out.append((published, "session", write_table(df, f"{out_dir}/{published}.csv")))
-    session_lap_counts = {n: write_table(df, f"{out_dir}/{n}.csv")
-                          for n, df in session_feed_lap_tables(t, as_of).items()}
+    session_counts = write_many(tables, out_dir, SEASON_TABLE_NAMES)
+    out = [(SEASON_TABLE_NAMES.get(n, n), "session", session_counts[n]) for n in tables]
+    timing = timing_feed_tables(t, as_of)
     calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
-    timing_counts = {}
-    if not calendar.isEmpty():
-        timing_counts = {n: write_table(df, f"{out_dir}/{n}.csv") for n, df in timing_feed_tables(t, as_of).items()}
+    session_lap_counts = write_many(session_feed_lap_tables(t, timing["lap_by_lap_data"], timing["weather_data"],
+                                                            calendar, as_of), out_dir)
+    timing_counts = write_many(timing, out_dir)
     for name in TIMING_FEED_TABLES:
         if timing_counts.get(name, 0) > 0:
             out.append((name, "timing", timing_counts[name]))
@@ -239,16 +252,21 @@ def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str)
         return (df.select(F.explode(arr).alias("c")).select("c.*")
                 .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias(side)))
 
-    a, b = cells(table, "w"), cells(back, "r")
+    # Rows present on both sides cancel out; only the differing rows are unpivoted.
+    only_w, only_r = table.exceptAll(back), back.exceptAll(table)
+    a, b = cells(only_w, "w"), cells(only_r, "r")
     j = a.join(b, (a.column_name == b.column_name) & a.v.eqNullSafe(b.v), "full_outer").select(
         F.coalesce(a.column_name, b.column_name).alias("column_name"),
         F.coalesce(F.col("w"), F.lit(0)).alias("w"), F.coalesce(F.col("r"), F.lit(0)).alias("r"))
-    per = j.groupBy("column_name").agg(
-        F.sum("r").alias("rows_read"),
+    diff = j.groupBy("column_name").agg(
         F.greatest(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))),
                    F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0)))).alias("mismatches"))
-    return per.select("column_name", F.lit(written).cast("long").alias("rows_written"),
-                      F.col("rows_read").cast("long"), F.col("mismatches").cast("long"))
+    read_rows = back.count()
+    columns = spark.createDataFrame([(f.name,) for f in schema.fields], "column_name string")
+    return columns.join(diff, "column_name", "left").select(
+        "column_name", F.lit(written).cast("long").alias("rows_written"),
+        F.lit(read_rows).cast("long").alias("rows_read"),
+        F.coalesce(F.col("mismatches"), F.lit(0)).cast("long").alias("mismatches"))
 
 
 UPSERT_COLUMNS = ["DriverNumber", "Abbreviation", "TeamName", "Position", "Points", "Status", "Time_Seconds",

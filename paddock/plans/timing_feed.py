@@ -163,9 +163,17 @@ def _lap_columns(with_pits: bool) -> list[Column]:
     return cols
 
 
+# Raw lap fields that determine a lap-table row; equal fields give equal rows.
+LAP_ROW_FIELDS = ["session_key", "driver_number", "lap_number", "lap_duration", "duration_sector_1",
+                  "duration_sector_2", "duration_sector_3"]
+
+
 def _laps_with_context(laps: DataFrame, calendar: DataFrame, drivers: DataFrame, stints: DataFrame,
-                       pits: DataFrame | None) -> DataFrame:
+                       pits: DataFrame | None, distinct: bool = False) -> DataFrame:
     ctx = car_context(calendar, drivers, stints, pits)
+    if distinct:
+        # Clustering by car once serves both the de-duplication and the car-context join.
+        laps = laps.select(*LAP_ROW_FIELDS).repartition(*CAR_KEYS).distinct()
     tagged = laps.join(_tags(calendar), "session_key", "inner")
     joined = tagged.join(ctx, CAR_KEYS, "left")
     return joined.withColumn("_stint", _covering_stint(F.col("lap_number")))
@@ -177,9 +185,15 @@ def enrich_laps(laps: DataFrame, stints: DataFrame, drivers: DataFrame, calendar
 
 
 def lap_by_lap_data(laps: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame,
-                    calendar: DataFrame) -> DataFrame:
-    """Enriched laps plus pit entry on the in-lap and pit exit on the following lap."""
-    return _laps_with_context(laps, calendar, drivers, stints, pits).select(*_lap_columns(True))
+                    calendar: DataFrame, distinct: bool = False) -> DataFrame:
+    """Enriched laps plus pit entry on the in-lap and pit exit on the following lap.
+
+    With `distinct`, exact repeated lap-table rows are kept once.  A row is
+    determined by the raw fields in `LAP_ROW_FIELDS`, so the raw laps are
+    de-duplicated on those before the join, which is exact and far cheaper
+    than comparing the wide enriched rows.
+    """
+    return _laps_with_context(laps, calendar, drivers, stints, pits, distinct).select(*_lap_columns(True))
 
 
 def pit_stop_summary(pits: DataFrame, stints: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -62,3 +62,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     base = work_dir(spark)
     token = os.urandom(6).hex()
     return f"{base.rstrip('/')}/{name}-{token}"
+
+
+def materialize(df, name: str):
+    """Write `df` as Parquet to a new folder under the work folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written table, not
+    from the raw scans) and lets several outputs reuse one computation.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions.durations import duration_text_interval, format_duration_interval
+from paddock.functions.durations import duration_text_interval, format_duration_micros, interval_micros
 from paddock.functions.lists import format_list_text, parse_list_text
 
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -24,7 +24,7 @@ def _to_text(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
     dt = field.dataType
     if isinstance(dt, T.DayTimeIntervalType):
-        out = format_duration_interval(c)
+        out = format_duration_micros(c)
     elif isinstance(dt, T.BooleanType):
         out = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dt, T.ArrayType):
@@ -37,8 +37,16 @@ def _to_text(field: T.StructField) -> Column:
 
 
 def to_interchange(df: DataFrame) -> DataFrame:
-    """All columns rendered as interchange text, in the frame's column order."""
-    return df.select(*[_to_text(f) for f in df.schema.fields])
+    """All columns rendered as interchange text, in the frame's column order.
+
+    Durations are first reduced to whole microseconds in their own projection,
+    which keeps each generated expression small enough to be compiled.
+    """
+    fields = df.schema.fields
+    micros = df.select(*[interval_micros(F.col(f"`{f.name}`")).alias(f.name)
+                         if isinstance(f.dataType, T.DayTimeIntervalType) else F.col(f"`{f.name}`")
+                         for f in fields])
+    return micros.select(*[_to_text(f) for f in fields])
 
 
 def _from_text(field: T.StructField, strict: bool) -> Column:

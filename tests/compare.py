@@ -60,8 +60,26 @@ def assert_same(spark_df, sql: str, folder: str, digits: int = 6) -> int:
     exp = [dict(zip(names, r)) for r in cur.fetchall()]
     assert set(cols) <= set(names), f"columns {cols} vs {names}"
     a, b = canon(got, cols, digits), canon(exp, cols, digits)
-    if a != b:
-        missing = list((b - a).elements())[:5]
-        extra = list((a - b).elements())[:5]
-        raise AssertionError(f"{len(got)} vs {len(exp)} rows; missing {missing}; extra {extra}")
+    missing = list((b - a).elements())
+    extra = list((a - b).elements())
+    # Values on a rounding boundary may land on either side: pair leftovers within a tolerance.
+    for row in list(missing):
+        match = next((x for x in extra if _close(row, x, digits)), None)
+        if match is not None:
+            missing.remove(row)
+            extra.remove(match)
+    if missing or extra:
+        raise AssertionError(f"{len(got)} vs {len(exp)} rows; missing {missing[:5]}; extra {extra[:5]}")
     return len(got)
+
+
+def _close(a, b, digits: int) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=2 * 10 ** -digits):
+                return False
+        elif x != y:
+            return False
+    return True
