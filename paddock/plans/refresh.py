@@ -236,9 +236,9 @@ def publish_and_report(spark: SparkSession, folder: str, work: str, as_of: str =
 def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str) -> DataFrame:
     """Write `table` as interchange CSV, read it back typed, and count changed values per column.
 
-    Rows are compared as per-column multisets of values (order-free, exact
-    for doubles through their shortest text form): mismatches is the number of
-    values that differ between the written and the read column.
+    Rows are compared as multisets (order-free; doubles exactly): mismatches
+    per column is the number of values that differ between the written and
+    the read column, counted over the rows that did not come back unchanged.
     """
     schema = table.schema
     obs = Observation()
@@ -246,23 +246,25 @@ def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str)
     written = int(obs.get["rows"])
     back = read_interchange(spark, path, schema)
 
-    def cells(df: DataFrame, side: str) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("v"))
-                        for f in schema.fields])
-        return (df.select(F.explode(arr).alias("c")).select("c.*")
-                .groupBy("column_name", "v").agg(F.count(F.lit(1)).alias(side)))
-
-    # Rows present on both sides cancel out; only the differing rows are unpivoted.
-    only_w, only_r = table.exceptAll(back), back.exceptAll(table)
-    a, b = cells(only_w, "w"), cells(only_r, "r")
-    j = a.join(b, (a.column_name == b.column_name) & a.v.eqNullSafe(b.v), "full_outer").select(
-        F.coalesce(a.column_name, b.column_name).alias("column_name"),
-        F.coalesce(F.col("w"), F.lit(0)).alias("w"), F.coalesce(F.col("r"), F.lit(0)).alias("r"))
-    diff = j.groupBy("column_name").agg(
+    # Count each distinct row on both sides in one pass; rows with equal counts cancel out
+    # and only the surplus of differing rows is unpivoted into per-column values.
+    cols = [f.name for f in schema.fields]
+    w = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
+    r = back.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
+    cond = [w[c].eqNullSafe(r[c]) for c in cols]
+    j = w.join(r, cond, "full_outer").select(
+        *[F.coalesce(w[c], r[c]).alias(c) for c in cols],
+        F.coalesce(F.col("_w"), F.lit(0)).alias("_w"), F.coalesce(F.col("_r"), F.lit(0)).alias("_r"))
+    surplus = j.filter(F.col("_w") != F.col("_r"))
+    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
+    cells_ = (surplus.select(F.explode(arr).alias("c"), F.greatest(F.col("_w") - F.col("_r"), F.lit(0)).alias("w"),
+                             F.greatest(F.col("_r") - F.col("_w"), F.lit(0)).alias("r"))
+              .groupBy("c.column_name", "c.v").agg(F.sum("w").alias("w"), F.sum("r").alias("r")))
+    diff = cells_.groupBy("column_name").agg(
         F.greatest(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))),
                    F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0)))).alias("mismatches"))
     read_rows = back.count()
-    columns = spark.createDataFrame([(f.name,) for f in schema.fields], "column_name string")
+    columns = spark.createDataFrame([(c,) for c in cols], "column_name string")
     return columns.join(diff, "column_name", "left").select(
         "column_name", F.lit(written).cast("long").alias("rows_written"),
         F.lit(read_rows).cast("long").alias("rows_read"),

@@ -9,6 +9,8 @@ registered as views, or written over JDBC when a URL is given.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,6 +19,9 @@ from paddock.sources.interchange import CSV_OPTIONS, read_interchange
 
 STATUS_SCHEMA = "table_name string, rows bigint, status string, reason string"
 
+# Files loaded at once; each load is a handful of small Spark jobs.
+LOAD_CONCURRENCY = 4
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -62,25 +67,27 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str,
     """
     declared = {name: struct(ddl) for name, ddl in CONFORMED_DDL.items()}
     declared.update(schemas or {})
-    results = []
-    for name, path in list_csv_entries(spark, folder):
+
+    def load(entry: tuple[str, str]) -> tuple:
+        name, path = entry
         try:
             header = _header(spark, path)
             if header is None:
-                results.append((name, 0, "empty", "no header"))
-                continue
+                return name, 0, "empty", "no header"
             schema = declared.get(name) or T.StructType([T.StructField(h, T.StringType()) for h in header])
             if header != [f.name for f in schema.fields]:
                 raise ValueError(f"header {header} does not match the declared columns")
             df = read_interchange(spark, path, schema, strict=True)
-            rows = df.count()
-            if rows == 0:
-                results.append((name, 0, "empty", "no data rows"))
-                continue
+            if df.isEmpty():
+                return name, 0, "empty", "no data rows"
             publish_table(df, name, target, jdbc_url)
-            results.append((name, rows, "loaded", None))
+            rows = df.count() if jdbc_url else spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
+            return name, rows, "loaded", None
         except Exception as exc:  # a bad file must not stop the others
-            results.append((name, 0, "failed", str(exc).splitlines()[0][:300]))
+            return name, 0, "failed", str(exc).splitlines()[0][:300]
+
+    with ThreadPoolExecutor(max_workers=LOAD_CONCURRENCY) as pool:
+        results = list(pool.map(load, list_csv_entries(spark, folder)))
     return spark.createDataFrame(results, STATUS_SCHEMA)
 
 

@@ -19,6 +19,10 @@ from paddock.functions.lists import format_list_text, parse_list_text
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
 
+# A quoted empty field ("") is an empty string and an unquoted one is null.  The
+# reader marks quoted empties with this text so they do not collapse into null.
+EMPTY_MARK = "\u0001"
+
 
 def _to_text(field: T.StructField) -> Column:
     c = F.col(f"`{field.name}`")
@@ -62,7 +66,7 @@ def _from_text(field: T.StructField, strict: bool) -> Column:
         out = F.to_timestamp(c, CSV_OPTIONS["timestampFormat"]) if strict else F.try_to_timestamp(
             c, F.lit(CSV_OPTIONS["timestampFormat"]))
     elif isinstance(dt, T.StringType):
-        out = c
+        out = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
     else:
         out = c.cast(dt) if strict else c.try_cast(dt)
     return out.alias(field.name)
@@ -79,7 +83,7 @@ def read_interchange(spark: SparkSession, path: str, schema: T.StructType, stric
     read (ANSI cast) instead of becoming null, and a row with the wrong number
     of fields fails too.
     """
-    reader = spark.read.options(**CSV_OPTIONS).schema(text_schema(schema))
+    reader = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).schema(text_schema(schema))
     if strict:
         reader = reader.option("mode", "FAILFAST")
     return reader.csv(path).select(*[_from_text(f, strict) for f in schema.fields])
