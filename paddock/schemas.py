@@ -59,7 +59,7 @@ SESSION_TABLES = ("event_schedule", "classified_results", "qualifying_times", "t
 _DUR = "interval day to second"
 _TAIL = "SeriesId bigint, Season int"
 
-# Conformed tables written by the refresh jobs, in contract column order.
+# Conformed tables written by the refresh jobs, in their published column order.
 CONFORMED_DDL = {
     "season_schedule": LANDED_DDL["event_schedule"],
     "driver_standings_current": LANDED_DDL["driver_standings"],

@@ -1,4 +1,4 @@
-"""Interchange CSV: header CSV in contract column order.
+"""Interchange CSV: header CSV in each table's published column order.
 
 Durations are written as duration text, booleans as `True`/`False`, string
 lists as bracketed text and nulls as empty fields; reading applies the
