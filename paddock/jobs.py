@@ -401,3 +401,7 @@ def weather_stream_windows(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.weather_store(f"{work}/store").read(spark).select(
         "session_key", "window_start", "samples", "avg_air_temperature", "avg_track_temperature",
         "max_wind_speed", "rain")
+
+
+def compound_pace(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_analysis.compound_pace(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)

@@ -64,4 +64,5 @@ ORACLE_SQL = {
     "lap_stream_ingest": streaming_sql.LAP_STREAM_INGEST,
     "live_fastest_laps": streaming_sql.LIVE_FASTEST_LAPS,
     "weather_stream_windows": streaming_sql.WEATHER_STREAM_WINDOWS,
+    "compound_pace": analysis_sql.COMPOUND_PACE,
 }

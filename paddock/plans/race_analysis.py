@@ -227,3 +227,14 @@ def approx_top_speed_quantiles(laps: DataFrame, sessions: DataFrame, accuracy: i
         F.count(F.lit(1)).alias("readings"), q.alias("_q"), F.max("st_speed").alias("max_speed")).select(
         "series_id", "year", "readings", F.col("_q")[0].cast("int").alias("p50"),
         F.col("_q")[1].cast("int").alias("p95"), "max_speed")
+
+
+def compound_pace(lap_table: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """Clean-lap pace of each tyre compound per race: laps, mean, median and best time.
+
+    Laps without a known compound are left out; exact repeated rows count once.
+    """
+    clean = _once(lap_table, distinct_rows).filter(clean_lap() & F.col("Compound").isNotNull())
+    return clean.groupBy(*RACE_KEYS, "Compound").agg(
+        F.count(F.lit(1)).alias("clean_laps"), F.avg("LapTime_Seconds").alias("mean_lap_seconds"),
+        F.median("LapTime_Seconds").alias("median_lap_seconds"), F.min("LapTime_Seconds").alias("best_lap_seconds"))
