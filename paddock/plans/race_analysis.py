@@ -107,8 +107,10 @@ def pit_stop_counts(pit_summary: DataFrame) -> DataFrame:
                  F.max("LapNumber").alias("last_stop_lap")))
 
 
-# Width of the time buckets used to turn the as-of weather lookup into an equi-join.
-WEATHER_BUCKET_SECONDS = 600
+# Width of the time buckets used to turn the as-of weather lookup into an equi-join; samples come
+# about once a minute, so a span rarely covers more than two buckets while a long race spreads
+# over many join keys.
+WEATHER_BUCKET_SECONDS = 60
 
 
 def laps_with_weather(laps: DataFrame, weather: DataFrame, calendar: DataFrame,

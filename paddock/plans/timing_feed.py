@@ -19,7 +19,7 @@ from paddock.functions.durations import (
     elapsed_micros, micros_to_interval, micros_to_seconds, parse_instant, seconds_to_interval,
     seconds_to_micros,
 )
-from paddock.operators.relational import collect_intervals, first_covering, latest_by_key
+from paddock.operators.relational import first_covering, latest_by_key
 from paddock.plans.common import as_of_column
 
 CAR_KEYS = ["session_key", "driver_number"]
@@ -74,37 +74,53 @@ def _in_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(calendar.select("session_key"), "session_key", "left_semi")
 
 
-def _stint_arrays(stints: DataFrame) -> DataFrame:
-    return collect_intervals(stints, CAR_KEYS, "lap_start", "lap_end", "rec_no",
-                             ["stint_number", "compound", "lap_start", "tyre_age_at_start"], "stints")
-
-
-def _pit_maps(pits: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per car, a map from in-lap number to (entry offset, exit offset) in microseconds.
-
-    When a lap has several pit records the one with the highest rec_no wins,
-    even when its values are null.
-    """
+def _latest_pits(pits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per car and in-lap, the pit record with the highest rec_no (even if its values are null),
+    with entry and exit as microseconds from the race start."""
     latest = latest_by_key(pits.filter(F.col("lap_number").isNotNull()),
                            [*CAR_KEYS, "lap_number"], "rec_no", ["date", "lane_duration"])
     start = calendar.select("session_key", "SessionStart")
-    timed = latest.join(start, "session_key", "inner").select(
-        *CAR_KEYS, "lap_number",
-        elapsed_micros(parse_instant(F.col("date")), F.col("SessionStart")).alias("entry_us"),
-        F.col("lane_duration"))
-    timed = timed.withColumn("exit_us", F.col("entry_us") + seconds_to_micros(F.col("lane_duration")))
-    return timed.groupBy(*CAR_KEYS).agg(F.map_from_entries(F.collect_list(
-        F.struct("lap_number", F.struct("entry_us", "exit_us")))).alias("pits"))
+    entry = elapsed_micros(parse_instant(F.col("date")), F.col("SessionStart"))
+    return latest.join(start, "session_key", "inner").select(
+        *CAR_KEYS, "lap_number", entry.alias("entry_us"),
+        (entry + seconds_to_micros(F.col("lane_duration"))).alias("exit_us"))
 
 
 def car_context(calendar: DataFrame, drivers: DataFrame, stints: DataFrame,
                 pits: DataFrame | None = None) -> DataFrame:
-    """One row per car of a calendar race: code, sorted stint list and pit map."""
-    codes = _in_calendar(driver_codes(drivers), calendar)
-    ctx = codes.join(_stint_arrays(_in_calendar(stints, calendar)), CAR_KEYS, "full_outer")
+    """One row per car of a calendar race: code, stint list sorted by rec_no, pit map by in-lap.
+
+    The three sources are tagged, unioned and reduced by a single grouped
+    aggregation, so building the context costs one shuffle of small tables.
+    """
+    code_t = "struct<rec_no:int,acronym:string>"
+    stint_t = ("struct<_order:int,_lo:int,_hi:int,stint_number:int,compound:string,lap_start:int,"
+               "tyre_age_at_start:int>")
+    pit_t = "struct<lap_number:int,times:struct<entry_us:bigint,exit_us:bigint>>"
+    none = {"code": F.lit(None).cast(code_t), "stint": F.lit(None).cast(stint_t), "pit": F.lit(None).cast(pit_t)}
+
+    def tagged(df: DataFrame, **cols: Column) -> DataFrame:
+        return df.select(*CAR_KEYS, *[cols.get(k, none[k]).alias(k) for k in ("code", "stint", "pit")])
+
+    parts = [
+        tagged(_in_calendar(usable_driver_entries(drivers), calendar),
+               code=F.struct(F.col("rec_no"), F.col("name_acronym").alias("acronym"))),
+        tagged(_in_calendar(stints, calendar),
+               stint=F.struct(F.col("rec_no").alias("_order"), F.col("lap_start").alias("_lo"),
+                              F.col("lap_end").alias("_hi"), "stint_number", "compound", "lap_start",
+                              "tyre_age_at_start")),
+    ]
+    if pits is not None:
+        parts.append(tagged(_latest_pits(_in_calendar(pits, calendar), calendar),
+                            pit=F.struct("lap_number", F.struct("entry_us", "exit_us").alias("times"))))
+    u = parts[0]
+    for extra in parts[1:]:
+        u = u.unionByName(extra)
+    aggs = [F.max_by(F.col("code.acronym"), F.col("code.rec_no")).alias("Driver"),
+            F.array_sort(F.collect_list("stint")).alias("stints")]
     if pits is not None:
-        ctx = ctx.join(_pit_maps(_in_calendar(pits, calendar), calendar), CAR_KEYS, "full_outer")
-    return ctx
+        aggs.append(F.map_from_entries(F.collect_list("pit")).alias("pits"))
+    return u.groupBy(*CAR_KEYS).agg(*aggs)
 
 
 def _tags(calendar: DataFrame) -> DataFrame:
