@@ -42,18 +42,14 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 
 def _run(query_df: DataFrame, store: KeyedBatchStore, checkpoint: str, output_mode: str = "append",
-         available_now: bool = True, max_batches: int | None = None):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, batch_id)
-
+         available_now: bool = True):
     writer = (query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
+              .foreachBatch(store.write_batch))
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
         return q
-    q = writer.trigger(processingTime="0 seconds").start()
-    return q
+    return writer.start()
 
 
 def lap_store(path: str) -> KeyedBatchStore:
@@ -82,15 +78,10 @@ def fastest_store(path: str) -> KeyedBatchStore:
     return KeyedBatchStore(path, FASTEST_KEYS, ["_batch"])
 
 
-def run_live_fastest_laps(query_df: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
-    store = fastest_store(store_path)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store.path}/_batch={batch_id}")
-
+def _run_update(query_df: DataFrame, store: KeyedBatchStore, checkpoint: str, available_now: bool = True):
+    """Run an aggregating stream in update mode; each batch's changed keys go to the store."""
     writer = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
+              .foreachBatch(store.write_batch))
     if available_now:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -98,6 +89,10 @@ def run_live_fastest_laps(query_df: DataFrame, store_path: str, checkpoint: str,
     return writer.start()
 
 
+def run_live_fastest_laps(query_df: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
+    return _run_update(query_df, fastest_store(store_path), checkpoint, available_now)
+
+
 WINDOW_KEYS = ["session_key", "window_start"]
 
 
@@ -119,17 +114,7 @@ def weather_windows_query(weather_stream: DataFrame, minutes: int = 10) -> DataF
 
 
 def run_weather_windows(query_df: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{store_path.rstrip('/')}/_batch={batch_id}")
-
-    writer = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(sink))
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
+    return _run_update(query_df, weather_store(store_path), checkpoint, available_now)
 
 
 def weather_store(path: str) -> KeyedBatchStore:

@@ -25,16 +25,18 @@ class KeyedBatchStore:
         self.order = list(order)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch (already reduced to one row per key or not)."""
+        """Write one micro-batch, reduced to one row per key, under its own batch folder.
+
+        An order of `_batch` means later batches win; the batch id is added as that column.
+        """
+        batch = batch.withColumn("_batch", F.lit(batch_id))
         reduced = latest_by_key(batch.withColumn("_order", F.struct(*self.order)), self.keys, "_order")
-        reduced.drop("_order").write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
+        reduced.drop("_order", "_batch").write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged store: one row per key, the highest order winning."""
         log = spark.read.parquet(self.path)
-        order = [F.col(c) for c in self.order if c != "_batch"]
-        if "_batch" in self.order:
-            order = [F.col(c) for c in self.order]
+        order = [F.col(c) for c in self.order]
         merged = latest_by_key(log.withColumn("_order", F.struct(*order)), self.keys, "_order")
         return merged.drop("_order", "_batch")
 
