@@ -82,3 +82,25 @@ def row_count_by(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFra
     """Rows per key of one table, tagged with the table name."""
     return df.groupBy(*keys).count().select(
         F.lit(table_name).alias("table_name"), *keys, F.col("count").alias("rows"))
+
+
+def union_rounds(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union-all of per-round (or per-table) frames aligned by column name; duplicates stay.
+
+    A column missing from some frames is null there.
+    """
+    frames = list(frames)
+    out = frames[0]
+    for extra in frames[1:]:
+        out = out.unionByName(extra, allowMissingColumns=True)
+    return out
+
+
+def with_seconds(df: DataFrame, *columns: str) -> DataFrame:
+    """Add `<col>_Seconds` (double) beside each duration column; absent columns are skipped."""
+    from paddock.functions.durations import interval_seconds
+
+    for c in columns:
+        if c in df.columns:
+            df = df.withColumn(f"{c}_Seconds", interval_seconds(F.col(c)))
+    return df

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions.durations import micros_to_seconds, parse_instant
+from paddock.operators.relational import union_rounds
 from paddock.plans.timing_feed import driver_codes, usable_driver_entries
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return union_rounds(frames)
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.operators.relational import union_rounds
 from paddock.plans import reports, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.sources.catalog import load_csv_folder
@@ -102,10 +103,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
                              .select(F.lit(name).alias("table_name"), "SeriesId", "Season", "Round",
                                      F.col("count").alias("rows")))
     if per_round:
-        log_df = per_round[0]
-        for extra in per_round[1:]:
-            log_df = log_df.unionByName(extra)
-        write_interchange(log_df, f"{out_dir}/row_counts.csv")
+        write_interchange(union_rounds(per_round), f"{out_dir}/row_counts.csv")
     return counts
 
 
