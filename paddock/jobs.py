@@ -405,3 +405,7 @@ def weather_stream_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 def compound_pace(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return race_analysis.compound_pace(_lap_table(spark, folder, as_of, distinct=True), distinct_rows=True)
+
+
+def championship_leader_by_round(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return season_analysis.championship_leader_by_round(cumulative_championship_points(spark, folder, as_of))

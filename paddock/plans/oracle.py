@@ -65,4 +65,5 @@ ORACLE_SQL = {
     "live_fastest_laps": streaming_sql.LIVE_FASTEST_LAPS,
     "weather_stream_windows": streaming_sql.WEATHER_STREAM_WINDOWS,
     "compound_pace": analysis_sql.COMPOUND_PACE,
+    "championship_leader_by_round": analysis_sql.CHAMPIONSHIP_LEADER_BY_ROUND,
 }

@@ -127,3 +127,30 @@ def season_report_history(rolling: DataFrame, cumulative: DataFrame) -> DataFram
     c = cumulative.select(*SEASON_KEYS, "round", "driver", "team", "cumulative_points")
     return rolling.join(c, [*SEASON_KEYS, "round", "driver", "team"], "left").select(
         *SEASON_KEYS, "round", "driver", "team", "rolling_3race_avg_position", "cumulative_points")
+
+
+def championship_leader_by_round(cumulative: DataFrame) -> DataFrame:
+    """Championship leader(s) after every round and whether the lead changed.
+
+    Totals only grow (points are never negative), so the leading total after
+    round r is the highest running total reached in rounds up to r, and the
+    leaders are the drivers who had reached exactly that total by round r.
+    Drivers who skip a round keep their total, without building a
+    drivers-by-rounds grid: each (driver, total) pair is joined to the rounds
+    whose leading total it equals.
+    """
+    totals = cumulative.groupBy(*SEASON_KEYS, "round", "driver").agg(F.max("cumulative_points").alias("total"))
+    per_round = totals.groupBy(*SEASON_KEYS, "round").agg(F.max("total").alias("_round_max"))
+    w = Window.partitionBy(*SEASON_KEYS).orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    leading = per_round.select(*SEASON_KEYS, "round", F.max("_round_max").over(w).alias("leader_points"))
+    reached = totals.groupBy(*SEASON_KEYS, "driver", "total").agg(F.min("round").alias("_first")).select(
+        F.col("SeriesId").alias("_sid"), F.col("Season").alias("_season"), F.col("driver").alias("_driver"),
+        F.col("total").alias("_total"), "_first")
+    cond = ((F.col("SeriesId") == F.col("_sid")) & (F.col("Season") == F.col("_season"))
+            & (F.col("leader_points") == F.col("_total")) & (F.col("_first") <= F.col("round")))
+    leaders = (leading.join(reached, cond, "left")
+               .groupBy(*SEASON_KEYS, "round", "leader_points")
+               .agg(F.array_sort(F.collect_list("_driver")).alias("leaders")))
+    prev = F.lag("leaders").over(Window.partitionBy(*SEASON_KEYS).orderBy("round"))
+    return leaders.select(*SEASON_KEYS, "round", "leader_points", "leaders",
+                          F.coalesce(prev != F.col("leaders"), F.lit(True)).alias("lead_changed"))
