@@ -173,10 +173,10 @@ SEASON_TABLE_NAMES = {
 def season_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Weekly full recompute of all twelve tables.
 
-    The session feed writes its tables first; then, for the five tables both
+    The session feed's own tables are written first.  For the five tables both
     feeds produce, the timing version replaces the whole table when it has
     rows, else the session version (or an older output) stays.  The lap table
-    is built and checkpointed once and feeds both versions.
+    is built and written once and feeds both versions.
     """
     t = Landed(spark, folder)
     tables = session_feed_tables(t, as_of)
@@ -185,9 +185,12 @@ def season_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str =
     out = [(SEASON_TABLE_NAMES.get(n, n), "session", session_counts[n]) for n in tables]
     timing = timing_feed_tables(t, as_of)
     calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
-    session_lap_counts = write_many(session_feed_lap_tables(t, timing["lap_by_lap_data"], timing["weather_data"],
-                                                            calendar, as_of), out_dir)
+    # The timing version wins whenever it has rows, so it is written first and the
+    # session version only where it is empty: the same final tables, written once.
     timing_counts = write_many(timing, out_dir)
+    fallback = {n: df for n, df in session_feed_lap_tables(t, timing["lap_by_lap_data"], timing["weather_data"],
+                                                           calendar, as_of).items() if timing_counts[n] == 0}
+    session_lap_counts = write_many(fallback, out_dir) if fallback else {}
     for name in TIMING_FEED_TABLES:
         if timing_counts.get(name, 0) > 0:
             out.append((name, "timing", timing_counts[name]))

@@ -216,3 +216,14 @@ def test_lap_count_is_preserved(spark, small_dir):
     laps = spark.read.parquet(f"{small_dir}/timing_laps.parquet")
     cal = jobs.race_calendar(spark, small_dir)
     assert jobs.lap_by_lap_data(spark, small_dir).count() == laps.join(cal, "session_key", "left_semi").count()
+
+
+def test_scans_read_only_needed_columns(spark, small_dir):
+    from paddock import jobs
+    plan = jobs.lap_by_lap_data(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    lap_scans = [line for line in plan.splitlines() if "timing_laps" in line and "FileScan" in line]
+    assert lap_scans
+    for line in lap_scans:
+        assert "st_speed" not in line and "fetched_at" not in line and "date_start" not in line
+    sessions = [line for line in plan.splitlines() if "timing_sessions" in line and "FileScan" in line]
+    assert any("PushedFilters: [" in line and "session_name" in line for line in sessions)
