@@ -305,7 +305,7 @@ def round_alignment_check(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return audits.round_alignment_check(_calendar(spark, folder, as_of), Landed(spark, folder).event_schedule)
 
 
-def conformed_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def _conformed_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The eight per-round conformed tables, by table name."""
     return {
         "qualifying_results": _qualifying(spark, folder, as_of),
@@ -320,7 +320,7 @@ def conformed_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
 
 
 def table_row_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return audits.table_row_counts(conformed_tables(spark, folder, as_of))
+    return audits.table_row_counts(_conformed_tables(spark, folder, as_of))
 
 
 def duration_text_parse(spark: SparkSession, folder: str) -> DataFrame:
