@@ -93,3 +93,26 @@ def test_payloads_keep_order_and_reject_non_arrays(spark):
                       "d.json": ("rejected", 0), "e.json": ("empty", 0)}
     rows = sorted((r.session_key, r.rec_no, r.name_acronym) for r in payload_rows(payloads, "drivers").collect())
     assert rows == [(1, 1, "AAA"), (1, 2, "BBB"), (2, 1, "CCC")]
+
+
+def test_landed_csv_and_json_read_like_parquet(spark):
+    from paddock.plans import timing_feed
+    from paddock.sources.landed import Landed
+
+    folder = sf_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="landed-")
+    parquet = Landed(spark, folder)
+    for name in ("timing_sessions", "timing_meetings", "timing_laps", "timing_stints", "timing_pits",
+                 "timing_drivers"):
+        df = getattr(parquet, name)
+        write_interchange(df, f"{out}/{name}.csv")
+        df.write.json(f"{out}/{name}.json")
+
+    def fastest(t):
+        cal = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings)
+        laps = timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers, cal)
+        return sorted(map(tuple, timing_feed.fastest_laps(laps).collect()))
+
+    expected = fastest(parquet)
+    assert fastest(Landed(spark, out, "csv")) == expected
+    assert fastest(Landed(spark, out, "json")) == expected
