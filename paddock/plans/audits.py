@@ -18,35 +18,31 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, empty strings and distinct non-null values per table column.
 
-    Each table is unpivoted into (column, value-as-text) pairs once; distinct
-    values are counted by a two-level aggregation (distinct pairs, then count),
-    which partially aggregates and spreads over all tasks.
+    Every table is unpivoted into (table, column, value-as-text) cells and the
+    cells of all tables are aggregated together: distinct pairs first, then
+    counts per column.  Two shuffles in all, both partially aggregated, so a
+    low-cardinality column with billions of rows never gathers in one task.
     """
     frames = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        as_text = []
-        for f in fields:
+        cells = []
+        for f in df.schema.fields:
             c = F.col(f"`{f.name}`")
-            if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
-                text = F.to_json(c)
-            else:
-                text = c.cast("string")
-            is_str = isinstance(f.dataType, T.StringType)
-            as_text.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"),
-                                    (c == F.lit("")).alias("empty") if is_str else F.lit(False).alias("empty")))
-        cells = df.select(F.explode(F.array(*as_text)).alias("_c")).select("_c.*")
-        per_value = cells.groupBy("column_name", "value").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.col("empty").cast("int")).alias("empty"))
-        profile = per_value.groupBy("column_name").agg(
-            F.sum("n").alias("rows"),
-            F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-            F.sum(F.when(F.col("empty") == 1, F.col("n")).otherwise(0)).alias("empty_strings"),
-            F.count("value").alias("distinct_values"))
-        frames.append(profile.select(F.lit(name).alias("table_name"), "column_name",
-                                     F.col("rows").cast("long"), F.col("nulls").cast("long"),
-                                     F.col("empty_strings").cast("long"), "distinct_values"))
-    return _union(frames)
+            nested = isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))
+            text = F.to_json(c) if nested else c.cast("string")
+            empty = (c == F.lit("")) if isinstance(f.dataType, T.StringType) else F.lit(False)
+            cells.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"), empty.alias("empty")))
+        frames.append(df.select(F.lit(name).alias("table_name"), F.explode(F.array(*cells)).alias("_c"))
+                      .select("table_name", "_c.*"))
+    per_value = union_rounds(frames).groupBy("table_name", "column_name", "value").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("empty").cast("int")).alias("empty"))
+    profile = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("empty") == 1, F.col("n")).otherwise(0)).alias("empty_strings"),
+        F.count("value").alias("distinct_values"))
+    return profile.select("table_name", "column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"),
+                          F.col("empty_strings").cast("long"), "distinct_values")
 
 
 # Natural keys of the per-session timing tables (besides session_key).
