@@ -25,22 +25,26 @@ def _col(c: Column | str) -> Column:
 
 
 def duration_text_micros(text: Column | str) -> Column:
-    """Whole microseconds of a duration text; null when null, empty or malformed."""
-    t = _col(text)
-    ok = t.rlike(DURATION_TEXT_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, DURATION_TEXT_PATTERN, i)
-
-    frac = F.rpad(part(5), 6, "0")
+    """Whole microseconds of a duration text; null when null, empty or malformed.
+
+    One regular-expression match validates the text; the parts are then cut
+    out with plain string splits.
+    """
+    t = F.trim(_col(text))
+    days = F.substring_index(t, " days ", 1)
+    clock = F.ltrim(F.substring_index(t, " days ", -1), F.lit("+"))
+    hms = F.split(clock, ":")
+    sec = hms.getItem(2)
+    whole = F.substring_index(sec, ".", 1)
+    frac = F.when(sec.contains("."), F.substring_index(sec, ".", -1)).otherwise(F.lit(""))
     micros = (
-        part(1).cast("long") * F.lit(MICROS_PER_DAY)
-        + part(2).cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
-        + part(3).cast("long") * F.lit(60 * MICROS_PER_SECOND)
-        + part(4).cast("long") * F.lit(MICROS_PER_SECOND)
-        + frac.cast("long")
+        days.cast("long") * F.lit(MICROS_PER_DAY)
+        + hms.getItem(0).cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
+        + hms.getItem(1).cast("long") * F.lit(60 * MICROS_PER_SECOND)
+        + whole.cast("long") * F.lit(MICROS_PER_SECOND)
+        + F.rpad(frac, 6, "0").cast("long")
     )
-    return F.when(ok, micros)
+    return F.when(t.rlike(DURATION_TEXT_PATTERN), micros)
 
 
 def micros_to_seconds(micros: Column | str) -> Column:

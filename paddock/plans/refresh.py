@@ -234,42 +234,52 @@ def publish_and_report(spark: SparkSession, folder: str, work: str, as_of: str =
     return report_pack(spark, published, f"{work}/reports")
 
 
+def _fingerprints(df: DataFrame, cols: list[str]) -> dict[str, int]:
+    """Order-independent fingerprint per column: the sum of 64-bit hashes of its values."""
+    aggs = [F.sum(F.xxhash64(F.col(f"`{c}`")).cast("decimal(38,0)")).alias(c) for c in cols]
+    row = df.agg(*aggs).collect()[0]
+    return {c: row[c] for c in cols}
+
+
+def _value_mismatches(written: DataFrame, back: DataFrame, cols: list[str]) -> DataFrame:
+    """Exact per-column multiset difference: values that do not come back, counted once."""
+    def cells(df: DataFrame, side: str) -> DataFrame:
+        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
+                        for c in cols])
+        return df.select(F.explode(arr).alias("c")).select("c.*").groupBy("column_name", "v").agg(
+            F.count(F.lit(1)).alias(side))
+
+    a, b = cells(written, "w"), cells(back, "r")
+    j = a.join(b, (a.column_name == b.column_name) & a.v.eqNullSafe(b.v), "full_outer").select(
+        F.coalesce(a.column_name, b.column_name).alias("column_name"),
+        F.coalesce(F.col("w"), F.lit(0)).alias("w"), F.coalesce(F.col("r"), F.lit(0)).alias("r"))
+    return j.groupBy("column_name").agg(
+        F.greatest(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))),
+                   F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0)))).alias("mismatches"))
+
+
 def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str) -> DataFrame:
     """Write `table` as interchange CSV, read it back typed, and count changed values per column.
 
-    Rows are compared as multisets (order-free; doubles exactly): mismatches
-    per column is the number of values that differ between the written and
-    the read column, counted over the rows that did not come back unchanged.
+    Each column is first compared by an order-independent fingerprint (one
+    aggregation pass per side).  Columns whose fingerprints differ are then
+    compared exactly as multisets of values, and mismatches is the number of
+    values that did not come back unchanged (doubles compared exactly).
     """
     schema = table.schema
+    cols = [f.name for f in schema.fields]
     obs = Observation()
     write_interchange(table.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     written = int(obs.get["rows"])
     back = read_interchange(spark, path, schema)
-
-    # Count each distinct row on both sides in one pass; rows with equal counts cancel out
-    # and only the surplus of differing rows is unpivoted into per-column values.
-    cols = [f.name for f in schema.fields]
-    w = table.groupBy(*cols).agg(F.count(F.lit(1)).alias("_w"))
-    r = back.groupBy(*cols).agg(F.count(F.lit(1)).alias("_r"))
-    cond = [w[c].eqNullSafe(r[c]) for c in cols]
-    j = w.join(r, cond, "full_outer").select(
-        *[F.coalesce(w[c], r[c]).alias(c) for c in cols],
-        F.coalesce(F.col("_w"), F.lit(0)).alias("_w"), F.coalesce(F.col("_r"), F.lit(0)).alias("_r"))
-    surplus = j.filter(F.col("_w") != F.col("_r"))
-    arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in cols])
-    cells_ = (surplus.select(F.explode(arr).alias("c"), F.greatest(F.col("_w") - F.col("_r"), F.lit(0)).alias("w"),
-                             F.greatest(F.col("_r") - F.col("_w"), F.lit(0)).alias("r"))
-              .groupBy("c.column_name", "c.v").agg(F.sum("w").alias("w"), F.sum("r").alias("r")))
-    diff = cells_.groupBy("column_name").agg(
-        F.greatest(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))),
-                   F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0)))).alias("mismatches"))
     read_rows = back.count()
-    columns = spark.createDataFrame([(c,) for c in cols], "column_name string")
-    return columns.join(diff, "column_name", "left").select(
-        "column_name", F.lit(written).cast("long").alias("rows_written"),
-        F.lit(read_rows).cast("long").alias("rows_read"),
-        F.coalesce(F.col("mismatches"), F.lit(0)).cast("long").alias("mismatches"))
+    before, after = _fingerprints(table, cols), _fingerprints(back, cols)
+    changed = [c for c in cols if before[c] != after[c] or written != read_rows]
+    counts = {c: 0 for c in cols}
+    if changed:
+        counts.update({r.column_name: int(r.mismatches) for r in _value_mismatches(table, back, changed).collect()})
+    rows = [(c, written, read_rows, counts[c]) for c in cols]
+    return spark.createDataFrame(rows, "column_name string, rows_written bigint, rows_read bigint, mismatches bigint")
 
 
 UPSERT_COLUMNS = ["DriverNumber", "Abbreviation", "TeamName", "Position", "Points", "Status", "Time_Seconds",
