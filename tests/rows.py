@@ -1,4 +1,7 @@
-"""Small hand-built tables with the landed schemas (unset columns are null)."""
+"""Small hand-built tables with the landed schemas (unset columns are null).
+
+All rows are made up for the tests: codes, teams and events are invented.
+"""
 
 from __future__ import annotations
 

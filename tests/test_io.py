@@ -18,6 +18,7 @@ ODD_SCHEMA = ("name string, t interval day to second, ok boolean, teams array<st
 
 
 def _odd_rows(spark):
+    # Made up for the test: invented names, a comma inside a value, empty and null fields.
     rows = [
         ("Zoë Ñandú", dt.timedelta(seconds=79, microseconds=507000), True, ["Aurel GP", "Brava Works"], 0.1,
          dt.date(1999, 1, 2), 1),
