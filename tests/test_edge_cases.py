@@ -227,3 +227,32 @@ def test_scans_read_only_needed_columns(spark, small_dir):
         assert "st_speed" not in line and "fetched_at" not in line and "date_start" not in line
     sessions = [line for line in plan.splitlines() if "timing_sessions" in line and "FileScan" in line]
     assert any("PushedFilters: [" in line and "session_name" in line for line in sessions)
+
+
+def test_as_of_weather_ties_gaps_and_boundaries(spark):
+    from paddock.plans.race_analysis import laps_with_weather
+
+    sessions, meetings = _sessions(spark)
+    cal = timing_feed.race_calendar(sessions, meetings, AS_OF)
+
+    def lap(n, start):
+        return {**_lap(n), "date_start": start}
+
+    def sample(rec, date, air, rain=0):
+        return {"session_key": 1, "date": date, "air_temperature": air, "humidity": 50.0, "pressure": 1000.0,
+                "rainfall": rain, "track_temperature": air + 10, "wind_speed": 1.0, "rec_no": rec,
+                "fetched_at": ts("2025-03-01T12:00:00+00:00")}
+
+    laps = table(spark, "timing_laps", [
+        lap(1, "2025-03-01T09:59:00+00:00"),   # before any sample
+        lap(2, "2025-03-01T10:00:00+00:00"),   # exactly at a sample time
+        lap(3, "2025-03-01T10:00:30+00:00"),
+        lap(4, "2025-03-01T13:00:00+00:00"),   # hours after the last sample
+        lap(5, "not a time")])
+    weather = table(spark, "timing_weather", [
+        sample(1, "2025-03-01T10:00:00+00:00", 20.0),
+        sample(2, "2025-03-01T10:00:00+00:00", 21.0, 1),   # same instant, higher rec_no wins
+        sample(3, "2025-03-01T10:05:00+00:00", 22.0),
+        sample(4, "n/a", 99.0)])
+    got = {r.lap_number: (r.air_temperature, r.rain) for r in laps_with_weather(laps, weather, cal).collect()}
+    assert got == {1: (None, None), 2: (21.0, True), 3: (21.0, True), 4: (22.0, False), 5: (None, None)}
