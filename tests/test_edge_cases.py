@@ -256,3 +256,22 @@ def test_as_of_weather_ties_gaps_and_boundaries(spark):
         sample(4, "n/a", 99.0)])
     got = {r.lap_number: (r.air_temperature, r.rain) for r in laps_with_weather(laps, weather, cal).collect()}
     assert got == {1: (None, None), 2: (21.0, True), 3: (21.0, True), 4: (22.0, False), 5: (None, None)}
+
+
+def test_position_trace_ties_and_repeated_records(spark):
+    from paddock.plans.race_analysis import race_position_trace
+
+    sessions, meetings = _sessions(spark)
+    cal = timing_feed.race_calendar(sessions, meetings, AS_OF)
+    start = "2025-03-01T10:00:00+00:00"
+    rows = [
+        {**_lap(1, 90.0, rec=1), "driver_number": 7, "date_start": start},
+        {**_lap(1, 90.0, rec=2), "driver_number": 8, "date_start": start},      # ties car 7
+        {**_lap(1, 91.5, rec=3), "driver_number": 9, "date_start": start},
+        {**_lap(1, 95.0, rec=4), "driver_number": 9, "date_start": start},      # later record for car 9 wins
+        {**_lap(1, None, rec=5), "driver_number": 10, "date_start": start},     # no duration: no row
+    ]
+    rows.append(dict(rows[0]))                                                  # exact repeat counts once
+    out = {r.driver_number: (r.position, r.gap_to_leader_seconds)
+           for r in race_position_trace(table(spark, "timing_laps", rows), cal).collect()}
+    assert out == {7: (1, 0.0), 8: (1, 0.0), 9: (3, 5.0)}
