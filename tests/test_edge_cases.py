@@ -275,3 +275,20 @@ def test_position_trace_ties_and_repeated_records(spark):
     out = {r.driver_number: (r.position, r.gap_to_leader_seconds)
            for r in race_position_trace(table(spark, "timing_laps", rows), cal).collect()}
     assert out == {7: (1, 0.0), 8: (1, 0.0), 9: (3, 5.0)}
+
+
+def test_team_changes_and_teammate_pairs(spark):
+    rows = [
+        result_row(1, "AAA", 1.0, "T1"), result_row(1, "BBB", 2.0, "T1"),
+        result_row(2, "AAA", 5.0, "T1"), result_row(2, "BBB", 3.0, "T1"),
+        result_row(2, "BBB", 3.0, "T1"),                                   # repeated row counts once
+        result_row(3, "AAA", 4.0, "T2"), result_row(3, "CCC", 6.0, "T2"),
+        result_row(4, "AAA", 2.0, "T2"), result_row(4, "CCC", None, "T2"),  # unclassified: no shared race
+    ]
+    res = _results(spark, rows)
+    changes = {(r.driver, r.team): (r.first_round, r.last_round, r.rounds)
+               for r in season_analysis.mid_season_team_changes(res).collect()}
+    assert changes == {("AAA", "T1"): (1, 2, 2), ("AAA", "T2"): (3, 4, 2)}
+    pairs = {(r.team, r.driver_a, r.driver_b): (r.races, r.a_ahead, r.b_ahead)
+             for r in season_analysis.teammate_head_to_head(res).collect()}
+    assert pairs == {("T1", "AAA", "BBB"): (2, 1, 1), ("T2", "AAA", "CCC"): (1, 1, 0)}
