@@ -54,3 +54,17 @@ def test_report_pack_stores_each_report(spark):
     assert counts["driver_rolling_form"] == jobs.driver_rolling_form(spark, folder).count()
     assert counts["constructor_momentum"] == jobs.constructor_momentum(spark, folder).count()
     assert spark.table("qualifying_vs_race_delta").count() == counts["qualifying_vs_race_delta"]
+
+
+def test_upsert_replaces_whole_rounds_and_keeps_others(spark):
+    from tests.rows import result_row, schedule_row, table
+
+    sched = table(spark, "event_schedule", [schedule_row(1, 2025, r, "2025-03-01T10:00:00+00:00") for r in (1, 2)])
+    store = os.path.join(tempfile.mkdtemp(prefix="rounds-"), "results")
+    first = [result_row(1, c, float(i)) for i, c in enumerate(["AAA", "BBB", "CCC"], start=1)]
+    refresh.upsert_rounds(table(spark, "classified_results", first), sched, store)
+    refresh.upsert_rounds(table(spark, "classified_results", [result_row(2, "AAA", 1.0)]), sched, store)
+    # Round 1 delivered again with fewer rows replaces the stored round as a whole.
+    refresh.upsert_rounds(table(spark, "classified_results", first[:2]), sched, store)
+    got = sorted((r.Round, r.Abbreviation) for r in refresh.read_round_store(spark, store).collect())
+    assert got == [(1, "AAA"), (1, "BBB"), (2, "AAA")]
