@@ -292,3 +292,32 @@ def test_team_changes_and_teammate_pairs(spark):
     pairs = {(r.team, r.driver_a, r.driver_b): (r.races, r.a_ahead, r.b_ahead)
              for r in season_analysis.teammate_head_to_head(res).collect()}
     assert pairs == {("T1", "AAA", "BBB"): (2, 1, 1), ("T2", "AAA", "CCC"): (1, 1, 0)}
+
+
+def _shuffles_over_laps(spark, folder):
+    from paddock import jobs
+
+    executed = jobs.lap_by_lap_data(spark, folder)._jdf.queryExecution().executedPlan()
+    if executed.nodeName().startswith("AdaptiveSparkPlan"):
+        executed = executed.executedPlan()
+    shuffles_over_laps = []
+
+    def walk(node, shuffles):
+        name = node.nodeName()
+        if (name.startswith("Exchange") or name.startswith("ShuffleQueryStage")) and "Broadcast" not in name:
+            shuffles += 1
+        if "Scan" in name and "timing_laps" in node.toString():
+            shuffles_over_laps.append(shuffles)
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i), shuffles)
+
+    walk(executed, 0)
+    return shuffles_over_laps
+
+
+def test_laps_are_shuffled_at_most_once(spark, small_dir, mid_dir):
+    # Small inputs may be joined by broadcast (no shuffle of laps at all); never more than one.
+    for folder in (small_dir, mid_dir):
+        counts = _shuffles_over_laps(spark, folder)
+        assert counts and max(counts) <= 1, (folder, counts)
