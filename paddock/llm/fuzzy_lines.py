@@ -26,13 +26,13 @@ LANE = 21
 
 
 def normal_line(line: Column) -> Column:
-    """A line with A-Z lower-cased, digits as 0 and blanks evened out; what is equal then is a repeated line."""
-    return F.trim(F.regexp_replace(F.regexp_replace(F.translate(line, UPPER, LOWER), "[0-9]+", "0"), r"\s+", " "))
+    """A line in lower case with numbers as 0 and outer blanks off; what is equal then is a repeated line."""
+    return F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """(line_id, fp): SimHash over the words of each line."""
-    words = lines.select("line_id", F.explode(F.split("line", " ")).alias("word")).withColumn("h", F.xxhash64("word"))
+    """(line_id, fp): SimHash over the distinct words of each line; a sign between all words must not outweigh them."""
+    words = lines.select("line_id", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).withColumn("h", F.xxhash64("word"))
     lanes = (1 << (2 * LANE)) | (1 << LANE) | 1
     counted = words.groupBy("line_id").agg(F.count("*").alias("n"), *[
         F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(lanes))).alias(f"c{k}") for k in range(LANE + 1)])
@@ -47,13 +47,19 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
-    """The (a, b) of `pairs` whose lines differ by at most the share of edits that `similarity` leaves."""
-    text = lines.select("line_id", "line")
-    both = (pairs.distinct().join(text.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
+    """The (a, b) of `pairs` whose lines differ by at most the share of edited words that `similarity` leaves.
+
+    Each word is written as one of 255 signs, so that the edits counted are words.
+    """
+    pairs = materialize(pairs.distinct(), "line_pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    signs = F.transform(F.split("line", " "), lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(255)) + 1))
+    text = lines.join(paired, "line_id", "left_semi").select("line_id", F.array_join(signs, "").alias("line"))
+    text = materialize(text, "paired_lines")  # few lines are paired at all
+    both = (pairs.join(text.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
             .join(text.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b"))
     most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - similarity) + 1e-9).cast("int")
-    close = F.abs(F.length("line_a") - F.length("line_b")) <= most
-    return both.where(close).where(F.levenshtein("line_a", "line_b") <= most).select("a", "b")
+    return both.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), most) >= 0).select("a", "b")
 
 
 def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -65,13 +71,13 @@ def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     comparison a line and not one a pair.
     """
     prints = materialize(_fingerprints(lines), "line_fingerprints")
-    keys = [F.struct(F.lit(i).alias("blocks"), reduce(add, [
-        F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << width) - 1)) * F.lit(1 << (13 * at)) for at, (low, width) in enumerate(chosen)]).alias("value"))
-        for i, chosen in enumerate(combinations(BLOCKS, SAME_BLOCKS))]
-    spread = prints.select("line_id", "fp", F.explode(F.array(*keys)).alias("bucket")).select("line_id", "fp", "bucket.*")
-    key = ["blocks", "value"]
-    shared = spread.groupBy(*key).agg(F.min("line_id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(spread.join(shared, key), "line_buckets")
+    keys = [reduce(add, [F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << width) - 1)) * F.lit(1 << (13 * at))
+                         for at, (low, width) in enumerate(chosen)]) + F.lit(i << 32)
+            for i, chosen in enumerate(combinations(BLOCKS, SAME_BLOCKS))]
+    key = ["bucket"]
+    shared = prints.select("line_id", F.explode(F.array(*keys)).alias("bucket")).groupBy(*key).agg(F.min("line_id").alias("head"), F.count("*").alias("n"))
+    shared = materialize(shared.where("n > 1"), "shared_buckets")
+    members = materialize(prints.select("line_id", "fp", F.explode(F.array(*keys)).alias("bucket")).join(shared, key), "line_buckets")
     apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
     heads = members.select(F.col("head").alias("a"), F.col("line_id").alias("b"), "fp").where("a < b")
     heads = heads.join(prints.select(F.col("line_id").alias("a"), F.col("fp").alias("fp_a")), "a").where(apart("fp", "fp_a"))
@@ -91,7 +97,7 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     """`docs` as struct `row`, with `clean_text`, `n_lines` and `n_removed`.
 
     Two lines are near if their word SimHashes differ in at most three bits and at
-    most `1 - similarity` of the longer one's characters must be edited.  The line of
+    most `1 - similarity` of the longer one's words must be edited.  The line of
     the smallest doc_id stays, the first of several there.  Lines of fewer than `least_words` words always stay.
     Rows of one doc_id with one text are cleaned alike; a null text stays null.
     """
