@@ -38,6 +38,10 @@ def page_figures(text: Column) -> Column:
     return F.array(*figures, *[f * f for f in figures])
 
 
+#: Length of that array.
+FIGURES = 14
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
     """Weights of a logistic regression, the constant last, by Newton's method."""
     x = np.column_stack([x, np.ones(len(x))])
@@ -124,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame) -> PageClassifier | None:
     """Fit on `docs` (doc_id, text) and `labels` (doc_id, quality, toxic); None if the labels lack good or bad pages."""
     pages = training_pages(docs, labels)
     local = pages.drop("text").toPandas().sort_values("at", ignore_index=True)  # figures of the drawn pages only
-    figures = np.array(local["figures"].tolist(), float).reshape(len(local), -1)
+    figures = np.array(local["figures"].tolist(), float).reshape(-1, FIGURES)
     known = local["good"].notna().to_numpy()
     seen, held_out = known & ~local["held_out"].to_numpy(bool), known & local["held_out"].to_numpy(bool)
     if any(local["good"][part].nunique() < 2 for part in (seen, held_out)):
