@@ -17,7 +17,7 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Interchange duration text: day count, optional '+', clock, optional fraction of up to six digits.
-DURATION_TEXT_PATTERN = r"^\s*(-?\d+) days \+?(\d{1,2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?\s*$"
+DURATION_TEXT_PATTERN = r"^\s*(-?\d{1,8}) days \+?(\d{1,2}):([0-5]\d):([0-5]\d)(?:\.(\d{1,6}))?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,11 +38,11 @@ def duration_text_micros(text: Column | str) -> Column:
     whole = F.substring_index(sec, ".", 1)
     frac = F.when(sec.contains("."), F.substring_index(sec, ".", -1)).otherwise(F.lit(""))
     micros = (
-        days.cast("long") * F.lit(MICROS_PER_DAY)
-        + hms.getItem(0).cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
-        + hms.getItem(1).cast("long") * F.lit(60 * MICROS_PER_SECOND)
-        + whole.cast("long") * F.lit(MICROS_PER_SECOND)
-        + F.rpad(frac, 6, "0").cast("long")
+        days.try_cast("long") * F.lit(MICROS_PER_DAY)
+        + hms.getItem(0).try_cast("long") * F.lit(3_600 * MICROS_PER_SECOND)
+        + hms.getItem(1).try_cast("long") * F.lit(60 * MICROS_PER_SECOND)
+        + whole.try_cast("long") * F.lit(MICROS_PER_SECOND)
+        + F.rpad(frac, 6, "0").try_cast("long")
     )
     return F.when(t.rlike(DURATION_TEXT_PATTERN), micros)
 

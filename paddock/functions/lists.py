@@ -22,13 +22,9 @@ def format_list_text(arr: Column | str) -> Column:
 
 
 def parse_list_text(text: Column | str) -> Column:
-    """Parse `['a', 'b']` back into an array<string>; `[]` gives an empty array."""
+    """Parse `['a', 'b']` back into an array<string>; `[]` gives an empty array, other text null."""
     t = F.trim(_col(text))
-    inner = F.regexp_extract(t, r"^\[(.*)\]$", 1)
-    items = F.split(inner, r"'\s*,\s*'")
-    cleaned = F.transform(items, lambda x: F.regexp_replace(x, r"^\s*'|'\s*$", ""))
-    return (
-        F.when(t.isNull(), F.lit(None).cast("array<string>"))
-        .when(inner == F.lit(""), F.array().cast("array<string>"))
-        .otherwise(cleaned)
-    )
+    # The outer quotes go once; a name may end in an apostrophe of its own.
+    inner = F.regexp_extract(t, r"(?s)^\[\s*'(.*)'\s*\]$", 1)
+    return (F.when(t.rlike(r"^\[\s*\]$"), F.array().cast("array<string>"))
+            .when(t.rlike(r"(?s)^\[\s*'.*'\s*\]$"), F.split(inner, r"',\s*'")))

@@ -41,8 +41,12 @@ def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("empty") == 1, F.col("n")).otherwise(0)).alias("empty_strings"),
         F.count("value").alias("distinct_values"))
-    return profile.select("table_name", "column_name", F.col("rows").cast("long"), F.col("nulls").cast("long"),
-                          F.col("empty_strings").cast("long"), "distinct_values")
+    spark = profile.sparkSession
+    columns = spark.createDataFrame([(name, c) for name, df in tables.items() for c in df.columns],
+                                    "table_name string, column_name string")  # an empty table keeps its columns
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return columns.join(profile, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name", *map(count, ("rows", "nulls", "empty_strings", "distinct_values")))
 
 
 # Natural keys of the per-session timing tables (besides session_key).

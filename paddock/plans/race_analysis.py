@@ -119,8 +119,9 @@ def laps_with_weather(laps: DataFrame, weather: DataFrame, calendar: DataFrame,
 
     As-of join without a per-race window over laps: every sample owns the
     half-open span until the next sample of its session (the last one until
-    the session's last lap start), the spans are cut into fixed time buckets,
-    and laps join them on (session, bucket) plus the span test.  Exactly one
+    the session's last lap start).  Each time bucket that holds a lap gets the
+    samples inside it and the latest one before it, however old, and laps join
+    them on (session, bucket) plus the span test.  Exactly one
     span can contain a lap start, so no ranking of candidates is needed.
     """
     bucket_us = bucket_seconds * 1_000_000
@@ -137,10 +138,14 @@ def laps_with_weather(laps: DataFrame, weather: DataFrame, calendar: DataFrame,
     spans = (latest.join(last_lap, "session_key", "inner")
              .withColumn("_to", F.coalesce(F.lead("_ts").over(w), F.col("_last") + F.lit(1)))
              .filter(F.col("_to") > F.col("_ts")))
-    spans = spans.withColumn("_bucket", F.explode(F.sequence(
-        F.floor(F.col("_ts") / bucket_us), F.floor((F.col("_to") - 1) / bucket_us))))
-    spans = spans.select("session_key", "_bucket", F.col("_ts").alias("_from"), "_to",
-                         "air_temperature", "track_temperature", "rainfall")
+    sample = F.struct(F.col("_ts").alias("_from"), "_to", "air_temperature", "track_temperature", "rainfall")
+    spans = spans.select("session_key", "_ts", F.lit(1).alias("_kind"), sample.alias("_sample"))
+    # Only buckets with a lap matter; each gets the latest sample from before its start.
+    starts = lap_rows.filter("_ts is not null").select("session_key", (F.floor(F.col("_ts") / bucket_us) * bucket_us).alias("_ts")).distinct()
+    starts = starts.select("session_key", "_ts", F.lit(0).alias("_kind"), F.lit(None).cast(spans.schema["_sample"].dataType).alias("_sample"))
+    so_far = Window.partitionBy("session_key").orderBy("_ts", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = spans.unionByName(starts).withColumn("_sample", F.last("_sample", ignorenulls=True).over(so_far)).filter("_sample is not null")
+    spans = spans.select("session_key", F.floor(F.col("_ts") / bucket_us).alias("_bucket"), "_sample.*")
     keyed = lap_rows.withColumn("_bucket", F.floor(F.col("_ts") / bucket_us))
     cond = ((keyed.session_key == spans.session_key) & (keyed._bucket == spans._bucket)
             & (spans._from <= keyed._ts) & (keyed._ts < spans._to))

@@ -3,7 +3,7 @@
 Writes go to a folder of interchange CSV tables (`<out>/<table>.csv`), each
 replaced as a whole.  A table that comes out empty is not written, so the
 previous output stays.  Row counts are taken while writing (`observe`), and
-rows per table and round are written beside the tables as `row_counts`.
+rows per table and round are written to `counts/row_counts`, apart from the tables.
 Expensive shared intermediates (the lap table) are written once as Parquet to
 the shared work folder (`spark.checkpoint.dir`), which also cuts their lineage
 so a lost executor recomputes from that table, not from the raw scans.
@@ -15,13 +15,13 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.relational import union_rounds
 from paddock.plans import reports, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
-from paddock.sources.catalog import load_csv_folder
+from paddock.sources.catalog import load_csv_folder, publish_table
 from paddock.sources.interchange import read_interchange, write_interchange
 from paddock.session import materialize
 from paddock.sources.landed import Landed
@@ -91,7 +91,7 @@ def write_many(tables: dict[str, DataFrame], out_dir: str, names: dict[str, str]
 
 
 def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int]]:
-    """Write every table to `<out_dir>/<name>.csv`; rows per table, and per round into `row_counts`."""
+    """Write every table to `<out_dir>/<name>.csv`; rows per table, and per round into `counts/row_counts`."""
     written = write_many(tables, out_dir)
     counts = [(name, written[name]) for name in tables]
     per_round = []
@@ -103,7 +103,7 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str
                              .select(F.lit(name).alias("table_name"), "SeriesId", "Season", "Round",
                                      F.col("count").alias("rows")))
     if per_round:
-        write_interchange(union_rounds(per_round), f"{out_dir}/row_counts.csv")
+        write_interchange(union_rounds(per_round), f"{out_dir}/counts/row_counts.csv")
     return counts
 
 
@@ -217,10 +217,8 @@ def report_pack(spark: SparkSession, published: dict[str, DataFrame], target: st
     """Run the five reports over published tables and store each as a named table."""
     counts = []
     for name, build in REPORTS.items():
-        path = f"{target.rstrip('/')}/{name}"
         obs = Observation()
-        build(published).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
+        publish_table(build(published).observe(obs, F.count(F.lit(1)).alias("rows")), name, target)
         counts.append((name, int(obs.get["rows"])))
     return spark.createDataFrame(counts, "report string, rows bigint")
 
@@ -234,51 +232,42 @@ def publish_and_report(spark: SparkSession, folder: str, work: str, as_of: str =
     return report_pack(spark, published, f"{work}/reports")
 
 
-def _fingerprints(df: DataFrame, cols: list[str]) -> dict[str, int]:
-    """Order-independent fingerprint per column: the sum of 64-bit hashes of its values."""
-    aggs = [F.sum(F.xxhash64(F.col(f"`{c}`")).cast("decimal(38,0)")).alias(c) for c in cols]
-    row = df.agg(*aggs).collect()[0]
-    return {c: row[c] for c in cols}
+LAP_KEYS = ("SeriesId", "Season", "Round", "DriverNumber", "LapNumber")
 
 
-def _value_mismatches(written: DataFrame, back: DataFrame, cols: list[str]) -> DataFrame:
-    """Exact per-column multiset difference: values that do not come back, counted once."""
-    def cells(df: DataFrame, side: str) -> DataFrame:
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
-                        for c in cols])
-        return df.select(F.explode(arr).alias("c")).select("c.*").groupBy("column_name", "v").agg(
-            F.count(F.lit(1)).alias(side))
+def changed_values(written: DataFrame, back: DataFrame, keys: list[str]) -> DataFrame:
+    """(column_name, mismatches): rows whose value differs between two tables of the same columns.
 
-    a, b = cells(written, "w"), cells(back, "r")
-    j = a.join(b, (a.column_name == b.column_name) & a.v.eqNullSafe(b.v), "full_outer").select(
-        F.coalesce(a.column_name, b.column_name).alias("column_name"),
-        F.coalesce(F.col("w"), F.lit(0)).alias("w"), F.coalesce(F.col("r"), F.lit(0)).alias("r"))
-    return j.groupBy("column_name").agg(
-        F.greatest(F.sum(F.greatest(F.col("w") - F.col("r"), F.lit(0))),
-                   F.sum(F.greatest(F.col("r") - F.col("w"), F.lit(0)))).alias("mismatches"))
+    Rows that are equal as a whole cancel out.  The others are paired by `keys` in
+    the order of their values; a row without a partner differs in every column.
+    """
+    cols = written.columns
+    sides = written.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1)))
+    left = sides.groupBy(*cols).agg(F.sum("_side").alias("_n")).filter("_n != 0")
+    rows = left.select(F.struct(*cols).alias("_row"), F.struct(*keys).alias("_key"), (F.col("_n") > 0).alias("_old"),
+                       F.explode(F.sequence(F.lit(1), F.abs("_n"))))
+    order = Window.partitionBy("_key", "_old").orderBy("_row")
+    rows = rows.withColumn("_at", F.row_number().over(order))
+    pairs = rows.groupBy("_key", "_at").agg(F.max(F.when(F.col("_old"), F.col("_row"))).alias("a"),
+                                            F.max(F.when(~F.col("_old"), F.col("_row"))).alias("b"))
+    alone = F.col("a").isNull() | F.col("b").isNull()
+    differs = F.array(*[F.struct(F.lit(c).alias("column_name"), (alone | ~F.col("a")[c].eqNullSafe(F.col("b")[c])).cast("long").alias("n"))
+                        for c in cols])
+    return pairs.select(F.explode(differs).alias("d")).groupBy("d.column_name").agg(F.sum("d.n").alias("mismatches"))
 
 
-def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str) -> DataFrame:
-    """Write `table` as interchange CSV, read it back typed, and count changed values per column.
+def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str, keys: tuple[str, ...] = LAP_KEYS) -> DataFrame:
+    """Write `table` as interchange CSV, read it back typed, and count rows with a changed value for each column.
 
-    Each column is first compared by an order-independent fingerprint (one
-    aggregation pass per side).  Columns whose fingerprints differ are then
-    compared exactly as multisets of values, and mismatches is the number of
-    values that did not come back unchanged (doubles compared exactly).
+    `keys` pair a changed row with its original (those that the table has).
     """
-    schema = table.schema
-    cols = [f.name for f in schema.fields]
     obs = Observation()
     write_interchange(table.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    written = int(obs.get["rows"])
-    back = read_interchange(spark, path, schema)
-    read_rows = back.count()
-    before, after = _fingerprints(table, cols), _fingerprints(back, cols)
-    changed = [c for c in cols if before[c] != after[c] or written != read_rows]
-    counts = {c: 0 for c in cols}
-    if changed:
-        counts.update({r.column_name: int(r.mismatches) for r in _value_mismatches(table, back, changed).collect()})
-    rows = [(c, written, read_rows, counts[c]) for c in cols]
+    back = read_interchange(spark, path, table.schema)
+    changed = changed_values(table, back, [k for k in keys if k in table.columns] or table.columns[:1])
+    counts = {r.column_name: r.mismatches for r in changed.collect()}
+    written, read = int(obs.get["rows"]), back.count()
+    rows = [(c, written, read, counts.get(c, 0)) for c in table.columns]
     return spark.createDataFrame(rows, "column_name string, rows_written bigint, rows_read bigint, mismatches bigint")
 
 

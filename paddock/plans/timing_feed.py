@@ -189,6 +189,8 @@ def _laps_with_context(laps: DataFrame, calendar: DataFrame, drivers: DataFrame,
     ctx = car_context(calendar, drivers, stints, pits)
     if distinct:
         # Clustering by car once serves both the de-duplication and the car-context join.
+        # Laps of sessions outside the calendar go before anything moves.
+        laps = laps.join(_tags(calendar).select("session_key"), "session_key", "left_semi")
         laps = laps.select(*LAP_ROW_FIELDS).repartition(*CAR_KEYS).distinct()
     tagged = laps.join(_tags(calendar), "session_key", "inner")
     joined = tagged.join(ctx, CAR_KEYS, "left")

@@ -9,6 +9,7 @@ registered as views, or written over JDBC when a URL is given.
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,13 +50,19 @@ def _header(spark: SparkSession, path: str) -> list[str] | None:
 
 def publish_table(df: DataFrame, name: str, target: str, jdbc_url: str | None = None,
                   jdbc_properties: dict | None = None) -> None:
-    """Replace table `name`: over JDBC when a URL is given, else as Parquet under `target`."""
+    """Replace table `name`: over JDBC when a URL is given, else as a catalog table of Parquet under `target`.
+
+    Parquet goes to a new folder, and the catalog turns to it only once it is
+    complete: a failed write leaves the old table as it was.
+    """
     if jdbc_url:
         df.write.jdbc(jdbc_url, name, mode="overwrite", properties=jdbc_properties or {})
         return
-    path = f"{target.rstrip('/')}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    df.sparkSession.read.parquet(path).createOrReplaceTempView(name)
+    path = f"{target.rstrip('/')}/{name}/{os.urandom(6).hex()}"
+    df.write.parquet(path)
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+    spark.catalog.createTable(name, path=path, source="parquet")
 
 
 def load_csv_folder(spark: SparkSession, folder: str, target: str,
@@ -81,7 +88,7 @@ def load_csv_folder(spark: SparkSession, folder: str, target: str,
             if df.isEmpty():
                 return name, 0, "empty", "no data rows"
             publish_table(df, name, target, jdbc_url)
-            rows = df.count() if jdbc_url else spark.read.parquet(f"{target.rstrip('/')}/{name}").count()
+            rows = df.count() if jdbc_url else spark.table(name).count()
             return name, rows, "loaded", None
         except Exception as exc:  # a bad file must not stop the others
             return name, 0, "failed", str(exc).splitlines()[0][:300]

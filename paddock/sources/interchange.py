@@ -69,6 +69,9 @@ def _from_text(field: T.StructField, strict: bool) -> Column:
         out = F.when(c == F.lit(EMPTY_MARK), F.lit("")).otherwise(c)
     else:
         out = c.cast(dt) if strict else c.try_cast(dt)
+    if strict and isinstance(dt, (T.DayTimeIntervalType, T.BooleanType, T.ArrayType)):
+        bad = F.raise_error(F.concat(F.lit(f"{field.name} has malformed text: "), c))
+        out = F.when(c.isNotNull() & out.isNull(), bad).otherwise(out)
     return out.alias(field.name)
 
 
@@ -92,11 +95,3 @@ def read_interchange(spark: SparkSession, path: str, schema: T.StructType, stric
 def write_interchange(df: DataFrame, path: str) -> None:
     """Write `df` as header CSV at `path`, replacing what was there."""
     to_interchange(df).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-
-
-def write_if_nonempty(df: DataFrame, path: str) -> bool:
-    """Write the table unless it has no rows; an empty result keeps the previous output."""
-    if df.isEmpty():
-        return False
-    write_interchange(df, path)
-    return True

@@ -7,7 +7,10 @@ import os
 import tempfile
 
 from paddock import jobs
-from paddock.plans.refresh import csv_round_trip, write_table
+from paddock.functions.durations import duration_text_seconds
+from paddock.functions.lists import format_list_text, parse_list_text
+from paddock.plans.audits import column_null_profile
+from paddock.plans.refresh import changed_values, csv_round_trip, write_table
 from paddock.sources.catalog import load_csv_folder
 from paddock.sources.interchange import read_interchange, write_interchange
 from paddock.sources.payloads import payload_rows, payload_status, read_payload_files
@@ -79,7 +82,7 @@ def test_payloads_keep_order_and_reject_non_arrays(spark):
     # Made up for the test: two good payloads, a bare object, a truncated array and an empty array.
     files = {
         "a.json": '[{"session_key": 1, "driver_number": 7, "name_acronym": "AAA", "full_name": "A", '
-                  '"team_name": "T"}, {"session_key": 1, "driver_number": 7, "name_acronym": "BBB"}]',
+                  '"team_name": "T"}\n,{"session_key": 1, "driver_number": 7, "name_acronym": "BBB"}]',
         "b.json": '[{"session_key": 2, "driver_number": 8, "name_acronym": "CCC"}]',
         "c.json": '{"session_key": 3, "driver_number": 9}',
         "d.json": '[{"session_key": 4, "driver_nu',
@@ -117,3 +120,34 @@ def test_landed_csv_and_json_read_like_parquet(spark):
     expected = fastest(parquet)
     assert fastest(Landed(spark, out, "csv")) == expected
     assert fastest(Landed(spark, out, "json")) == expected
+
+
+def test_round_trip_report_counts_rows_with_swapped_values(spark):
+    before = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0), (3, "c", None)], "k int, s string, x double")
+    after = spark.createDataFrame([(1, "b", 1.0), (2, "a", 2.0)], "k int, s string, x double")
+    found = {r.column_name: r.mismatches for r in changed_values(before, after, ["k"]).collect()}
+    assert found == {"k": 1, "s": 3, "x": 1}
+
+
+def test_failed_load_keeps_the_old_table(spark):
+    folder, target = tempfile.mkdtemp(prefix="publish-"), tempfile.mkdtemp(prefix="published-")
+    path = os.path.join(folder, "pit_stop_summary_kept.csv")
+    schema = {"pit_stop_summary_kept": spark.createDataFrame([], "a string, t interval day to second").schema}
+    for clock, status in (("0 days 00:00:01", "loaded"), ("garbage", "failed")):
+        with open(path, "w") as fh:  # made up for the test: the second file has a malformed duration
+            fh.write(f"a,t\nx,{clock}\n")
+        assert load_csv_folder(spark, folder, target, schema).first().status == status
+        assert spark.table("pit_stop_summary_kept").first().t == dt.timedelta(seconds=1)
+
+
+def test_text_codecs_reject_malformed_text_and_keep_apostrophes(spark):
+    texts = ["0 days 1:99:99", "123456789012345678901 days 00:00:01", "1 days 00:00:01"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r[0] for r in rows.orderBy("i").select(duration_text_seconds("t")).collect()] == [None, None, 86401.0]
+    lists = spark.createDataFrame([(["Drivers'", "B"],), ([],), (["'"],)], "a array<string>")
+    assert all(r.a == r.b for r in lists.select("a", parse_list_text(format_list_text("a")).alias("b")).collect())
+
+
+def test_null_profile_lists_columns_of_empty_tables(spark):
+    found = column_null_profile({"t": spark.createDataFrame([], "a int, b string")}).collect()
+    assert sorted(map(tuple, found)) == [("t", "a", 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0)]

@@ -21,7 +21,7 @@ def test_session_feed_refresh_counts_match_tables(spark):
     back = read_interchange(spark, os.path.join(out, "qualifying_results.csv"),
                             struct(CONFORMED_DDL["qualifying_results"]))
     assert back.count() == counts["qualifying_results"]
-    assert os.path.isdir(os.path.join(out, "row_counts.csv"))
+    assert os.path.isdir(os.path.join(out, "counts", "row_counts.csv"))
 
 
 def test_season_refresh_is_rerunnable(spark):
