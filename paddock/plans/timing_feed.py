@@ -192,11 +192,19 @@ def _laps_with_context(laps: DataFrame, calendar: DataFrame, drivers: DataFrame,
         # Laps of sessions outside the calendar go before anything moves.
         laps = laps.join(_tags(calendar).select("session_key"), "session_key", "left_semi")
         laps = laps.select(*LAP_ROW_FIELDS).repartition(*CAR_KEYS).distinct()
-    tagged = laps.join(_tags(calendar), "session_key", "inner")
-    joined = tagged.join(ctx, CAR_KEYS, "left")
+    return _with_context(laps, calendar, ctx)
+
+
+def _with_context(laps: DataFrame, calendar: DataFrame, context: DataFrame) -> DataFrame:
+    joined = laps.join(_tags(calendar), "session_key", "inner").join(context, CAR_KEYS, "left")
     return joined.withColumn("_stint", _covering_stint(F.col("lap_number")))
 
 
+def laps_in_context(laps: DataFrame, calendar: DataFrame, context: DataFrame) -> DataFrame:
+    """The lap table from a `car_context` (with pit stops) that was built before."""
+    return _with_context(laps, calendar, context).select(*_lap_columns(True))
+
+
 def enrich_laps(laps: DataFrame, stints: DataFrame, drivers: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each lap of a calendar race with code, covering stint, tyre life, freshness and accuracy."""
     return _laps_with_context(laps, calendar, drivers, stints, None).select(*_lap_columns(False))

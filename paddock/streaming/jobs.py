@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from paddock.functions.durations import parse_instant
 from paddock.plans import timing_feed
 from paddock.schemas import landed_schema
+from paddock.session import materialize
 from paddock.streaming.store import KeyedBatchStore
 
 LAP_KEYS = ["session_key", "driver_number", "lap_number"]
+# Columns of the lap report; the store itself keeps every column of the feed.
 LAP_STORE_COLUMNS = ["session_key", "driver_number", "lap_number", "date_start", "lap_duration",
                      "duration_sector_1", "duration_sector_2", "duration_sector_3", "rec_no", "fetched_at"]
 
@@ -43,6 +45,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 def _run(query_df: DataFrame, store: KeyedBatchStore, checkpoint: str, output_mode: str = "append",
          available_now: bool = True):
+    """Run a stream into `store`; with mode `update`, a batch holds the keys whose aggregate changed."""
     writer = (query_df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(store.write_batch))
     if available_now:
@@ -59,15 +62,18 @@ def lap_store(path: str) -> KeyedBatchStore:
 
 def ingest_laps(laps_stream: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
     """Upsert a stream of lap records into the lap store; returns the streaming query."""
-    return _run(laps_stream.select(*LAP_STORE_COLUMNS), lap_store(store_path), checkpoint,
-                available_now=available_now)
+    return _run(laps_stream, lap_store(store_path), checkpoint, available_now=available_now)
 
 
 def live_fastest_laps_query(laps_stream: DataFrame, stints: DataFrame, pits: DataFrame, drivers: DataFrame,
                             calendar: DataFrame) -> DataFrame:
-    """Running fastest lap per race and driver over a lap stream (static context tables)."""
-    lap_table = timing_feed.lap_by_lap_data(laps_stream, stints, pits, drivers, calendar)
-    return timing_feed.fastest_laps(lap_table)
+    """Running fastest lap per race and driver over a lap stream.
+
+    The calendar and each car's stints, pit stops and code are built once, before the
+    stream starts; a micro-batch only joins to them.
+    """
+    context = materialize(timing_feed.car_context(calendar, drivers, stints, pits), "car-context")
+    return timing_feed.fastest_laps(timing_feed.laps_in_context(laps_stream, materialize(calendar, "calendar"), context))
 
 
 FASTEST_KEYS = ["SeriesId", "Season", "Round", "Driver"]
@@ -78,19 +84,8 @@ def fastest_store(path: str) -> KeyedBatchStore:
     return KeyedBatchStore(path, FASTEST_KEYS, ["_batch"])
 
 
-def _run_update(query_df: DataFrame, store: KeyedBatchStore, checkpoint: str, available_now: bool = True):
-    """Run an aggregating stream in update mode; each batch's changed keys go to the store."""
-    writer = (query_df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(store.write_batch))
-    if available_now:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
-
-
 def run_live_fastest_laps(query_df: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
-    return _run_update(query_df, fastest_store(store_path), checkpoint, available_now)
+    return _run(query_df, fastest_store(store_path), checkpoint, "update", available_now)
 
 
 WINDOW_KEYS = ["session_key", "window_start"]
@@ -114,7 +109,7 @@ def weather_windows_query(weather_stream: DataFrame, minutes: int = 10) -> DataF
 
 
 def run_weather_windows(query_df: DataFrame, store_path: str, checkpoint: str, available_now: bool = True):
-    return _run_update(query_df, weather_store(store_path), checkpoint, available_now)
+    return _run(query_df, weather_store(store_path), checkpoint, "update", available_now)
 
 
 def weather_store(path: str) -> KeyedBatchStore:

@@ -1,11 +1,12 @@
-"""Keyed store fed by micro-batches (merge on read).
-
-Each micro-batch writes its rows to its own folder `<path>/_batch=<id>`,
-replacing that folder, so a batch replayed after a restart rewrites the same
-rows instead of adding them twice.  Reading merges all batches by key: per key
-the row with the highest order wins.  Nothing is rewritten per batch, so a
-batch costs its own size, not the store's; `compact` writes the merged view
-as a new snapshot folder when the log gets long.
+"""Keyed store fed by micro-batches.
+
+Each micro-batch writes its rows to its own folder `<path>/batch-<id>`, replacing
+that folder, so a batch replayed after a restart rewrites the same rows instead of
+adding them twice.  After every `merge_every` batches the store is merged by key
+into `<path>/merged-<id>`.  Reading starts from the last merged table and adds the
+few batches after it, so neither a batch nor a read grows with the number of
+batches.  Folders before the last merged table are no longer read; how long they
+are kept is left to the storage's retention rules.
 """
 
 from __future__ import annotations
@@ -19,28 +20,45 @@ from paddock.operators.relational import latest_by_key
 
 
 class KeyedBatchStore:
-    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str]):
+    """Latest row per key of a stream; a store belongs to one stream checkpoint.
+
+    `order` names the columns whose highest values win.  `_batch`, the number of
+    the micro-batch, may be one of them: later batches then win.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], order: Sequence[str], merge_every: int = 20):
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.order = list(order)
+        self.merge_every = merge_every
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows.withColumn("_order", F.struct(*self.order)), self.keys, "_order").drop("_order")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch, reduced to one row per key, under its own batch folder.
+        """Write one micro-batch, reduced to one row per key; merge the store when it is due."""
+        rows = self._latest(batch.withColumn("_batch", F.lit(batch_id).cast("long")))
+        rows.write.mode("overwrite").parquet(f"{self.path}/batch-{batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            merged = self._merged(batch.sparkSession, batch_id)
+            merged.write.mode("overwrite").parquet(f"{self.path}/merged-{batch_id}")
+
+    def folders(self, spark: SparkSession, replayed: int | None = None) -> list[str]:
+        """The finished folders that make up the store; a merged table of batch `replayed` is left out."""
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        root = hadoop.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [status.getPath().getName().split("-") for status in fs.listStatus(root)]
+        finished = lambda kind, i: fs.exists(hadoop.Path(f"{self.path}/{kind}-{i}/_SUCCESS"))
+        merged = sorted((int(i) for kind, i in found if kind == "merged" and int(i) != replayed), reverse=True)
+        start = next((i for i in merged if finished("merged", i)), -1)
+        later = sorted(int(i) for kind, i in found if kind == "batch" and int(i) > start)
+        parts = [f"{self.path}/batch-{i}" for i in later if finished("batch", i)]
+        return ([f"{self.path}/merged-{start}"] if start >= 0 else []) + parts
 
-        An order of `_batch` means later batches win; the batch id is added as that column.
-        """
-        batch = batch.withColumn("_batch", F.lit(batch_id))
-        reduced = latest_by_key(batch.withColumn("_order", F.struct(*self.order)), self.keys, "_order")
-        reduced.drop("_order", "_batch").write.mode("overwrite").parquet(f"{self.path}/_batch={batch_id}")
+    def _merged(self, spark: SparkSession, replayed: int | None = None) -> DataFrame:
+        return self._latest(spark.read.parquet(*self.folders(spark, replayed)))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The merged store: one row per key, the highest order winning."""
-        log = spark.read.parquet(self.path)
-        order = [F.col(c) for c in self.order]
-        merged = latest_by_key(log.withColumn("_order", F.struct(*order)), self.keys, "_order")
-        return merged.drop("_order", "_batch")
-
-    def compact(self, spark: SparkSession, snapshot_path: str) -> DataFrame:
-        """Write the merged view to `snapshot_path` and return it read back."""
-        self.read(spark).write.mode("overwrite").parquet(snapshot_path)
-        return spark.read.parquet(snapshot_path)
+        return self._merged(spark).drop("_batch")

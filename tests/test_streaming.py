@@ -8,7 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paddock import jobs
+from paddock.sources.landed import Landed
 from paddock.streaming import jobs as sj
+from paddock.streaming.store import KeyedBatchStore
 from paddock.streaming.streaming_sql import LAP_STREAM_INGEST, WEATHER_STREAM_WINDOWS
 from tests.compare import assert_same
 from tests.conftest import sf_dir
@@ -82,3 +84,36 @@ def test_live_fastest_equals_batch(spark):
     live = jobs.live_fastest_laps(spark, folder)
     batch = jobs.fastest_laps(spark, folder)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_live_fastest_laps_resume_after_a_stop(spark):
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="live-fastest-")
+    parts = _split_by_arrival(spark, folder, "timing_laps", 2, f"{work}/parts")
+    t = Landed(spark, folder)
+    calendar = jobs.race_calendar(spark, folder)
+    for part in reversed(parts):  # the late half comes first
+        _land(spark, part, f"{work}/landing", "timing_laps")
+        stream = sj.stream_table(spark, f"{work}/landing", "timing_laps", 1)
+        query = sj.live_fastest_laps_query(stream, t.timing_stints, t.timing_pits, t.timing_drivers, calendar)
+        sj.run_live_fastest_laps(query, f"{work}/store", f"{work}/checkpoint")
+    batch = jobs.fastest_laps(spark, folder)
+    live = sj.fastest_store(f"{work}/store").read(spark).select(*batch.columns)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_merged_store_reads_few_folders_and_loses_nothing(spark):
+    store = KeyedBatchStore(f"{tempfile.mkdtemp(prefix='merged-')}/store", ["k"], ["_batch"], merge_every=2)
+    write = lambda i: store.write_batch(spark.createDataFrame([(0, f"v{i}"), (i + 1, f"v{i}")], "k int, v string"), i)
+    for i in (0, 1, 2, 3, 3, 4):  # batch 3 is replayed after its merge
+        write(i)
+    assert [f.rsplit("/", 1)[1] for f in store.folders(spark)] == ["merged-3", "batch-4"]
+    assert sorted(map(tuple, store.read(spark).collect())) == [(0, "v4"), *[(i + 1, f"v{i}") for i in range(5)]]
+
+
+def test_lap_store_keeps_every_column(spark):
+    folder = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="lap-columns-")
+    stream = sj.stream_table(spark, folder, "timing_laps")
+    sj.ingest_laps(stream, f"{work}/store", f"{work}/checkpoint")
+    assert set(sj.lap_store(f"{work}/store").read(spark).columns) == set(stream.columns)
