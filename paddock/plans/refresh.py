@@ -1,12 +1,10 @@
 """Whole-run jobs: rebuild the conformed tables from landed inputs and write them.
 
-Writes go to a folder of interchange CSV tables (`<out>/<table>.csv`), each
-replaced as a whole.  A table that comes out empty is not written, so the
-previous output stays.  Row counts are taken while writing (`observe`), and
-rows per table and round are written to `counts/row_counts`, apart from the tables.
-Expensive shared intermediates (the lap table) are written once as Parquet to
-the shared work folder (`spark.checkpoint.dir`), which also cuts their lineage
-so a lost executor recomputes from that table, not from the raw scans.
+Every table's plan runs once: its rows go, in their published columns, to the shared
+work folder (`spark.checkpoint.dir`), which also cuts their lineage for recovery after
+a lost executor.  Counts and the published files are taken from there.  Files go to a
+folder of interchange CSV tables (`<out>/<table>.csv`), each replaced as a whole.  A
+table that comes out empty is not written, so the previous output stays.
 """
 
 from __future__ import annotations
@@ -18,27 +16,37 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.relational import union_rounds
+from paddock.operators.relational import conform, union_rounds
 from paddock.plans import reports, session_feed, timing_feed
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.sources.catalog import load_csv_folder, publish_table
 from paddock.sources.interchange import read_interchange, write_interchange
 from paddock.session import materialize
+from paddock.schemas import conformed_schema
 from paddock.sources.landed import Landed
 
 log = logging.getLogger(__name__)
 
-SESSION_FEED_TABLES = ("season_schedule", "driver_standings_snapshot", "constructor_standings_snapshot",
-                       "constructor_points_breakdown", "qualifying_results", "complete_race_results",
-                       "driver_points_per_round")
 TIMING_FEED_TABLES = ("tyre_strategy", "lap_by_lap_data", "fastest_laps", "pit_stop_summary", "weather_data")
 COUNTS_SCHEMA = "table_name string, rows bigint"
+# Tables built or written at once; Spark runs their jobs side by side on the cluster.
+WRITE_CONCURRENCY = 4
+
+
+def stored(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Run each table's plan once, in its published columns, and return the tables read back from the work folder."""
+    def one(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
+        return name, materialize(conform(df, conformed_schema(name)), name)
+
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        return dict(pool.map(one, tables.items()))
 
 
 def session_feed_tables(t: Landed, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The session-results feed's tables, by name."""
+    """The session-results feed's tables, by name, each built once."""
     results = session_feed.complete_race_results(t.classified_results, t.event_schedule, as_of)
-    return {
+    return stored({
         "season_schedule": session_feed.season_schedule(t.event_schedule),
         "driver_standings_snapshot": session_feed.driver_standings_snapshot(t.driver_standings),
         "constructor_standings_snapshot": session_feed.constructor_standings_snapshot(t.team_standings),
@@ -46,81 +54,75 @@ def session_feed_tables(t: Landed, as_of: str = DEFAULT_AS_OF) -> dict[str, Data
         "qualifying_results": session_feed.qualifying_results(t.qualifying_times, t.event_schedule, as_of),
         "complete_race_results": results,
         "driver_points_per_round": session_feed.driver_points_per_round(results),
-    }
+    })
 
 
-def timing_feed_tables(t: Landed, as_of: str = DEFAULT_AS_OF, checkpoint: bool = True) -> dict[str, DataFrame]:
-    """The timing feed's five tables, by name; the lap table is written once and reused."""
-    calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
+def timing_feed_tables(t: Landed, calendar: DataFrame) -> dict[str, DataFrame]:
+    """The timing feed's five tables, by name, each built once; the fastest laps come from the stored lap table."""
     laps = timing_feed.lap_by_lap_data(t.timing_laps, t.timing_stints, t.timing_pits, t.timing_drivers, calendar)
-    if checkpoint:
-        laps = materialize(laps, "lap-table")
-    return {
-        "tyre_strategy": timing_feed.tyre_strategy(t.timing_stints, t.timing_drivers, calendar),
+    tables = stored({
         "lap_by_lap_data": laps,
-        "fastest_laps": timing_feed.fastest_laps(laps),
+        "tyre_strategy": timing_feed.tyre_strategy(t.timing_stints, t.timing_drivers, calendar),
         "pit_stop_summary": timing_feed.pit_stop_summary(t.timing_pits, t.timing_stints, t.timing_drivers,
                                                          calendar),
         "weather_data": timing_feed.conform_weather(t.timing_weather, calendar),
-    }
-
-
-def write_table(df: DataFrame, path: str) -> int:
-    """Write a table unless empty; return the rows written (0 keeps the previous output)."""
-    if df.isEmpty():
-        return 0
-    obs = Observation()
-    write_interchange(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get["rows"])
-
-
-# Tables written at once; Spark runs their jobs side by side on the cluster.
-WRITE_CONCURRENCY = 4
+    })
+    tables |= stored({"fastest_laps": timing_feed.fastest_laps(tables["lap_by_lap_data"])})
+    return {name: tables[name] for name in TIMING_FEED_TABLES}
 
 
-def write_many(tables: dict[str, DataFrame], out_dir: str, names: dict[str, str] | None = None) -> dict[str, int]:
-    """Write several tables concurrently (one thread per table job); rows written per table."""
-    names = names or {}
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, int]:
+    """Write stored tables to `<out_dir>/<name>.csv` side by side and return their rows.
 
-    def one(item):
+    An empty table is not written, so its earlier output stays.
+    """
+    def one(item: tuple[str, DataFrame]) -> tuple[str, int]:
         name, df = item
-        return name, write_table(df, f"{out_dir}/{names.get(name, name)}.csv")
+        rows = df.count()
+        if rows:
+            write_interchange(df, f"{out_dir}/{name}.csv")
+        log.info("table %s: %d rows", name, rows)
+        return name, rows
 
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
         return dict(pool.map(one, tables.items()))
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> list[tuple[str, int]]:
-    """Write every table to `<out_dir>/<name>.csv`; rows per table, and per round into `counts/row_counts`."""
-    written = write_many(tables, out_dir)
-    counts = [(name, written[name]) for name in tables]
-    per_round = []
-    for name, rows in counts:
-        log.info("table %s: %d rows", name, rows)
-        df = tables[name]
-        if rows and "Round" in df.columns:
-            per_round.append(df.groupBy("SeriesId", "Season", "Round").count()
-                             .select(F.lit(name).alias("table_name"), "SeriesId", "Season", "Round",
-                                     F.col("count").alias("rows")))
-    if per_round:
-        write_interchange(union_rounds(per_round), f"{out_dir}/counts/row_counts.csv")
-    return counts
+def write_round_counts(tables: dict[str, DataFrame], out_dir: str) -> None:
+    """Rows per table and round of stored tables, as `counts/row_counts` apart from the tables."""
+    per_round = [df.groupBy("SeriesId", "Season", "Round").count()
+                 .select(F.lit(name).alias("table_name"), "SeriesId", "Season", "Round", F.col("count").alias("rows"))
+                 for name, df in tables.items() if "Round" in df.columns]
+    write_interchange(union_rounds(per_round), f"{out_dir}/counts/row_counts.csv")
+
+
+def write_masters(t: Landed, out_dir: str) -> dict[str, int]:
+    """Write the driver and constructor dimensions to `masters/`, each unless empty."""
+    masters = {"driver_master": session_feed.driver_master(t.driver_standings),
+               "constructor_master": session_feed.constructor_master(t.team_standings)}
+    return write_tables(stored(masters), f"{out_dir}/masters")
 
 
 def session_feed_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Rebuild and write the session-results feed's tables; one row count per table."""
-    counts = write_tables(spark, session_feed_tables(Landed(spark, folder), as_of), out_dir)
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    """Rebuild and write the session-results feed's tables and both masters; one row count per table."""
+    t = Landed(spark, folder)
+    tables = session_feed_tables(t, as_of)
+    counts = write_tables(tables, out_dir)
+    write_round_counts(tables, out_dir)
+    write_masters(t, out_dir)
+    return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 
 def timing_feed_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Conform and write the timing feed's five tables; an empty calendar writes nothing."""
     t = Landed(spark, folder)
-    calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
+    calendar = materialize(timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of), "calendar")
     if calendar.isEmpty():
         return spark.createDataFrame([(n, 0) for n in TIMING_FEED_TABLES], COUNTS_SCHEMA)
-    counts = write_tables(spark, timing_feed_tables(t, as_of), out_dir)
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    tables = timing_feed_tables(t, calendar)
+    counts = write_tables(tables, out_dir)
+    write_round_counts(tables, out_dir)
+    return spark.createDataFrame(list(counts.items()), COUNTS_SCHEMA)
 
 
 def session_laps(lap_table: DataFrame, calendar: DataFrame, schedule: DataFrame,
@@ -164,38 +166,23 @@ def session_feed_lap_tables(t: Landed, laps: DataFrame, weather: DataFrame, cale
     }
 
 
-SEASON_TABLE_NAMES = {
-    "driver_standings_snapshot": "driver_standings_current",
-    "constructor_standings_snapshot": "constructor_standings_current",
-}
-
-
 def season_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Weekly full recompute of all twelve tables.
+    """Weekly full recompute of all twelve tables and both masters.
 
-    The session feed's own tables are written first.  For the five tables both
-    feeds produce, the timing version replaces the whole table when it has
-    rows, else the session version (or an older output) stays.  The lap table
-    is built and written once and feeds both versions.
+    For the five tables that both feeds produce, the timing version is written when
+    it has rows, else the session version; if that is empty too, older output stays.
     """
     t = Landed(spark, folder)
-    tables = session_feed_tables(t, as_of)
-    tables["driver_standings_snapshot"] = session_feed.driver_standings_current(t.driver_standings)
-    session_counts = write_many(tables, out_dir, SEASON_TABLE_NAMES)
-    out = [(SEASON_TABLE_NAMES.get(n, n), "session", session_counts[n]) for n in tables]
-    timing = timing_feed_tables(t, as_of)
-    calendar = timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of)
-    # The timing version wins whenever it has rows, so it is written first and the
-    # session version only where it is empty: the same final tables, written once.
-    timing_counts = write_many(timing, out_dir)
-    fallback = {n: df for n, df in session_feed_lap_tables(t, timing["lap_by_lap_data"], timing["weather_data"],
-                                                           calendar, as_of).items() if timing_counts[n] == 0}
-    session_lap_counts = write_many(fallback, out_dir) if fallback else {}
-    for name in TIMING_FEED_TABLES:
-        if timing_counts.get(name, 0) > 0:
-            out.append((name, "timing", timing_counts[name]))
-        else:
-            out.append((name, "session", session_lap_counts.get(name, 0)))
+    calendar = materialize(timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of), "calendar")
+    timing = timing_feed_tables(t, calendar)
+    from_session = session_feed_lap_tables(t, timing["lap_by_lap_data"], timing["weather_data"], calendar, as_of)
+    from_session = stored({name: df for name, df in from_session.items() if timing[name].isEmpty()})
+    tables = {**session_feed_tables(t, as_of), **timing, **from_session}
+    counts = write_tables(tables, out_dir)
+    write_round_counts(tables, out_dir)
+    write_masters(t, out_dir)
+    out = [(name, "timing" if name in timing and name not in from_session else "session", rows)
+           for name, rows in counts.items()]
     return spark.createDataFrame(out, "table_name string, source string, rows bigint")
 
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions.durations import duration_text_micros, micros_to_interval, micros_to_seconds
 from paddock.plans.common import as_of_column
-from paddock.schemas import CONFORMED_DDL, struct
 
 
 def season_schedule(schedule: DataFrame) -> DataFrame:
@@ -72,11 +71,6 @@ def driver_standings_snapshot(standings: DataFrame) -> DataFrame:
         "driverCode", "givenName", "familyName", "dateOfBirth", "constructorNames")
 
 
-def driver_standings_current(standings: DataFrame) -> DataFrame:
-    """All columns of the fetched driver standings, for the interchange table."""
-    return standings.select(*[f.name for f in struct(CONFORMED_DDL["driver_standings_current"]).fields])
-
-
 def constructor_standings_snapshot(standings: DataFrame) -> DataFrame:
     """Fetched constructor standings, passed through unchanged."""
     return standings.select(

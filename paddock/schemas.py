@@ -62,8 +62,10 @@ _TAIL = "SeriesId bigint, Season int"
 # Conformed tables written by the refresh jobs, in their published column order.
 CONFORMED_DDL = {
     "season_schedule": LANDED_DDL["event_schedule"],
-    "driver_standings_current": LANDED_DDL["driver_standings"],
-    "constructor_standings_current": LANDED_DDL["team_standings"],
+    "driver_master": "SeriesId bigint, Season int, driverId string, driverNumber int, driverCode string, "
+    "driverUrl string, givenName string, familyName string, dateOfBirth date, driverNationality string",
+    "constructor_master": "SeriesId bigint, Season int, constructorId string, constructorUrl string, "
+    "constructorName string, constructorNationality string",
     "driver_standings_snapshot": "SeriesId bigint, Season int, position int, positionText string, "
     "points double, wins int, driverId string, driverNumber int, driverCode string, givenName string, "
     "familyName string, dateOfBirth date, constructorNames array<string>",

@@ -6,7 +6,7 @@ import os
 import tempfile
 
 from paddock import jobs
-from paddock.plans import refresh
+from paddock.plans import refresh, session_feed
 from paddock.schemas import CONFORMED_DDL, struct
 from paddock.sources.interchange import read_interchange
 from tests.conftest import sf_dir
@@ -68,3 +68,51 @@ def test_upsert_replaces_whole_rounds_and_keeps_others(spark):
     refresh.upsert_rounds(table(spark, "classified_results", first[:2]), sched, store)
     got = sorted((r.Round, r.Abbreviation) for r in refresh.read_round_store(spark, store).collect())
     assert got == [(1, "AAA"), (1, "BBB"), (2, "AAA")]
+
+
+def test_refresh_writes_masters_apart_from_the_tables(spark):
+    folder = sf_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="masters-")
+    counts = {r.table_name for r in refresh.session_feed_refresh(spark, folder, out).collect()}
+    assert "driver_master" not in counts
+    for name, job in (("driver_master", jobs.driver_master), ("constructor_master", jobs.constructor_master)):
+        back = read_interchange(spark, os.path.join(out, "masters", f"{name}.csv"), struct(CONFORMED_DDL[name]))
+        expected = job(spark, folder)
+        assert back.columns == expected.columns
+        assert expected.count() == back.count() > 0 and back.exceptAll(expected).isEmpty()
+
+
+def test_masters_hold_each_driver_and_team_once(spark):
+    from tests.rows import table
+
+    # Made-up standings: one driver listed twice, and once more in the next season.
+    rows = [{"SeriesId": 1, "Season": s, "driverId": "abc", "driverCode": "ABC", "points": p}
+            for s, p in ((2024, 1.0), (2024, 2.0), (2025, 3.0))]
+    drivers = session_feed.driver_master(table(spark, "driver_standings", rows)).collect()
+    assert sorted((r.Season, r.driverId) for r in drivers) == [(2024, "abc"), (2025, "abc")]
+    teams = [{"SeriesId": 1, "Season": 2024, "constructorId": "t", "points": p} for p in (1.0, 2.0)]
+    assert session_feed.constructor_master(table(spark, "team_standings", teams)).count() == 1
+
+
+def test_session_tables_take_the_official_round(spark):
+    from tests.rows import schedule_row, table, ts
+
+    start = "2025-03-02T14:00:00+00:00"
+    # Round 4 of the schedule is the race that the timing feed numbers as its first.
+    race = {**schedule_row(1, 2025, 4, "2025-03-01T10:00:00+00:00", name="Made-up GP"),
+            "Session5": "Race", "Session5DateUtc": ts(start)}
+    schedule = table(spark, "event_schedule", [race])
+    calendar = spark.createDataFrame([(1, 2025, 1, ts(start)), (1, 2025, 2, ts("2025-04-01T14:00:00+00:00"))],
+                                     "SeriesId long, Season int, Round int, SessionStart timestamp")
+    rows = spark.createDataFrame([("AAA", 1, "timing name", 1, 2025), ("AAA", 2, "not scheduled", 1, 2025)],
+                                 "Driver string, Round int, EventName string, SeriesId long, Season int")
+    for tag in (refresh.session_laps, refresh.session_weather):
+        assert list(map(tuple, tag(rows, calendar, schedule).collect())) == [("AAA", 4, "Made-up GP", 1, 2025)]
+
+
+def test_season_refresh_uses_one_name_for_each_table(spark):
+    folder = sf_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="season-names-")
+    season = {r.table_name for r in refresh.season_refresh(spark, folder, out).collect()}
+    assert season == set(CONFORMED_DDL) - {"driver_master", "constructor_master"}
+    assert os.path.isdir(os.path.join(out, "counts", "row_counts.csv"))
