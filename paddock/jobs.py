@@ -253,7 +253,8 @@ def mid_season_team_changes(spark: SparkSession, folder: str, as_of: str = DEFAU
 
 
 def places_gained_by_season(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return season_analysis.places_gained_by_season(qualifying_vs_race_delta(spark, folder, as_of))
+    return season_analysis.places_gained_by_season(
+        reports.places_gained(_race_results(spark, folder, as_of), _qualifying(spark, folder, as_of)))
 
 
 def grid_penalty_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -3,8 +3,8 @@
 Skew note: one endurance race can hold a large share of all laps.  Nothing
 here windows or groups over a whole race's laps in one task: per-race
 figures are partial aggregates (`min`, `percentile_approx`, `min_by`) joined
-back as one small row per race, and windows are keyed by (race, lap number)
-or by driver, never by race alone.
+back as one small row per race, and windows over cars are keyed by driver or by
+(race, lap number, time span), never by race alone.
 """
 
 from __future__ import annotations
@@ -25,23 +25,36 @@ def clean_lap() -> Column:
             & F.col("PitInTime").isNull() & F.col("PitOutTime").isNull())
 
 
+#: Cars are ranked within spans of ten seconds (in microseconds), so that no task orders a whole field.
+TRACE_SPAN = 10_000_000
+
+
 def race_position_trace(laps: DataFrame, calendar: DataFrame) -> DataFrame:
     """Running order and gap to the leader at the end of every lap.
 
-    Completion = lap start + lap duration.  Rows are clustered once by (race,
-    lap number); the per-key dedup and both windows reuse that clustering.
+    Completion = lap start + lap duration.  A car's position is its rank within its
+    time span plus the number of cars in earlier spans of that lap; cars of equal
+    completion share a span, so ties share a position.
     """
     done = (laps.join(calendar.select("session_key"), "session_key", "left_semi")
             .withColumn("_done", F.unix_micros(parse_instant(F.col("date_start")))
                         + seconds_to_micros(F.col("lap_duration")))
-            .filter(F.col("_done").isNotNull())
-            .repartition("session_key", "lap_number"))
+            .filter(F.col("_done").isNotNull()))
     latest = latest_by_key(done, ["session_key", "lap_number", "driver_number"], "rec_no", ["_done"])
-    w = Window.partitionBy("session_key", "lap_number")
-    return latest.select(
+    latest = latest.withColumn("_span", F.floor(F.col("_done") / TRACE_SPAN))
+    spans = latest.groupBy(F.col("session_key").alias("_session"), F.col("lap_number").alias("_lap"),
+                           F.col("_span").alias("_at")).agg(F.count("*").alias("_cars"), F.min("_done").alias("_first"))
+    lap = Window.partitionBy("_session", "_lap")
+    earlier = lap.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select("_session", "_lap", "_at", F.min("_first").over(lap).alias("_leader"),
+                         F.coalesce(F.sum("_cars").over(earlier), F.lit(0)).alias("_ahead"))
+    here = ((F.col("session_key") == F.col("_session")) & F.col("lap_number").eqNullSafe(F.col("_lap"))
+            & (F.col("_span") == F.col("_at")))
+    within = Window.partitionBy("session_key", "lap_number", "_span").orderBy("_done")
+    return latest.join(spans, here).select(
         "session_key", "driver_number", "lap_number",
-        F.rank().over(w.orderBy("_done")).alias("position"),
-        micros_to_seconds(F.col("_done") - F.min("_done").over(w)).alias("gap_to_leader_seconds"))
+        (F.rank().over(within) + F.col("_ahead")).cast("int").alias("position"),
+        micros_to_seconds(F.col("_done") - F.col("_leader")).alias("gap_to_leader_seconds"))
 
 
 def theoretical_best_lap(lap_table: DataFrame) -> DataFrame:

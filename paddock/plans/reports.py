@@ -75,8 +75,8 @@ def driver_consistency_ranking(race_results: DataFrame, min_races: int = 5) -> D
     ).orderBy("SeriesId", "Season", "consistency_rank", "driver", "team")
 
 
-def qualifying_vs_race_delta(race_results: DataFrame, qualifying: DataFrame) -> DataFrame:
-    """Qualifying position minus finish for every classified driver and round."""
+def places_gained(race_results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Qualifying position minus finish for every classified driver and round, in no order."""
     r = race_results.filter(F.col("Position").isNotNull()).select(
         "SeriesId", "Season", "Round", "Abbreviation", "EventName", "TeamName",
         F.col("Position").alias("finish_position"))
@@ -87,8 +87,13 @@ def qualifying_vs_race_delta(race_results: DataFrame, qualifying: DataFrame) ->
         F.col("Abbreviation").alias("driver"), F.col("TeamName").alias("team"),
         "grid_position", "finish_position",
         (F.col("grid_position") - F.col("finish_position")).alias("places_gained"),
-        "SeriesId", "Season",
-    ).orderBy(F.col("places_gained").desc(), "SeriesId", "Season", "round", "driver")
+        "SeriesId", "Season")
+
+
+def qualifying_vs_race_delta(race_results: DataFrame, qualifying: DataFrame) -> DataFrame:
+    """Places gained from qualifying to finish, largest gain first."""
+    return places_gained(race_results, qualifying).orderBy(
+        F.col("places_gained").desc(), "SeriesId", "Season", "round", "driver")
 
 
 def last_n_rounds(points: DataFrame, n: int = 3) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import decimal
 
+from paddock import jobs
 from paddock.functions.durations import duration_text_seconds, format_duration_seconds
-from paddock.plans import reports, season_analysis, session_feed, timing_feed
+from paddock.plans import race_analysis, reports, season_analysis, session_feed, timing_feed
 from tests.rows import result_row, schedule_row, table, ts
 
 AS_OF = "2026-07-01T00:00:00Z"
@@ -321,3 +322,17 @@ def test_laps_are_shuffled_at_most_once(spark, small_dir, mid_dir):
     for folder in (small_dir, mid_dir):
         counts = _shuffles_over_laps(spark, folder)
         assert counts and max(counts) <= 1, (folder, counts)
+
+
+def test_running_order_counts_cars_of_earlier_time_spans(spark):
+    # Made-up field of 60 cars, a second apart in pairs, so that one lap spans several time spans.
+    rows = [{"session_key": 1, "driver_number": n, "lap_number": 3, "date_start": "2025-03-02T14:00:00+00:00",
+             "lap_duration": 80.0 + n // 2, "rec_no": n} for n in range(60)]
+    trace = race_analysis.race_position_trace(table(spark, "timing_laps", rows), spark.createDataFrame([(1,)], "session_key long"))
+    got = {r.driver_number: (r.position, r.gap_to_leader_seconds) for r in trace.collect()}
+    assert got == {n: (n // 2 * 2 + 1, float(n // 2)) for n in range(60)}
+
+
+def test_places_gained_by_season_does_not_sort(spark, small_dir):
+    plan = jobs.places_gained_by_season(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Sort" not in plan
