@@ -112,10 +112,6 @@ def format_duration_seconds(seconds: Column | str) -> Column:
     return format_duration_micros(seconds_to_micros(seconds))
 
 
-def format_duration_interval(interval: Column | str) -> Column:
-    return format_duration_micros(interval_micros(interval))
-
-
 def parse_instant(text: Column | str) -> Column:
     """ISO-8601 text (with offset) to a UTC timestamp; null for empty or junk text."""
     return F.try_to_timestamp(_col(text))
@@ -124,8 +120,3 @@ def parse_instant(text: Column | str) -> Column:
 def elapsed_micros(ts: Column | str, start: Column | str) -> Column:
     """Microseconds from `start` to `ts`; negative before the start."""
     return F.unix_micros(_col(ts)) - F.unix_micros(_col(start))
-
-
-def add_seconds_micros(micros: Column | str, seconds: Column | str) -> Column:
-    """Offset plus a number of seconds, in microseconds; null if either is null."""
-    return _col(micros) + seconds_to_micros(seconds)

@@ -2,9 +2,7 @@
 
 - `latest_by_key`: last-write-wins per key (highest order value), one
   partial/final aggregation with `max_by`, no sort.
-- `interval_lookup`: left range join that picks, per fact row, the first
-  interval (lowest order value) covering a point, using one equi-join on the
-  grouping keys against a per-key array of intervals.
+- `first_covering`: the first interval of a sorted array that covers a point.
 - `conform`: exact column order and types, missing columns as nulls.
 """
 
@@ -30,14 +28,6 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: str,
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def collect_intervals(intervals: DataFrame, keys: Sequence[str], lo: str, hi: str,
-                      order: str, payload: Sequence[str], name: str = "_intervals") -> DataFrame:
-    """Per key, the intervals as an array of structs sorted by `order`."""
-    fields = [F.col(order).alias("_order"), F.col(lo).alias("_lo"), F.col(hi).alias("_hi")]
-    fields += [F.col(c) for c in payload]
-    return intervals.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias(name))
-
-
 def first_covering(intervals: Column, point: Column) -> Column:
     """The first interval struct of a sorted array whose closed range covers `point`.
 
@@ -51,21 +41,6 @@ def first_covering(intervals: Column, point: Column) -> Column:
     return F.get(covering, 0)["iv"]
 
 
-def interval_lookup(facts: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
-                    lo: str, hi: str, order: str, payload: Sequence[str],
-                    alias: str = "_match") -> DataFrame:
-    """Left range join keeping every fact row and adding struct `alias`.
-
-    The struct holds `payload` of the covering interval with the lowest
-    `order`, or is null.  Per key the interval list is small (a car's stints),
-    so the join is a plain equi-join on `keys` and the search runs inside the
-    row, without a second shuffle of the facts.
-    """
-    per_key = collect_intervals(intervals, keys, lo, hi, order, payload, "_intervals")
-    joined = facts.join(per_key, list(keys), "left")
-    return joined.withColumn(alias, first_covering(F.col("_intervals"), F.col(point))).drop("_intervals")
-
-
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Exact column order and types of `schema`; absent columns become nulls."""
     present = set(df.columns)
@@ -78,12 +53,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
-def row_count_by(df: DataFrame, table_name: str, keys: Sequence[str]) -> DataFrame:
-    """Rows per key of one table, tagged with the table name."""
-    return df.groupBy(*keys).count().select(
-        F.lit(table_name).alias("table_name"), *keys, F.col("count").alias("rows"))
-
-
 def union_rounds(frames: Sequence[DataFrame]) -> DataFrame:
     """Union-all of per-round (or per-table) frames aligned by column name; duplicates stay.
 
