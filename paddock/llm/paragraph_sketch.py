@@ -21,6 +21,8 @@ from paddock.session import materialize
 
 #: Cells of the stored fingerprint and hash functions a digest goes through.
 CELLS, HASHES = 24, 3
+#: Cells that are peeled together, over all pairs of a lot.
+LOT_CELLS = 1 << 18
 #: Documents between two cut points of the doc_id order.
 RUN_ROWS, MOST_RUNS = 2_000, 10_000
 
@@ -60,39 +62,49 @@ def build_tables(digests: np.ndarray, owner: np.ndarray, n: int, cells: int, sig
     return table if sign > 0 else np.uint64(0) - table
 
 
+def _peel(left: list[np.ndarray], right: list[np.ndarray], cells: int) -> tuple[np.ndarray, np.ndarray]:
+    """Digests recovered from each pair's subtracted tables of `cells` cells, and whether that was all of them."""
+    n = len(left)
+    sides = [(np.concatenate([*texts, np.zeros(0, "i8")]).astype("i8").view("u8"), np.repeat(np.arange(n), [len(t) for t in texts]))
+             for texts in (left, right)]
+    table = build_tables(*sides[0], n, cells)
+    table -= build_tables(*sides[1], n, cells)
+    peeled, at = np.zeros(n, np.int64), np.arange(n * cells)
+    while len(at):
+        count, digest, check = table[:, at]
+        minus = count == np.uint64(2**64 - 1)
+        digest, check = np.where(minus, np.uint64(0) - digest, digest), np.where(minus, np.uint64(0) - check, check)
+        pure = ((count == 1) | minus) & (check == _mix(digest, 9))
+        # One digest may stand alone in several cells; it is peeled once.
+        _, first = np.unique(digest[pure] ^ _mix((at[pure] // cells).astype(np.uint64), 7), return_index=True)
+        owner, digest, minus = (at[pure] // cells)[first], digest[pure][first], minus[pure][first]
+        if not len(owner):
+            break
+        np.add.at(peeled, owner, 1)
+        ones = np.where(minus, np.uint64(2**64 - 1), np.uint64(1))
+        touched = []
+        for places in _places(digest, owner, cells):
+            for row, value in zip(table, (np.uint64(1), digest, _mix(digest, 9))):
+                np.subtract.at(row, places, value * ones)
+            touched.append(places)
+        at = np.unique(np.concatenate(touched))
+    return peeled, ~table.reshape(3, n, cells).any(axis=(0, 2))
+
+
 def count_differences(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """Number of digests that only one text of each pair has, recovered by peeling the subtracted tables."""
+    """Number of digests that only one text of each pair has, recovered by peeling the subtracted tables.
+
+    Pairs that need larger tables are taken in smaller lots, so memory does not grow with the tables.
+    """
     result, open_pairs, cells = np.zeros(len(left), np.int64), np.arange(len(left)), CELLS
     while len(open_pairs):
-        n = len(open_pairs)
-        sides = []
-        for texts in (left, right):
-            mine = [texts[i] for i in open_pairs]
-            sides.append((np.concatenate([*mine, np.zeros(0, "i8")]).astype("i8").view("u8"), np.repeat(np.arange(n), [len(m) for m in mine])))
-        table = build_tables(*sides[0], n, cells) - build_tables(*sides[1], n, cells)
-        peeled = np.zeros(n, np.int64)
-        at = np.arange(n * cells)
-        while len(at):
-            count, digest, check = table[:, at]
-            minus = count == np.uint64(2**64 - 1)
-            digest, check = np.where(minus, np.uint64(0) - digest, digest), np.where(minus, np.uint64(0) - check, check)
-            pure = ((count == 1) | minus) & (check == _mix(digest, 9))
-            # One digest may stand alone in several cells; it is peeled once.
-            _, first = np.unique(digest[pure] ^ _mix((at[pure] // cells).astype(np.uint64), 7), return_index=True)
-            owner, digest, minus = (at[pure] // cells)[first], digest[pure][first], minus[pure][first]
-            if not len(owner):
-                break
-            np.add.at(peeled, owner, 1)
-            ones = np.where(minus, np.uint64(2**64 - 1), np.uint64(1))
-            touched = []
-            for places in _places(digest, owner, cells):
-                for row, value in zip(table, (np.uint64(1), digest, _mix(digest, 9))):
-                    np.subtract.at(row, places, value * ones)
-                touched.append(places)
-            at = np.unique(np.concatenate(touched))
-        done = ~table.reshape(3, n, cells).any(axis=(0, 2))
-        result[open_pairs[done]] = peeled[done]
-        open_pairs, cells = open_pairs[~done], cells * 4
+        lot, still_open = max(1, LOT_CELLS // cells), []
+        for low in range(0, len(open_pairs), lot):
+            pairs = open_pairs[low:low + lot]
+            peeled, done = _peel([left[i] for i in pairs], [right[i] for i in pairs], cells)
+            result[pairs[done]] = peeled[done]
+            still_open.append(pairs[~done])
+        open_pairs, cells = np.concatenate(still_open), cells * 4
     return result
 
 
