@@ -8,7 +8,6 @@ views, calibrated on labels that neither was trained on, give one score together
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.phrase_index import LOWER, UPPER, WORD, words_of
+from paddock.llm.phrase_index import UPPER
 from paddock.session import materialize
 
 #: Labelled and unlabelled pages used for training, each; scoring covers every page.
@@ -24,22 +23,59 @@ TRAIN_ROWS = 20_000
 ROUNDS = 2
 #: How sure a view must be, after calibration, to label a page for the other view.
 CONFIDENCE = 0.97
-#: Standard errors by which a word must lean to good or bad pages to count, and pages it must stand on.
-LEAN, WORD_PAGES = 4.0, 5
+#: Standard errors by which a term must lean to good or bad pages to count, and pages it must stand on.
+LEAN, TERM_PAGES = 4.0, 5
 
 
-def page_figures(text: Column) -> Column:
-    """Array of figures about a page's make-up, each with its square: size, lines, shares of capitals, digits, signs, blanks and repeated words."""
-    text = F.coalesce(text, F.lit(""))
-    size, words = F.length(text) + F.lit(1.0), words_of(text)
-    share = lambda pattern: F.sqrt(F.regexp_count(text, F.lit(pattern)) / size)
-    figures = [F.log(size) / 5, share("\n"), share(r"\p{Lu}"), share("[0-9]"), share(r"[^\p{L}\s0-9.,]"), share(r"\s"),
-               1 - F.size(F.array_distinct(words)) / (F.size(words) + F.lit(1.0))]
-    return F.array(*figures, *[f * f for f in figures])
+#: Bytes whose shares describe a page: line ends, capitals, digits, signs, blanks.
+KINDS = (b"\n", UPPER.encode(), b"0123456789", b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~", b" \t\n\r\f\v")
+#: Number of figures, each with its square.
+FIGURES = 2 * (len(KINDS) + 2)
+#: Lengths in bytes of the beginnings of words that count beside whole words.
+STEMS = (5, 6, 7, 8)
+#: Lower-cases A-Z and blanks out all ASCII but letters and digits, so that splitting gives the words.
+WORDS_ONLY = bytes(ord(chr(c).lower()) if chr(c).isalnum() or c > 127 else 32 for c in range(128)) + bytes(range(128, 256))
+
+
+def text_words(text: str | None) -> list[bytes]:
+    """The words of `phrase_index.words_of`, as UTF-8."""
+    return (text or "").encode("utf-8", "surrogatepass").translate(WORDS_ONLY).split()
+
+
+#: Log-odds for good pages by term, grouped by the term's first `STEMS[0]` bytes.
+Leans = dict[bytes, dict[bytes, float]]
+
+
+def word_terms(word: bytes) -> list[bytes]:
+    """A word and its beginnings, which forms of one word share."""
+    return [word, *[word[:size] + b"-" for size in STEMS if len(word) > size]]
+
+
+def text_figures(text: str | None) -> np.ndarray:
+    """Figures about a page's make-up: size, shares of lines, capitals, digits, signs, blanks and repeated words."""
+    raw, words = (text or "").encode("utf-8", "surrogatepass"), text_words(text)
+    size = len(raw) + 1
+    shares = [((len(raw) - len(raw.translate(None, kind))) / size) ** 0.5 for kind in KINDS]
+    figures = np.array([np.log(size) / 5, *shares, 1 - len(set(words)) / (len(words) + 1)])
+    return np.concatenate([figures, figures ** 2])
 
 
-#: Length of that array.
-FIGURES = 14
+def text_margin(text: str | None, leans: Leans) -> float:
+    """Sum over a text's distinct words of the leaning of each one's clearest term; 0 for null."""
+    total = 0.0
+    for word in sorted(word for word in set(text_words(text)) if word[:STEMS[0]] in leans):
+        near = leans[word[:STEMS[0]]]
+        total += max((near.get(term, 0.0) for term in word_terms(word)), key=abs)
+    return total
+
+
+def page_figures(text: Column) -> Column:
+    """`text_figures` as an array column."""
+    @F.pandas_udf("array<double>")
+    def figures(texts: pd.Series) -> pd.Series:
+        return pd.Series([text_figures(t) for t in texts], dtype=object)
+
+    return figures(text)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
@@ -58,50 +94,57 @@ def _line(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
-def word_margin(text: Column, leans: dict[str, float]) -> Column:
-    """Sum of the leanings of a text's distinct words; 0 for null."""
-    word, lower = re.compile(WORD), str.maketrans(UPPER, LOWER)
-
+def word_margin(text: Column, leans: Leans) -> Column:
+    """`text_margin` as a column."""
     @F.pandas_udf("double")
     def margin(texts: pd.Series) -> pd.Series:
-        found = (leans.keys() & set(word.findall((t or "").translate(lower))) for t in texts)
-        return pd.Series([float(sum(map(leans.get, sorted(f)))) for f in found], dtype="float64")
+        return pd.Series([text_margin(t, leans) for t in texts], dtype="float64")
 
     return margin(text)
 
 
-def _learn_words(pages: DataFrame, verdicts: pd.DataFrame) -> dict[str, float]:
-    """Log-odds for good pages of every word that clearly leans one way among the labelled `pages`.
+def _learn_terms(pages: DataFrame, verdicts: pd.DataFrame) -> Leans:
+    """Log-odds for good pages of every term that clearly leans one way among the labelled `pages`.
 
-    Shares are of words, not of pages, so words do not lean to good pages just because those are longer.
+    Shares are of terms, not of pages, so terms do not lean to good pages just because those are longer.
     """
+    @F.pandas_udf("array<binary>")
+    def terms(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: list({term for word in set(text_words(text)) for term in word_terms(word)}))
+
     labels = pages.sparkSession.createDataFrame(verdicts[["at", "good"]], "at long, good double")
-    counts = (pages.select("at", "text").join(labels, "at").select("good", F.explode(F.array_distinct(words_of(F.col("text")))).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n"), F.sum("good").alias("n_good")))
-    counts = materialize(counts, "word_counts")
-    n, n_good = map(float, counts.agg(F.sum("n"), F.sum("n_good")).first())
-    share = n_good / n
-    lean = (F.col("n_good") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    counts = (pages.select("at", "text").join(labels, "at").select("good", F.explode(terms("text")).alias("term"))
+              .groupBy("term").agg(F.count("*").alias("n"), F.sum("good").alias("n_good")))
+    counts = materialize(counts, "term_counts")
+    n, n_good = map(float, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_good"), F.lit(0.0))).first())
+    share = n_good / max(n, 1.0)
+    spread = F.sqrt(F.col("n") * share * (1 - share))
     odds = F.log((F.col("n_good") + 0.5) / (n_good + 1)) - F.log((F.col("n") - F.col("n_good") + 0.5) / (n - n_good + 1))
-    kept = counts.where((F.col("n") >= WORD_PAGES) & (F.abs(lean) >= LEAN)).select("word", odds.alias("odds"))
-    return {r.word: r.odds for r in kept.collect()}  # bounded by the training pages
+    kept = counts.where((F.col("n") >= TERM_PAGES) & (F.abs(F.col("n_good") - F.col("n") * share) >= LEAN * spread))
+    leans: Leans = {}
+    for term, lean in kept.select("term", odds).collect():  # bounded by the training pages
+        leans.setdefault(bytes(term[:STEMS[0]]), {})[bytes(term)] = lean
+    return leans
 
 
 @dataclass
 class PageClassifier:
     """Both fitted views and the weights that join their margins into one calibrated score."""
 
-    leans: dict[str, float]
+    leans: Leans
     figures: np.ndarray
     joint: np.ndarray
 
     def score(self, text: Column) -> Column:
         """Probability that a text is a good page."""
-        numbers = lambda values: F.array(*[F.lit(float(v)) for v in values])
-        products = F.zip_with(page_figures(text), numbers(self.figures[:-1]), lambda a, b: a * b)
-        page = F.aggregate(products, F.lit(float(self.figures[-1])), lambda total, x: total + x)
-        margins = word_margin(text, self.leans) * float(self.joint[0]) + page * float(self.joint[1]) + float(self.joint[2])
-        return 1 / (1 + F.exp(-margins))
+        leans, figures, joint = self.leans, self.figures, self.joint
+
+        @F.pandas_udf("double")
+        def good(texts: pd.Series) -> pd.Series:
+            views = np.array([(text_margin(t, leans), _line(text_figures(t), figures)) for t in texts]).reshape(-1, 2)
+            return pd.Series(1 / (1 + np.exp(-np.clip(_line(views, joint), -700, 700))), dtype="float64")
+
+        return good(text)
 
 
 def training_pages(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -136,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame) -> PageClassifier | None:
     good = local["good"].to_numpy(float)
     taught = {"words": local[seen], "page": local[seen]}
     for turn in range(ROUNDS + 1):
-        leans = _learn_words(pages, taught["words"])
+        leans = _learn_terms(pages, taught["words"])
         weights = fit_logistic(figures[taught["page"].index], taught["page"]["good"].to_numpy())
         words = pages.select("at", word_margin(F.col("text"), leans).alias("m")).toPandas().set_index("at")["m"].loc[local["at"]]
         margins = {"words": words.to_numpy(), "page": _line(figures, weights)}
