@@ -165,6 +165,18 @@ def test_classifier_learns_words_and_figures(spark):
     assert np.mean([r.keep == (r.row.doc_id % 5 > 1) for r in unseen]) > 0.95
 
 
+def test_text_view_reads_the_same_words_as_the_index(spark):
+    texts = ["Ünï çödé A-b_c 12.5 É\n\x7f z", "", None, " \t", "x\u00a0y \u2003 [Q]{r}~`@"]
+    found = spark.createDataFrame(list(enumerate(texts)), "at int, t string").select("at", phrase_index.words_of(F.col("t")).alias("w")).collect()
+    assert {r.at: r.w for r in found} == {i: [w.decode() for w in cotraining.text_words(t)] for i, t in enumerate(texts)}
+
+
+def test_a_word_leans_once_by_its_clearest_term():
+    leans = {b"spite": {b"spitef-": -3.0, b"spite-": -1.0}, b"kind": {b"kind": 0.5}}
+    assert cotraining.text_margin("Spitefully kind, kind spites", leans) == -3.5
+    assert cotraining.text_margin(None, leans) == 0 and len(cotraining.text_figures(None)) == cotraining.FIGURES
+
+
 def test_urls_by_rule_and_reputation(spark):
     urls = [("http://A.Net/x", "a.net", "/x", "net/", "block"), ("http://b.example.net/en/1?q", "b.example.net", "/en/1", "example.net/en/", "allow"),
             ("https://bad.site.com/p", "bad.site.com", "/p", None, "block"), ("https://new.good.com/p#f", "new.good.com", "/p", None, "allow"),
