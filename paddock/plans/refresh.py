@@ -260,6 +260,7 @@ def csv_round_trip(spark: SparkSession, table: DataFrame, name: str, path: str,
 
 UPSERT_COLUMNS = ["DriverNumber", "Abbreviation", "TeamName", "Position", "Points", "Status", "Time_Seconds",
                   "Round", "SeriesId", "Season"]
+ROUND_KEYS = ["SeriesId", "Season", "Round"]
 
 
 def upsert_rounds(results_batch: DataFrame, schedule: DataFrame, store: str, as_of: str = DEFAULT_AS_OF) -> None:
@@ -268,14 +269,18 @@ def upsert_rounds(results_batch: DataFrame, schedule: DataFrame, store: str, as_
     The store is Parquet partitioned by series, season and round, written with
     dynamic partition overwrite: rounds in the batch are replaced, all others
     are kept.  Rerunning a batch rewrites the same rounds with the same rows.
+    Each delivered round also gets one row that only marks it, so a round whose
+    results no longer count replaces its stored rows too.
     """
     conformed = session_feed.complete_race_results(results_batch, schedule, as_of).select(*UPSERT_COLUMNS)
-    (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("SeriesId", "Season", "Round").parquet(store))
+    marks = results_batch.select(*ROUND_KEYS).distinct().withColumn("is_mark", F.lit(True))
+    rows = conformed.withColumn("is_mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    (rows.repartition(*ROUND_KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*ROUND_KEYS).parquet(store))
 
 
 def read_round_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored race results with their declared types (partition columns included)."""
-    df = spark.read.parquet(store)
+    df = spark.read.parquet(store).filter(~F.col("is_mark"))
     return df.select(*UPSERT_COLUMNS[:-3], F.col("Round").cast("int"), F.col("SeriesId").cast("long"),
                      F.col("Season").cast("int"))

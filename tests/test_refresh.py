@@ -68,6 +68,9 @@ def test_upsert_replaces_whole_rounds_and_keeps_others(spark):
     refresh.upsert_rounds(table(spark, "classified_results", first[:2]), sched, store)
     got = sorted((r.Round, r.Abbreviation) for r in refresh.read_round_store(spark, store).collect())
     assert got == [(1, "AAA"), (1, "BBB"), (2, "AAA")]
+    # Round 1 is taken off the schedule and delivered once more: its stored rows go.
+    refresh.upsert_rounds(table(spark, "classified_results", first), sched.filter("RoundNumber = 2"), store)
+    assert [(r.Round, r.Abbreviation) for r in refresh.read_round_store(spark, store).collect()] == [(2, "AAA")]
 
 
 def test_refresh_writes_masters_apart_from_the_tables(spark):
