@@ -157,6 +157,8 @@ def test_near_equal_lines_go_and_others_stay(spark):
 
 def test_classifier_learns_words_and_figures(spark):
     def page(i):  # made up for the test: shouting pages and pages with one bad word are bad
+        if i in (7, 8, 14):
+            return None if i < 14 else ""
         text = words(60, i)
         return text.upper() + "!!!" if i % 5 == 0 else text + " vile" if i % 5 == 1 else text
     docs = spark.createDataFrame([(i, page(i)) for i in range(1_500)], "doc_id long, text string")
