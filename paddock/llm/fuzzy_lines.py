@@ -26,8 +26,8 @@ LANE = 21
 
 
 def normal_line(line: Column) -> Column:
-    """A line in lower case with numbers as 0 and outer blanks off; what is equal then is a repeated line."""
-    return F.regexp_replace(F.lower(F.trim(line)), "[0-9]+", "0")
+    """A line in lower case with numbers as 0 and blanks evened out; what is equal then is a repeated line."""
+    return F.regexp_replace(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), "[0-9]+", "0")
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:

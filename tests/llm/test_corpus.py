@@ -155,6 +155,12 @@ def test_near_equal_lines_go_and_others_stay(spark):
     assert found[2].clean_text == docs[1][1].split("\n")[0]
 
 
+def test_lines_that_differ_in_blanks_are_equal(spark):
+    docs = [(1, "one two three four five six"), (2, "one two  three\tfour five six\r\nshort")]
+    found = {r.row.doc_id: r.clean_text for r in fuzzy_lines.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {1: docs[0][1], 2: "short"}
+
+
 def test_classifier_learns_words_and_figures(spark):
     def page(i):  # made up for the test: shouting pages and pages with one bad word are bad
         if i in (7, 8, 14):
