@@ -113,7 +113,8 @@ def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, least_words:
     spots = spots.select("id", "text_hash", "at", F.coalesce("component", "line_id").alias("group"))
     firsts = spots.groupBy("group").agg(F.min("id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
     repeated = spots.join(materialize(firsts, "line_owners"), "group")
-    by_row = repeated.groupBy("id", "text_hash").agg(F.collect_list(F.struct("at", "group", (F.col("first_id") < F.col("id")).alias("seen"))).alias("marks"))
+    # A set, for a repeated row names each of its places once more.
+    by_row = repeated.groupBy("id", "text_hash").agg(F.collect_set(F.struct("at", "group", (F.col("first_id") < F.col("id")).alias("seen"))).alias("marks"))
     # Within the owner of a line, all but its first occurrence go.
     marks = F.sort_array("marks")
     by_row = by_row.select("id", "text_hash", marks.alias("marks"), F.transform(marks, lambda m: m["group"]).alias("groups"))

@@ -161,6 +161,13 @@ def test_lines_that_differ_in_blanks_are_equal(spark):
     assert found == {1: docs[0][1], 2: "short"}
 
 
+def test_repeated_rows_keep_their_lines(spark):
+    text, other = "one two three four five six", "red green blue black white grey"
+    docs = [(1, text), (1, text), (None, f"{other}\n{other}"), (None, f"{other}\n{other}")]
+    found = fuzzy_lines.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.clean_text, r.n_removed) for r in found) == [(text, 0)] * 2 + [(other, 1)] * 2
+
+
 def test_classifier_learns_words_and_figures(spark):
     def page(i):  # made up for the test: shouting pages and pages with one bad word are bad
         if i in (7, 8, 14):
