@@ -1,28 +1,27 @@
 """Removing lines that nearly repeat, within and across documents.
 
-Lines are normalised and equal ones merged.  A 64-bit SimHash of each line's words is
-split into blocks; lines with up to three differing bits agree in two of five blocks
-(pigeonhole), which is what they are joined on.  Edit similarity settles each pair, and
-of every connected group the earliest line stays.
+Lines are normalised and equal ones merged.  An edited word breaks at most two pairs
+of neighbouring words, so lines within the edit limit still share pairs.  With each
+line's pairs sorted by one order for all lines, the first pair that two such lines
+share stands among the first few of both; lines are joined on those few.  The order
+puts frequent pairs last, which keeps the join small and changes no result.  Edit
+similarity settles each pair of lines, and of every connected group the earliest stays.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-from operator import add
+import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.components import component_labels
-from paddock.llm.phrase_index import LOWER, UPPER
 from paddock.session import materialize
 
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-MAX_BITS, SAME_BLOCKS = 3, 2
-#: Bits are counted in lanes of 21 bits, three to a long, so that one sum counts three bits.
-LANE = 21
+#: Frequent word pairs that are put last, and the classes of hashes they are looked up by.
+FREQUENT, CLASSES = 1 << 13, 1 << 15
+#: One line in so many is counted to find them.
+COUNTED = 16
 
 
 def normal_line(line: Column) -> Column:
@@ -30,57 +29,85 @@ def normal_line(line: Column) -> Column:
     return F.regexp_replace(F.lower(F.trim(F.regexp_replace(line, r"\s+", " "))), "[0-9]+", "0")
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """(line_id, fp): SimHash over the distinct words of each line; a sign between all words must not outweigh them."""
-    words = lines.select("line_id", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).withColumn("h", F.xxhash64("word"))
-    lanes = (1 << (2 * LANE)) | (1 << LANE) | 1
-    counted = words.groupBy("line_id").agg(F.count("*").alias("n"), *[
-        F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(lanes))).alias(f"c{k}") for k in range(LANE + 1)])
-    bits = []
-    for bit in range(64):
-        lane, k = divmod(bit, LANE) if bit < 63 else (2, LANE)
-        count = F.shiftrightunsigned(f"c{k}", lane * LANE).bitwiseAND(F.lit((1 << LANE) - 1))
-        bits.append(F.when(count * 2 > F.col("n"), F.lit((1 << bit) - (1 << 64 if bit == 63 else 0))).otherwise(F.lit(0).cast("long")))
-    while len(bits) > 1:
-        bits = [a.bitwiseOR(b) for a, b in zip(bits[::2], bits[1::2])]
-    return counted.select("line_id", bits[0].alias("fp"))
+def _most_edits(n_words: Column, similarity: float) -> Column:
+    """Words that may be edited between two lines of which the longer has `n_words`."""
+    return F.floor(n_words * (1 - similarity) + 1e-9).cast("int")
+
+
+def _shape(hashes: Column) -> Column:
+    """The number of words and 128 bits, each telling whether an odd number of words falls on it."""
+    def half(which: int) -> Column:
+        on = lambda h: F.call_function("shiftleft", F.shiftrightunsigned(h, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(which)).cast("long"), h.bitwiseAND(F.lit(63)).cast("int"))
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(on(h)))
+    return F.struct(F.size(hashes).alias("n"), half(0).alias("low"), half(1).alias("high"))
+
+
+def _near_shapes(a: Column, b: Column, similarity: float) -> Column:
+    """False only for lines beyond the edit limit: an edited word changes the length by one at most, and two bits."""
+    most = _most_edits(F.greatest(a["n"], b["n"]), similarity)
+    bits = F.bit_count(a["low"].bitwiseXOR(b["low"])) + F.bit_count(a["high"].bitwiseXOR(b["high"]))
+    return (F.abs(a["n"] - b["n"]) <= most) & (bits <= 2 * most)
+
+
+def _frequency_classes(grams: DataFrame) -> Column:
+    """Array with a number from 0 to 127 for each class of hashes: higher where a frequent gram falls in it."""
+    counts = grams.where(F.pmod("line_id", F.lit(COUNTED)) == 0).select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    ranks = [0] * CLASSES
+    for r in counts.where("count > 2").orderBy(F.desc("count"), "gram").limit(FREQUENT).collect():
+        at = r["gram"] % CLASSES
+        ranks[at] = max(ranks[at], min(127, int(4 * math.log2(r["count"]))))
+    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<int>")
+
+
+def _line_keys(lines: DataFrame, similarity: float) -> DataFrame:
+    """(line_id, shape, keys): two lines within the edit limit have a key in common, and near shapes.
+
+    Below a similarity of 0.7 edits may break all word pairs, so single words are used.
+    """
+    size = 2 if similarity >= 0.7 else 1
+    grams = lines.select("line_id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("grams"))
+    grams = grams.select("line_id", "grams", F.size("grams").alias("n_words"), _shape(F.col("grams")).alias("shape"))
+    if size == 2:
+        pairs = F.zip_with(F.slice("grams", F.lit(1), F.col("n_words") - 1), F.slice("grams", F.lit(2), F.col("n_words") - 1), lambda a, b: F.xxhash64(a, b))
+        grams = grams.withColumn("grams", pairs)
+    ranks = _frequency_classes(grams)
+    ordered = F.transform("grams", lambda g: F.shiftleft(F.get(ranks, F.pmod(g, F.lit(CLASSES)).cast("int")).cast("long"), 56).bitwiseOR(g.bitwiseAND(F.lit((1 << 56) - 1))))
+    # A longer partner may allow one edit more, which costs this line no more than one word longer would.
+    first = size * _most_edits(F.col("n_words") + 1, similarity) + 1
+    return grams.select("line_id", "shape", F.slice(F.sort_array(F.array_distinct(ordered)), F.lit(1), first).alias("keys"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The (a, b) of `pairs` whose lines differ by at most the share of edited words that `similarity` leaves.
 
-    Each word is written as one of 255 signs, so that the edits counted are words.
+    Each word is written as one of 32,768 signs, so that the edits counted are words.
     """
     pairs = materialize(pairs.distinct(), "line_pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    signs = F.transform(F.split("line", " "), lambda word: F.char(F.pmod(F.xxhash64(word), F.lit(255)) + 1))
-    text = lines.join(paired, "line_id", "left_semi").select("line_id", F.array_join(signs, "").alias("line"))
+    signs = F.transform(F.split("line", " "), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 15)) + 0x4000))
+    text = lines.join(paired, "line_id", "left_semi").select("line_id", F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE").alias("line"))
     text = materialize(text, "paired_lines")  # few lines are paired at all
     both = (pairs.join(text.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
             .join(text.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b"))
-    most = F.floor(F.greatest(F.length("line_a"), F.length("line_b")) * (1 - similarity) + 1e-9).cast("int")
+    most = _most_edits(F.greatest(F.length("line_a"), F.length("line_b")), similarity)
     return both.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), most) >= 0).select("a", "b")
 
 
 def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     """(node, component) of all distinct lines (line_id, line) that are linked to another.
 
-    Each bucket of equal blocks first compares its lines with its smallest one.  Lines
+    Each bucket of lines with one key first compares its lines with its smallest one.  Lines
     joined that way need no more comparing among themselves; only what is left over
     in a bucket meets the whole bucket.  A large group of variants thus costs one
     comparison a line and not one a pair.
     """
-    prints = materialize(_fingerprints(lines), "line_fingerprints")
-    keys = [reduce(add, [F.shiftrightunsigned("fp", low).bitwiseAND(F.lit((1 << width) - 1)) * F.lit(1 << (13 * at))
-                         for at, (low, width) in enumerate(chosen)]) + F.lit(i << 32)
-            for i, chosen in enumerate(combinations(BLOCKS, SAME_BLOCKS))]
-    key = ["bucket"]
-    shared = prints.select("line_id", F.explode(F.array(*keys)).alias("bucket")).groupBy(*key).agg(F.min("line_id").alias("head"), F.count("*").alias("n"))
+    keys = materialize(_line_keys(lines, similarity), "line_keys")
+    keyed, shapes = keys.select("line_id", F.explode("keys").alias("bucket")), keys.select("line_id", "shape")
+    shared = keyed.groupBy("bucket").agg(F.min("line_id").alias("head"), F.count("*").alias("n"))
     shared = materialize(shared.where("n > 1"), "shared_buckets")
-    members = materialize(prints.select("line_id", "fp", F.explode(F.array(*keys)).alias("bucket")).join(shared, key), "line_buckets")
-    apart = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= MAX_BITS
-    heads = members.select(F.col("head").alias("a"), F.col("line_id").alias("b"), "fp").where("a < b")
-    heads = heads.join(prints.select(F.col("line_id").alias("a"), F.col("fp").alias("fp_a")), "a").where(apart("fp", "fp_a"))
+    members = materialize(keyed.join(shared, "bucket").join(shapes, "line_id"), "line_buckets")
+    heads = members.select(F.col("head").alias("a"), F.col("line_id").alias("b"), "shape").where("a < b")
+    heads = heads.join(shapes.withColumnsRenamed({"line_id": "a", "shape": "shape_a"}), "a").where(_near_shapes(F.col("shape"), F.col("shape_a"), similarity))
     links = materialize(_verified(heads.select("a", "b"), lines, similarity), "line_links")
 
     known = materialize(component_labels(links), "line_components")
@@ -88,17 +115,17 @@ def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     placed = members.where("n > 2").join(known.withColumnRenamed("node", "line_id"), "line_id", "left").withColumn("group", group).drop("component")
     head_group = known.select(F.col("node").alias("head"), F.col("component").alias("head_group"))
     placed = materialize(placed.join(head_group, "head", "left").withColumn("head_group", F.coalesce("head_group", "head")), "placed_lines")
-    rest = placed.where(F.col("group") != F.col("head_group")).select(*key, F.col("line_id").alias("a"), F.col("fp").alias("fp_a"), F.col("group").alias("group_a"))
-    more = placed.join(rest, key).where((F.col("group") != F.col("group_a")) & apart("fp", "fp_a")).select(F.least("a", "line_id").alias("a"), F.greatest("a", "line_id").alias("b"))
+    rest = placed.where(F.col("group") != F.col("head_group")).select("bucket", F.col("line_id").alias("a"), F.col("shape").alias("shape_a"), F.col("group").alias("group_a"))
+    near = _near_shapes(F.col("shape"), F.col("shape_a"), similarity)
+    more = placed.join(rest, "bucket").where((F.col("group") != F.col("group_a")) & near).select(F.least("a", "line_id").alias("a"), F.greatest("a", "line_id").alias("b"))
     return component_labels(links.unionByName(_verified(more, lines, similarity)))
 
 
 def remove_similar_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
     """`docs` as struct `row`, with `clean_text`, `n_lines` and `n_removed`.
 
-    Two lines are near if their word SimHashes differ in at most three bits and at
-    most `1 - similarity` of the longer one's words must be edited.  The line of
-    the smallest doc_id stays, the first of several there.  Lines of fewer than `least_words` words always stay.
+    Two lines are near if at most `1 - similarity` of the longer one's words must
+    be edited.  The line of the smallest doc_id stays, the first of several there.  Lines of fewer than `least_words` words always stay.
     Rows of one doc_id with one text are cleaned alike; a null text stays null.
     """
     last = (1 << 63) - 1

@@ -155,6 +155,31 @@ def test_near_equal_lines_go_and_others_stay(spark):
     assert found[2].clean_text == docs[1][1].split("\n")[0]
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_similar_lines_match_brute_force(spark, similarity):
+    def edits(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+        return row[-1]
+
+    rng, lines = random.Random(8), []
+    for n in [*range(5, 31)] * 2:  # each line with a variant that has as many edits as are allowed, or one more
+        line = words(n, rng.randrange(10**6), 3_000).split()
+        other = list(line)
+        for _ in range(int(n * (1 - similarity) + 1e-9) + rng.randrange(2)):
+            at = rng.randrange(len(other))
+            other[at:at + 1] = rng.choice([["new"], [], [other[at], "more"]])
+        lines += [line, other]
+    near = {(i, j) for i, j in itertools.combinations(range(len(lines)), 2)
+            if edits(lines[i], lines[j]) <= int(max(len(lines[i]), len(lines[j])) * (1 - similarity) + 1e-9)}
+    frame = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "line_id long, line string")
+    found = {(r.component, r.node) for r in fuzzy_lines.similar_line_groups(frame, similarity).collect() if r.component != r.node}
+    assert len(near) > 25 and found == near
+
+
 def test_lines_that_differ_in_blanks_are_equal(spark):
     docs = [(1, "one two three four five six"), (2, "one two  three\tfour five six\r\nshort")]
     found = {r.row.doc_id: r.clean_text for r in fuzzy_lines.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
