@@ -18,11 +18,13 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by URL rules, else by its host's reputation.
 
-    A page's outcome is the label of its id: good quality and not toxic.
+    A page shows the document whose id ends its url's path (`/en/7817.html`); its
+    outcome is that document's label: good quality and not toxic.
     """
     pages, labels = _read(spark, folder, "pages"), _read(spark, folder, "labels")
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
-    outcomes = pages.select("page_id", "url").join(labels.select(F.col("doc_id").alias("page_id"), good.alias("good")), "page_id")
+    shown = F.regexp_extract(host_reputation.url_path(F.col("url")), r"/([0-9]+)(?:\.[A-Za-z]+)?/?$", 1).try_cast("long")
+    outcomes = pages.select("url", shown.alias("doc_id")).join(labels.select("doc_id", good.alias("good")), "doc_id")
     judged = host_reputation.judge_urls(pages.select("page_id", "url"), outcomes.select("url", "good"), URL_RULES)
     return judged.select("row.page_id", "host", "path", "rule", "verdict", "good_bound")
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.llm import (chunk_dedup, cotraining, fuzzy_lines, host_reputation, mixture,
-                         paragraph_sketch, phrase_index, shards, simhash, transcripts)
+                         paragraph_sketch, phrase_index, queries, shards, simhash, transcripts)
 from paddock.llm.components import component_labels
 
 DOCS = "doc_id long, text string, source string, row string, size string"
@@ -227,6 +227,16 @@ def test_urls_by_rule_and_reputation(spark):
     assert {(r.row.url, r.host, r.path, r.rule, r.verdict) for r in found.collect()} == set(urls)
 
 
+def test_host_of_bad_documents_is_blocked(spark, tmp_path):
+    ends = ["", "/", ".html", "?page=2", "#top"]
+    pages = [(i, f"http://{'bad' if i % 2 else 'fine'}.site{i % 2}.com/en/{1_000 - i}{ends[i % 5]}") for i in range(200)]
+    labels = [(1_000 - i, 1 - i % 2, 0) for i in range(160)] + [(i, i % 2, 0) for i in range(200)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = {(r.host, r.verdict) for r in queries.url_verdicts(spark, str(tmp_path)).collect()}
+    assert found == {("bad.site1.com", "block"), ("fine.site0.com", "allow")}
+
+
 def test_long_transcripts_decode_like_short_ones(spark, monkeypatch):
     # Made up for the test: chats with speaker markers, some missing.
     rng, lines = random.Random(4), []
