@@ -123,6 +123,16 @@ def test_shards_are_even_and_gapless(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_copies_that_fit_share_a_shard(spark):
+    # 20 texts with 60 copies each, an eighth of a shard, and one with 400, most of a shard
+    seeds = [i % 20 for i in range(1_200)] + [20] * 400 + [*range(100, 1_500)]
+    rows = shards.assign_shards(spark.createDataFrame([(i, words(40, s)) for i, s in enumerate(seeds)], "doc_id long, text string"), 6).collect()
+    where = {s: {r.shard for r in rows if seeds[r.row.doc_id] == s} for s in range(21)}
+    assert all(len(where[s]) == 1 for s in range(20)) and len(where[20]) > 1
+    sizes = [sum(r.size for r in rows if r.shard == s) for s in range(6)]
+    assert max(sizes) < 1.03 * min(sizes)
+
+
 def test_sketches_recover_every_difference():
     rng = np.random.default_rng(3)
     left = [np.unique(rng.integers(-2**62, 2**62, n)) for n in (0, 1, 5, 300, 4_000)]
