@@ -1,4 +1,4 @@
-"""Corpus jobs `(spark, folder) -> DataFrame` over the tables documents, pages, labels and benchmark."""
+"""Corpus jobs `(spark, folder) -> DataFrame` over the tables documents, pages, labels, benchmark and embeddings."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (chunk_dedup, cotraining, fuzzy_lines, host_reputation, mixture,
-                         paragraph_sketch, phrase_index, shards, simhash)
+                         paragraph_sketch, phrase_index, repeated_strings, shards, simhash, whitening)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
@@ -83,3 +83,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest doc_id among its near copies."""
     found = simhash.near_duplicates(_read(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding along the four leading components, in standard deviations; one row per component."""
+    found = whitening.whiten(_read(spark, folder, "embeddings"), "embedding", 4)
+    each = found.select("row.vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened", F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def documents_without_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the strings of 50 bytes that an earlier one has, by digest."""
+    cleaned = repeated_strings.remove_repeated_strings(_read(spark, folder, "documents").select("doc_id", "text"))
+    return cleaned.select("row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
