@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    audits, codecs, race_analysis, refresh, reports, season_analysis, session_feed, timing_feed,
+    audits, codecs, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
@@ -229,8 +229,38 @@ def approx_top_speed_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return race_analysis.approx_top_speed_quantiles(t.timing_laps, t.timing_sessions)
 
 
+def undercut_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    trace = materialize(race_position_trace(spark, folder, as_of), "running-order")
+    return race_craft.undercut_report(trace, Landed(spark, folder).timing_pits, _calendar(spark, folder, as_of))
+
+
+def overtake_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    trace = materialize(race_position_trace(spark, folder, as_of), "running-order")
+    return race_craft.overtake_report(trace, Landed(spark, folder).timing_pits, _calendar(spark, folder, as_of))
+
+
+def strategy_outcomes(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_craft.strategy_outcomes(Landed(spark, folder).timing_stints, _calendar(spark, folder, as_of),
+                                        _race_results(spark, folder, as_of), round_alignment_check(spark, folder, as_of))
+
+
+def sprint_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    sprints = timing_feed.finished_sessions(t.timing_sessions, "sprint", as_of)
+    return race_craft.sprint_results(t.timing_laps, t.timing_drivers, sprints, _calendar(spark, folder, as_of))
+
+
 # Championship analysis.
 
+def team_name_crosswalk(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    t = Landed(spark, folder)
+    return team_analysis.team_name_crosswalk(_race_results(spark, folder, as_of), t.driver_standings, t.team_standings)
+
+
+def driver_car_effects(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return team_analysis.driver_car_effects(_race_results(spark, folder, as_of))
+
+
 def season_points_reconciliation(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return season_analysis.season_points_reconciliation(_points(spark, folder, as_of),
                                                         Landed(spark, folder).driver_standings)

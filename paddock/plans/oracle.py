@@ -2,7 +2,7 @@
 
 from paddock.streaming import streaming_sql
 
-from paddock.plans import analysis_sql, reports_sql, session_feed_sql, timing_feed_sql
+from paddock.plans import analysis_sql, race_craft_sql, reports_sql, session_feed_sql, timing_feed_sql
 
 ORACLE_SQL = {
     "season_schedule": session_feed_sql.SEASON_SCHEDULE,
@@ -66,4 +66,9 @@ ORACLE_SQL = {
     "weather_stream_windows": streaming_sql.WEATHER_STREAM_WINDOWS,
     "compound_pace": analysis_sql.COMPOUND_PACE,
     "championship_leader_by_round": analysis_sql.CHAMPIONSHIP_LEADER_BY_ROUND,
+    "undercut_report": race_craft_sql.UNDERCUT_REPORT,
+    "overtake_report": race_craft_sql.OVERTAKE_REPORT,
+    "strategy_outcomes": race_craft_sql.STRATEGY_OUTCOMES,
+    "sprint_results": race_craft_sql.SPRINT_RESULTS,
+    "team_name_crosswalk": race_craft_sql.TEAM_NAME_CROSSWALK,
 }

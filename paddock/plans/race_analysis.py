@@ -29,18 +29,25 @@ def clean_lap() -> Column:
 TRACE_SPAN = 10_000_000
 
 
-def race_position_trace(laps: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Running order and gap to the leader at the end of every lap.
+def lap_completions(laps: DataFrame, sessions: DataFrame) -> DataFrame:
+    """When each car of the given sessions completed each lap: lap start + lap duration, in microseconds (`_done`).
 
-    Completion = lap start + lap duration.  A car's position is its rank within its
-    time span plus the number of cars in earlier spans of that lap; cars of equal
-    completion share a span, so ties share a position.
+    Laps without both are left out; of several records of a lap the one with the highest rec_no counts.
     """
-    done = (laps.join(calendar.select("session_key"), "session_key", "left_semi")
+    done = (laps.join(sessions.select("session_key"), "session_key", "left_semi")
             .withColumn("_done", F.unix_micros(parse_instant(F.col("date_start")))
                         + seconds_to_micros(F.col("lap_duration")))
             .filter(F.col("_done").isNotNull()))
-    latest = latest_by_key(done, ["session_key", "lap_number", "driver_number"], "rec_no", ["_done"])
+    return latest_by_key(done, ["session_key", "lap_number", "driver_number"], "rec_no", ["_done"])
+
+
+def race_position_trace(laps: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Running order and gap to the leader at the end of every lap.
+
+    A car's position is its rank within its time span plus the number of cars in
+    earlier spans of that lap; cars of equal completion share a span, so ties share a position.
+    """
+    latest = lap_completions(laps, calendar)
     latest = latest.withColumn("_span", F.floor(F.col("_done") / TRACE_SPAN))
     spans = latest.groupBy(F.col("session_key").alias("_session"), F.col("lap_number").alias("_lap"),
                            F.col("_span").alias("_at")).agg(F.count("*").alias("_cars"), F.min("_done").alias("_first"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.durations import duration_text_micros, micros_to_interval, micros_to_seconds
 from paddock.plans.common import as_of_column
+from paddock.schemas import landed_schema
 
 
 def season_schedule(schedule: DataFrame) -> DataFrame:
@@ -66,9 +67,7 @@ def driver_points_per_round(race_results: DataFrame) -> DataFrame:
 
 def driver_standings_snapshot(standings: DataFrame) -> DataFrame:
     """Fetched driver standings, passed through unchanged."""
-    return standings.select(
-        "SeriesId", "Season", "position", "positionText", "points", "wins", "driverId", "driverNumber",
-        "driverCode", "givenName", "familyName", "dateOfBirth", "constructorNames")
+    return standings.select(*landed_schema("driver_standings").names)
 
 
 def constructor_standings_snapshot(standings: DataFrame) -> DataFrame:

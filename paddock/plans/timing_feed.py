@@ -33,19 +33,23 @@ def meeting_names(meetings: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("records")))
 
 
-def race_calendar(sessions: DataFrame, meetings: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Finished, uncancelled races numbered 1..n per series and year by start time.
+def finished_sessions(sessions: DataFrame, name: str, as_of: str | None = None) -> DataFrame:
+    """Uncancelled sessions called `name` in any case (not trimmed) that ended by `as_of`.
 
-    A race is a session named 'race' in any case (not trimmed) whose end parses
-    and is at or before `as_of`; a null cancel flag counts as not cancelled.
+    A null cancel flag counts as not cancelled; an end that does not parse, as not ended.
     """
     end = parse_instant(F.col("date_end"))
-    races = sessions.filter(
-        (F.lower(F.col("session_name")) == F.lit("race"))
+    return sessions.filter(
+        (F.lower(F.col("session_name")) == F.lit(name))
         & (end <= as_of_column(as_of))
         & ~F.col("is_cancelled").eqNullSafe(True)
     ).select("session_key", "meeting_key", F.col("series_id").alias("SeriesId"),
              F.col("year").alias("Season"), parse_instant(F.col("date_start")).alias("SessionStart"))
+
+
+def race_calendar(sessions: DataFrame, meetings: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Finished, uncancelled races numbered 1..n per series and year by start time."""
+    races = finished_sessions(sessions, "race", as_of)
     w = Window.partitionBy("SeriesId", "Season").orderBy(F.col("SessionStart").asc_nulls_last(), "session_key")
     numbered = races.withColumn("Round", F.row_number().over(w))
     names = meeting_names(meetings).select("meeting_key", "meeting_name")

@@ -66,9 +66,7 @@ CONFORMED_DDL = {
     "driverUrl string, givenName string, familyName string, dateOfBirth date, driverNationality string",
     "constructor_master": "SeriesId bigint, Season int, constructorId string, constructorUrl string, "
     "constructorName string, constructorNationality string",
-    "driver_standings_snapshot": "SeriesId bigint, Season int, position int, positionText string, "
-    "points double, wins int, driverId string, driverNumber int, driverCode string, givenName string, "
-    "familyName string, dateOfBirth date, constructorNames array<string>",
+    "driver_standings_snapshot": LANDED_DDL["driver_standings"],
     "constructor_standings_snapshot": LANDED_DDL["team_standings"],
     "constructor_points_breakdown": f"position int, points double, constructorName string, "
     f"constructorId string, {_TAIL}",
