@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
     audits, codecs, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
+    weekly,
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
@@ -336,22 +337,13 @@ def round_alignment_check(spark: SparkSession, folder: str, as_of: str = DEFAULT
     return audits.round_alignment_check(_calendar(spark, folder, as_of), Landed(spark, folder).event_schedule)
 
 
-def _conformed_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The eight per-round conformed tables, by table name."""
-    return {
-        "qualifying_results": _qualifying(spark, folder, as_of),
-        "complete_race_results": _race_results(spark, folder, as_of),
-        "driver_points_per_round": _points(spark, folder, as_of),
-        "tyre_strategy": tyre_strategy(spark, folder, as_of),
-        "lap_by_lap_data": _lap_table(spark, folder, as_of),
-        "fastest_laps": fastest_laps(spark, folder, as_of),
-        "pit_stop_summary": pit_stop_summary(spark, folder, as_of),
-        "weather_data": conform_weather(spark, folder, as_of),
-    }
+def table_row_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return audits.table_row_counts(weekly.round_tables(Landed(spark, folder), as_of))
 
 
-def table_row_counts(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return audits.table_row_counts(_conformed_tables(spark, folder, as_of))
+def refresh_change_report(spark: SparkSession, folder: str, previous: str = "2026-06-15T00:00:00Z",
+                          as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return weekly.refresh_change_report(spark, folder, previous, as_of)
 
 
 def duration_text_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,6 +373,10 @@ def season_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return refresh.season_refresh(spark, folder, fresh_dir(spark, "season"), as_of)
 
 
+def weekly_update(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return weekly.weekly_update(spark, folder, fresh_dir(spark, "tables"), as_of)
+
+
 def report_pack(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return refresh.publish_and_report(spark, folder, fresh_dir(spark, "report-pack"), as_of)
 

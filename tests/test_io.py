@@ -10,7 +10,7 @@ from paddock import jobs
 from paddock.functions.durations import duration_text_seconds
 from paddock.functions.lists import format_list_text, parse_list_text
 from paddock.plans.audits import column_null_profile
-from paddock.plans.refresh import changed_values, csv_round_trip, write_table
+from paddock.plans.refresh import changed_values, csv_round_trip, write_tables
 from paddock.sources.catalog import load_csv_folder
 from paddock.sources.interchange import read_interchange, write_interchange
 from paddock.sources.payloads import payload_rows, payload_status, read_payload_files
@@ -56,11 +56,10 @@ def test_round_trip_of_odd_values_has_no_mismatches(spark):
 
 def test_empty_result_keeps_previous_output(spark):
     folder = tempfile.mkdtemp(prefix="keep-")
-    path = os.path.join(folder, "t.csv")
     df = _odd_rows(spark).drop("teams")
-    assert write_table(df, path) == 4
-    assert write_table(df.limit(0), path) == 0
-    assert read_interchange(spark, path, df.schema).count() == 4
+    assert write_tables({"t": df}, folder) == {"t": 4}
+    assert write_tables({"t": df.limit(0)}, folder) == {"t": 0}
+    assert read_interchange(spark, os.path.join(folder, "t.csv"), df.schema).count() == 4
 
 
 def test_folder_load_statuses(spark):
