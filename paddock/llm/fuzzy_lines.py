@@ -4,13 +4,15 @@ Lines are normalised and equal ones merged.  An edited word breaks at most two p
 of neighbouring words, so lines within the edit limit still share pairs.  With each
 line's pairs sorted by one order for all lines, the first pair that two such lines
 share stands among the first few of both; lines are joined on those few.  The order
-puts frequent pairs last, which keeps the join small and changes no result.  Edit
+puts frequent pairs last, which keeps the join small and changes no result.  Where
+very many lines still share a pair, they must also share one of their rarest words.  Edit
 similarity settles each pair of lines, and of every connected group the earliest stays.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from paddock.session import materialize
 FREQUENT, CLASSES = 1 << 13, 1 << 15
 #: One line in so many is counted to find them.
 COUNTED = 16
+#: Lines with one key beyond which they are told apart by their rarest words too.
+CROWDED = 200
 
 
 def normal_line(line: Column) -> Column:
@@ -60,37 +64,62 @@ def _frequency_classes(grams: DataFrame) -> Column:
 
 
 def _line_keys(lines: DataFrame, similarity: float) -> DataFrame:
-    """(line_id, shape, keys): two lines within the edit limit have a key in common, and near shapes.
+    """(line_id, shape, keys, words): two lines within the edit limit share one of `keys`, one of `words`, and near shapes.
 
-    Below a similarity of 0.7 edits may break all word pairs, so single words are used.
+    Below a similarity of 0.7 edits may break all word pairs, so single words are the keys as well.
     """
     size = 2 if similarity >= 0.7 else 1
-    grams = lines.select("line_id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("grams"))
-    grams = grams.select("line_id", "grams", F.size("grams").alias("n_words"), _shape(F.col("grams")).alias("shape"))
-    if size == 2:
-        pairs = F.zip_with(F.slice("grams", F.lit(1), F.col("n_words") - 1), F.slice("grams", F.lit(2), F.col("n_words") - 1), lambda a, b: F.xxhash64(a, b))
-        grams = grams.withColumn("grams", pairs)
-    ranks = _frequency_classes(grams)
-    ordered = F.transform("grams", lambda g: F.shiftleft(F.get(ranks, F.pmod(g, F.lit(CLASSES)).cast("int")).cast("long"), 56).bitwiseOR(g.bitwiseAND(F.lit((1 << 56) - 1))))
-    # A longer partner may allow one edit more, which costs this line no more than one word longer would.
-    first = size * _most_edits(F.col("n_words") + 1, similarity) + 1
-    return grams.select("line_id", "shape", F.slice(F.sort_array(F.array_distinct(ordered)), F.lit(1), first).alias("keys"))
+    grams = lines.select("line_id", F.transform(F.split("line", " "), lambda word: F.xxhash64(word)).alias("words"))
+    grams = grams.select("line_id", "words", F.size("words").alias("n_words"), _shape(F.col("words")).alias("shape"))
+    pairs = F.zip_with(F.slice("words", F.lit(1), F.col("n_words") - 1), F.slice("words", F.lit(2), F.col("n_words") - 1), lambda a, b: F.xxhash64(a, b))
+    grams = grams.withColumn("pairs", pairs if size == 2 else F.col("words"))
+    ranks = _frequency_classes(grams.select("line_id", F.concat("words", "pairs").alias("grams")))
+
+    def rarest(column: str, broken: int) -> Column:
+        """The first few grams in one order for all lines, of which an edit breaks `broken` at most."""
+        ordered = F.transform(column, lambda g: F.shiftleft(F.get(ranks, F.pmod(g, F.lit(CLASSES)).cast("int")).cast("long"), 56).bitwiseOR(g.bitwiseAND(F.lit((1 << 56) - 1))))
+        # A longer partner may allow one edit more, which costs this line no more than one word longer would.
+        return F.slice(F.sort_array(F.array_distinct(ordered)), F.lit(1), broken * _most_edits(F.col("n_words") + 1, similarity) + 1)
+
+    return grams.select("line_id", "shape", rarest("pairs", size).alias("keys"), rarest("words", 1).alias("words"))
+
+
+def _buckets(keys: DataFrame) -> DataFrame:
+    """(line_id, bucket): similar lines have a bucket in common. A crowded key is split by the lines' rarest words."""
+    keyed = keys.select("line_id", F.explode("keys").alias("key"), "words")
+    crowded = keyed.groupBy("key").count().where(F.col("count") > CROWDED).select("key", F.lit(True).alias("crowded"))
+    marked = keyed.join(materialize(crowded, "crowded_keys"), "key", "left")
+    split = F.when(F.col("crowded"), F.col("words")).otherwise(F.array(F.lit(0).cast("long")))
+    return marked.select("line_id", "key", F.explode(split).alias("word")).select("line_id", F.xxhash64("key", "word").alias("bucket"))
+
+
+def _signs(words: Column, number: Callable[[Column], Column]) -> Column:
+    """Words written as one character each."""
+    return F.decode(F.unhex(F.array_join(F.transform(words, lambda w: F.lpad(F.hex(number(w) + 0x10000), 8, "0")), "")), "UTF-32")
+
+
+def _within_edits(a: Column, b: Column, similarity: float) -> Column:
+    most = _most_edits(F.greatest(F.length(a), F.length(b)), similarity)
+    return F.call_function("levenshtein", a, b, most) >= 0
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """The (a, b) of `pairs` whose lines differ by at most the share of edited words that `similarity` leaves.
 
-    Each word is written as one of 32,768 signs, so that the edits counted are words.
+    Words are first compared by hashed signs, which can only hide an edit.  For the few
+    pairs that pass, the different words of both lines are numbered together and those
+    numbers compared, so different words never count as equal.
     """
     pairs = materialize(pairs.distinct(), "line_pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    signs = F.transform(F.split("line", " "), lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(1 << 15)) + 0x4000))
-    text = lines.join(paired, "line_id", "left_semi").select("line_id", F.decode(F.unhex(F.array_join(signs, "")), "UTF-16BE").alias("line"))
+    words = F.split("line", " ")
+    text = lines.join(paired, "line_id", "left_semi").select("line_id", words.alias("words"), _signs(words, lambda w: F.pmod(F.xxhash64(w), F.lit(1 << 19))).alias("signs"))
     text = materialize(text, "paired_lines")  # few lines are paired at all
-    both = (pairs.join(text.withColumnsRenamed({"line_id": "a", "line": "line_a"}), "a")
-            .join(text.withColumnsRenamed({"line_id": "b", "line": "line_b"}), "b"))
-    most = _most_edits(F.greatest(F.length("line_a"), F.length("line_b")), similarity)
-    return both.where(F.call_function("levenshtein", F.col("line_a"), F.col("line_b"), most) >= 0).select("a", "b")
+    both = (pairs.join(text.withColumnsRenamed({"line_id": "a", "words": "words_a", "signs": "signs_a"}), "a")
+            .join(text.withColumnsRenamed({"line_id": "b", "words": "words_b", "signs": "signs_b"}), "b"))
+    near = both.where(_within_edits(F.col("signs_a"), F.col("signs_b"), similarity)).withColumn("known", F.array_distinct(F.concat("words_a", "words_b")))
+    exact = [_signs(F.col(c), lambda w: F.array_position(F.col("known"), w)) for c in ("words_a", "words_b")]
+    return near.where(_within_edits(*exact, similarity)).select("a", "b")
 
 
 def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -102,7 +131,7 @@ def similar_line_groups(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     comparison a line and not one a pair.
     """
     keys = materialize(_line_keys(lines, similarity), "line_keys")
-    keyed, shapes = keys.select("line_id", F.explode("keys").alias("bucket")), keys.select("line_id", "shape")
+    keyed, shapes = materialize(_buckets(keys), "line_keyed"), keys.select("line_id", "shape")
     shared = keyed.groupBy("bucket").agg(F.min("line_id").alias("head"), F.count("*").alias("n"))
     shared = materialize(shared.where("n > 1"), "shared_buckets")
     members = materialize(keyed.join(shared, "bucket").join(shapes, "line_id"), "line_buckets")

@@ -190,6 +190,17 @@ def test_similar_lines_match_brute_force(spark, similarity):
     assert len(near) > 25 and found == near
 
 
+def test_lines_of_one_phrase_stay_if_two_words_differ(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "CROWDED", 50)
+    spelt = str.maketrans("0123456789", "abcdefghij")
+    rng = random.Random(12)
+    names = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(8_000)]
+    rows = [(i, f"posted on may 5 by {names[2 * i]} {names[2 * i + 1]}") for i in range(4_000)]
+    rows += [(5_000 + i, f"posted on may 5 by {names[2 * i]} {str(i).translate(spelt)}x") for i in range(0, 4_000, 40)]  # one word differs
+    found = fuzzy_lines.remove_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed > 0").collect()
+    assert {r.row.doc_id for r in found} == {5_000 + i for i in range(0, 4_000, 40)}
+
+
 def test_lines_that_differ_in_blanks_are_equal(spark):
     docs = [(1, "one two three four five six"), (2, "one two  three\tfour five six\r\nshort")]
     found = {r.row.doc_id: r.clean_text for r in fuzzy_lines.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
