@@ -73,7 +73,7 @@ def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard from 0 to 23 and a slot within it for each document; shards are near equal in bytes."""
-    docs = _read(spark, folder, "documents").select("doc_id", "text", F.crc32("text").alias("text_crc32"))
+    docs = _read(spark, folder, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     dealt = shards.assign_shards(docs)
     return dealt.select("row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard",
                         F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))

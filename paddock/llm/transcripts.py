@@ -98,18 +98,21 @@ def learn_speakers(lines: DataFrame) -> SpeakerModel:
     """Fit by counting over labelled lines (transcript_id, line_no, line, role, opens: first line of a turn).
 
     Every line counts but those with a null role; the tables of the model are bounded
-    by the roles and `MARKERS`.
+    by the roles and `MARKERS`.  Without any such line a transcript is one turn of the
+    role `speaker`.
     """
     seen = _observed(lines.where("role is not null")).withColumn("state", F.struct("role", "opens"))
     order = Window.partitionBy("transcript_id", "stretch").orderBy("line_no", "line")
     steps = seen.withColumn("before", F.lag("state").over(order)).groupBy("before", "state").count().collect()
-    roles = sorted({r.state.role for r in steps})
+    roles = sorted({r.state.role for r in steps}) or ["speaker"]
     at = {(role, opens): 2 * i + (not opens) for i, role in enumerate(roles) for opens in (True, False)}
     step, in_state = np.full((len(at) + 1, len(at)), 0.1), np.zeros(len(at))
     for r in steps:
         state = at[tuple(r.state)]
         step[at[tuple(r.before)] if r.before else -1, state] += r["count"]
         in_state[state] += r["count"]
+    if not steps:  # the first line opens, all others go on
+        step[-1, 0] = step[0, 1] = step[1, 1] = 1.0
     signs: dict[str, dict[str, np.ndarray]] = {}
     for sign in ("marker", "ending", "size"):
         common = seen.groupBy(sign).count().orderBy(F.desc("count"), sign).limit(MARKERS)

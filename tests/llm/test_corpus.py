@@ -277,3 +277,11 @@ def test_long_transcripts_decode_like_short_ones(spark, monkeypatch):
     assert np.mean([answers[0][(c, n)][0] == role for c, n, _, role, _ in lines if c >= 30]) > 0.95
     first = transcripts.render_turns(frame.drop("role", "opens"), model).where("transcript_id = 1 and turn = 0").first()
     assert first.rendered == f"<|user|>\n{first.text}\n<|end|>" and not first.text.startswith("User:")
+
+
+def test_transcripts_without_labels_are_one_turn(spark):
+    lines = spark.createDataFrame([(1, 0, "User: hi"), (1, 1, "Bot: well"), (2, 0, None), (None, None, "x")], "transcript_id long, line_no long, line string")
+    model = transcripts.learn_speakers(lines.selectExpr("*", "string(null) as role", "false as opens"))
+    turns = transcripts.render_turns(lines, model).collect()
+    assert {(r.transcript_id, r.turn, r.role) for r in turns} == {(1, 0, "speaker"), (2, 0, "speaker"), (None, 0, "speaker")}
+    assert transcripts.render_turns(lines.limit(0), model).count() == 0
