@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.llm import cotraining, mixture, phrase_index, shards, simhash
 from paddock.session import materialize
@@ -32,8 +31,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document in one of 24 shards of near equal bytes, with its slot there."""
-    return shards.assign_shards(docs).select("row.*", "shard", "slot")
+    """Place every document in one of 24 shards of near equal bytes, with its slot there.
+
+    Columns of `docs` that are called shard or slot give way to the new ones.
+    """
+    return shards.assign_shards(docs.drop("shard", "slot")).select("row.*", "shard", "slot")
 
 
 STAGES = [
