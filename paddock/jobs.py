@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
-    audits, codecs, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
-    weekly,
+    audits, codecs, incremental, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
+    tyre_model, weekly,
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
@@ -251,6 +251,15 @@ def sprint_results(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return race_craft.sprint_results(t.timing_laps, t.timing_drivers, sprints, _calendar(spark, folder, as_of))
 
 
+def results_cross_check(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return race_craft.results_cross_check(Landed(spark, folder).timing_laps, _calendar(spark, folder, as_of),
+                                          _race_results(spark, folder, as_of), round_alignment_check(spark, folder, as_of))
+
+
+def tyre_wear_model(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return tyre_model.tyre_wear_model(_lap_table(spark, folder, as_of, distinct=True))
+
+
 # Championship analysis.
 
 def team_name_crosswalk(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -373,6 +382,10 @@ def season_refresh(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
     return refresh.season_refresh(spark, folder, fresh_dir(spark, "season"), as_of)
 
 
+def incremental_refresh(spark: SparkSession, folder: str, previous: str = "2026-06-15T00:00:00Z", as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return incremental.incremental_refresh(spark, folder, fresh_dir(spark, "races"), previous, as_of)
+
+
 def weekly_update(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return weekly.weekly_update(spark, folder, fresh_dir(spark, "tables"), as_of)
 

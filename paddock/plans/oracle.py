@@ -71,4 +71,5 @@ ORACLE_SQL = {
     "strategy_outcomes": race_craft_sql.STRATEGY_OUTCOMES,
     "sprint_results": race_craft_sql.SPRINT_RESULTS,
     "team_name_crosswalk": race_craft_sql.TEAM_NAME_CROSSWALK,
+    "results_cross_check": race_craft_sql.RESULTS_CROSS_CHECK,
 }

@@ -136,3 +136,20 @@ def sprint_results(laps: DataFrame, drivers: DataFrame, sprints: DataFrame, cale
     placed = lap_classification(laps, sprints).join(tags, "session_key").join(driver_codes(drivers), CAR_KEYS, "left")
     return placed.select("session_key", "SeriesId", "Season", "Round", "driver_number", "Driver", "laps", "position",
                          F.greatest(F.lit(9) - F.col("position"), F.lit(0)).cast("double").alias("points"))
+
+
+def results_cross_check(laps: DataFrame, calendar: DataFrame, race_results: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Every car of the official results and of the lap data side by side, with what differs.
+
+    A session without a round in the schedule matches nothing, but its cars are listed.
+    """
+    tags = rounds.select("session_key", "SeriesId", "Season", F.col("schedule_round").alias("Round"))
+    timed = lap_classification(laps, calendar).join(tags, "session_key").withColumnRenamed("position", "timing_position")
+    official = race_results.select("SeriesId", "Season", "Round", F.col("DriverNumber").alias("driver_number"), "Status",
+                                   F.col("Position").alias("official_position"), F.lit(True).alias("_official")).distinct()
+    both = timed.join(official, ["SeriesId", "Season", "Round", "driver_number"], "full")
+    verdict = (F.when(F.col("session_key").isNull(), "no timing").when(F.col("_official").isNull(), "no result")
+               .when(F.col("official_position").isNull(), "unplaced")
+               .when(F.col("official_position") == F.col("timing_position"), "same").otherwise("different"))
+    return both.select("session_key", "SeriesId", "Season", "Round", "driver_number", "Status", "official_position", "laps",
+                       "timing_position", verdict.alias("verdict"))

@@ -102,3 +102,22 @@ x AS (
   FROM t LEFT JOIN w USING (SeriesId, Season, TeamName))
 SELECT *, constructorName = TeamName AS same_name FROM x
 """
+
+RESULTS_CROSS_CHECK = f"""
+WITH d AS (
+  SELECT session_key, driver_number, lap_number, epoch_us(try_cast(date_start AS TIMESTAMPTZ)) + {micros_sql('lap_duration')} AS done, rec_no
+  FROM timing_laps WHERE session_key IN (SELECT session_key FROM ({RACE_CALENDAR}))),
+k AS (
+  SELECT * FROM d WHERE done IS NOT NULL QUALIFY row_number() OVER (PARTITION BY session_key, driver_number, lap_number ORDER BY rec_no DESC) = 1),
+l AS (SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY session_key, driver_number ORDER BY lap_number DESC) = 1),
+t AS (
+  SELECT l.session_key, a.SeriesId, a.Season, a.schedule_round AS Round, l.driver_number, l.lap_number AS laps,
+         CAST(rank() OVER (PARTITION BY l.session_key ORDER BY l.lap_number DESC, l.done) AS INTEGER) AS timing_position
+  FROM l JOIN ({ROUND_ALIGNMENT_CHECK}) a ON a.session_key = l.session_key),
+o AS (SELECT DISTINCT SeriesId, Season, Round, DriverNumber, Status, Position FROM ({COMPLETE_RACE_RESULTS}))
+SELECT t.session_key, coalesce(t.SeriesId, o.SeriesId) AS SeriesId, coalesce(t.Season, o.Season) AS Season, coalesce(t.Round, o.Round) AS Round,
+       coalesce(t.driver_number, o.DriverNumber) AS driver_number, o.Status, o.Position AS official_position, t.laps, t.timing_position,
+       CASE WHEN t.session_key IS NULL THEN 'no timing' WHEN o.SeriesId IS NULL THEN 'no result' WHEN o.Position IS NULL THEN 'unplaced'
+            WHEN o.Position = t.timing_position THEN 'same' ELSE 'different' END AS verdict
+FROM t FULL JOIN o ON t.SeriesId = o.SeriesId AND t.Season = o.Season AND t.Round = o.Round AND t.driver_number = o.DriverNumber
+"""
