@@ -5,10 +5,10 @@ lengths; the rank of a longer string comes from the ranks of two shorter ones at
 offset.  Ranks are digests, which each task can form by itself, so Spark sorts only to find
 who shares a rank, and a position whose rank is unique is done.
 
-1. Every string of 50 bytes is represented by the lowest rank of a 16-byte string in it.
+1. Every string of 50 bytes is represented by the lowest rank of a 22-byte string in it.
    A run of neighbours with one representative is a piece.  Pieces are sorted by
    representative; those without a partner drop out.
-2. Pieces of up to 84 bytes that an earlier document has as a whole are settled.
+2. Pieces of up to 78 bytes that an earlier document has as a whole are settled.
 3. What is left, mostly the ends of repeated passages, is ranked by strings of 50 bytes.
 """
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from paddock.session import materialize
 
 #: Bytes of a string that must be repeated, and of the strings that represent it.
-LENGTH, SHORT = 50, 16
+LENGTH, SHORT = 50, 22
 #: Strings of SHORT bytes in one of LENGTH bytes; no piece has more neighbours.
 WITHIN = LENGTH - SHORT + 1
 #: Positions that are ranked at once in a task.
@@ -127,15 +127,16 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         listed = batch.column("open")
         text = np.repeat(np.arange(len(listed)), _numbers(pc.list_value_length(listed)))
         anchor, at, n = (_numbers(listed.flatten().field(name)) for name in ("anchor", "at", "n"))
+        ranks, padded = [], np.append(data, np.zeros(2 * LENGTH, np.uint8))
+        for begin in range(0, len(n), STRETCH // (2 * LENGTH)):
+            some = slice(begin, begin + STRETCH // (2 * LENGTH))
+            table = padded[(starts[text[some]] + at[some]) + np.arange(WITHIN + LENGTH - 1)[:, None]]
+            rank = _doubled((table + np.uint64(1)) * MIX[0], 1, LENGTH)
+            ranks.append(rank.T[np.arange(WITHIN) < n[some][:, None]])
         each = np.repeat(np.arange(len(n)), n)
         place = at[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
-        text, anchor = text[each], anchor[each].view("u8")
-        rank = np.zeros(len(each), np.uint64)
-        for begin in range(0, len(each), STRETCH // LENGTH):
-            spot = (starts[text] + place)[begin:begin + STRETCH // LENGTH]
-            table = data[spot[:, None] + np.arange(LENGTH)]
-            rank[begin:begin + len(spot)] = _doubled((table.T + np.uint64(1)) * MIX[0], 1, LENGTH)[0]
-        yield _rows(anchor, rank, _numbers(batch.column("doc"))[text], _numbers(batch.column("part"))[text], place, np.ones(len(each), "i4"))
+        text, rank = text[each], np.concatenate(ranks) if ranks else np.zeros(0, "u8")
+        yield _rows(anchor[each].view("u8"), rank, _numbers(batch.column("doc"))[text], _numbers(batch.column("part"))[text], place, np.ones(len(each), "i4"))
 
 
 def _sorted_out(pieces: DataFrame) -> DataFrame:
