@@ -34,7 +34,9 @@ STRETCH = 1 << 20
 #: Any odd 64-bit numbers do, for mixing digests.
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 
-PIECE = "anchor long, piece long, doc long, part long, at int, n int"
+#: A piece's `span` is its place in the text and the number of its strings in one: place * SPAN + number.
+SPAN = 64
+PIECE = "anchor long, piece long, doc long, part long, span long"
 
 
 def _pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -105,9 +107,9 @@ def _settled_here(keys: list[np.ndarray], doc: np.ndarray) -> np.ndarray:
 def _rows(anchor: np.ndarray, piece: np.ndarray, doc: np.ndarray, part: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Rows to sort. Settled ones have no piece and go to any task."""
     settled = _settled_here([piece, anchor], doc)
-    anchor = np.where(settled, _pair(anchor, (at + doc).astype(np.uint64)), anchor)
-    columns = [pa.array(anchor.view("i8")), pa.array(piece.view("i8"), mask=settled), pa.array(doc), pa.array(part), pa.array(at.astype("i4")), pa.array(n.astype("i4"))]
-    return pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc", "part", "at", "n"])
+    anchor = np.where(settled, ((doc + at).view("u8") * MIX[0]) >> np.uint64(44), anchor)
+    columns = [pa.array(anchor.view("i8")), pa.array(piece.view("i8"), mask=settled), *map(pa.array, (doc, part, at * SPAN + n))]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "piece", "doc", "part", "span"])
 
 
 def _numbers(column: pa.Array) -> np.ndarray:
@@ -126,7 +128,8 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         data, starts = _bytes_of(batch.column("text"))
         listed = batch.column("open")
         text = np.repeat(np.arange(len(listed)), _numbers(pc.list_value_length(listed)))
-        anchor, at, n = (_numbers(listed.flatten().field(name)) for name in ("anchor", "at", "n"))
+        anchor, span = (_numbers(listed.flatten().field(name)) for name in ("anchor", "span"))
+        at, n = span // SPAN, span % SPAN
         ranks, padded = [], np.append(data, np.zeros(2 * LENGTH, np.uint8))
         for begin in range(0, len(n), STRETCH // (2 * LENGTH)):
             some = slice(begin, begin + STRETCH // (2 * LENGTH))
@@ -136,16 +139,17 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         each = np.repeat(np.arange(len(n)), n)
         place = at[each] + np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
         text, rank = text[each], np.concatenate(ranks) if ranks else np.zeros(0, "u8")
-        yield _rows(anchor[each].view("u8"), rank, _numbers(batch.column("doc"))[text], _numbers(batch.column("part"))[text], place, np.ones(len(each), "i4"))
+        yield _rows(anchor[each].view("u8"), rank, _numbers(batch.column("doc"))[text], _numbers(batch.column("part"))[text], place, np.ones(len(each), "i8"))
 
 
 def _sorted_out(pieces: DataFrame) -> DataFrame:
-    """Pieces that share their representative, with the first doc that has the whole piece; null if settled before."""
+    """Pieces that share their representative; those that an earlier doc has as a whole are `gone` and lose their ranks."""
     same_anchor = Window.partitionBy("anchor").orderBy("piece", "doc")
     same_piece = Window.partitionBy("anchor", "piece").orderBy("doc")
     partner = F.coalesce(F.lag("doc").over(same_anchor), F.lead("doc").over(same_anchor)).isNotNull()
-    ranked = pieces.select("*", partner.alias("partner"), F.first("doc").over(same_piece).alias("first_doc"))
-    return ranked.where("partner or piece is null").select(*pieces.columns, F.when(F.col("piece").isNotNull(), F.col("first_doc")).alias("first_doc"))
+    gone = F.col("piece").isNull() | (F.first("doc").over(same_piece) < F.col("doc"))
+    ranked = pieces.select("*", partner.alias("partner"), gone.alias("gone")).where("partner or gone")
+    return ranked.select(*[F.when(~F.col("gone"), F.col(c)).alias(c) for c in ("anchor", "piece")], "doc", "part", "span", "gone")
 
 
 def _cut(text: Column, spans: Column) -> Column:
@@ -158,7 +162,7 @@ def _cut(text: Column, spans: Column) -> Column:
             if found is None or not len(found):
                 out.append((data, 0, 0))
                 continue
-            first, n = np.asarray(found) >> 6, np.asarray(found) & 63
+            first, n = np.asarray(found) // SPAN, np.asarray(found) % SPAN
             depth = np.bincount(first, minlength=len(data) + 1) - np.bincount(first + n + LENGTH - 1, minlength=len(data) + 1)
             gone = np.cumsum(depth)[:-1] > 0
             out.append((np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())))
@@ -184,12 +188,11 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     texts = texts.join(several, "doc", "left").withColumn("part", F.when(F.col("several"), F.xxhash64("text")).otherwise(0))
 
     shared = materialize(_sorted_out(texts.select("doc", "part", "text").mapInArrow(_pieces, PIECE)), "shared_pieces")
-    firsts = shared.where("first_doc = doc")
+    firsts = shared.where("not gone")
     several_pieces = firsts.groupBy("anchor").agg(F.min("piece").alias("low"), F.max("piece").alias("high")).where("low < high").select("anchor")
-    undecided = firsts.join(several_pieces, "anchor").groupBy("doc", "part").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("open"))
+    undecided = firsts.join(several_pieces, "anchor").groupBy("doc", "part").agg(F.collect_list(F.struct("anchor", "span")).alias("open"))
     strings = texts.select("doc", "part", "text").join(undecided, ["doc", "part"]).mapInArrow(_open_strings, PIECE)
-    gone = "first_doc is null or first_doc < doc"
-    spans = shared.where(gone).unionByName(_sorted_out(strings).where(gone)).select("doc", "part", (F.col("at").cast("long") * 64 + F.col("n")).alias("span"))
+    spans = shared.where("gone").unionByName(_sorted_out(strings).where("gone"))
     by_text = materialize(spans.groupBy("doc", "part").agg(F.collect_list("span").alias("spans")), "repeated_spans")
     found = texts.join(by_text, ["doc", "part"], "left").select("row", _cut(F.col("row.text"), F.col("spans")).alias("c"))
     return found.select("row", "c.kept", F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("n_bytes"), "c.n_removed", "c.n_spans")
