@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
     audits, codecs, incremental, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
-    tyre_model, weekly,
+    title_odds as odds, tyre_model, weekly,
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
@@ -260,8 +260,17 @@ def tyre_wear_model(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF
     return tyre_model.tyre_wear_model(_lap_table(spark, folder, as_of, distinct=True))
 
 
+def fastest_strategy(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    laps = materialize(_lap_table(spark, folder, as_of, distinct=True), "lap-table")
+    return tyre_model.fastest_strategy(tyre_model.tyre_wear_model(laps), laps, Landed(spark, folder).timing_pits, _calendar(spark, folder, as_of))
+
+
 # Championship analysis.
 
+def title_odds(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return odds.title_odds(title_contention(spark, folder, as_of), _race_results(spark, folder, as_of))
+
+
 def team_name_crosswalk(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t = Landed(spark, folder)
     return team_analysis.team_name_crosswalk(_race_results(spark, folder, as_of), t.driver_standings, t.team_standings)

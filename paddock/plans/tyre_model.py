@@ -58,3 +58,43 @@ def tyre_wear_model(lap_table: DataFrame, threshold: float = 1.07) -> DataFrame:
             .select(*ROUND_KEYS, "DriverNumber", "Compound", F.col("LapNumber").alias("lap"), F.col("TyreLife").alias("age"), F.col("LapTime_Seconds").alias("time")))
     sums = used.groupBy(*ROUND_KEYS, "DriverNumber", "Compound").agg(F.count("*").alias("n"), *[F.sum(F.expr(x)).alias(name) for name, x in MOMENTS.items()])
     return sums.groupBy(*ROUND_KEYS).applyInPandas(_race_wear, WEAR)
+
+
+def cheapest_stints(race_laps: int, compounds: list[tuple[str, float, float]], stop_seconds: float) -> tuple[float, list[tuple[str, int]]]:
+    """The least time that tyres and stops cost over a race, and the stints (compound, laps) of such a plan.
+
+    `compounds` holds name, pace and wear of each.  The best plan up to a lap extends the best
+    one up to the start of its last stint.
+    """
+    n = np.arange(1, race_laps + 1)
+    costs = np.array([pace * n + wear * n * (n - 1) / 2 for _, pace, wear in compounds])
+    choice, stint = costs.argmin(axis=0), costs.min(axis=0) + stop_seconds
+    best, length = np.zeros(race_laps + 1), np.zeros(race_laps + 1, int)
+    best[0] = -stop_seconds  # the first stint needs no stop
+    for lap in range(1, race_laps + 1):
+        totals = best[lap - 1::-1] + stint[:lap]
+        length[lap] = totals.argmin() + 1
+        best[lap] = totals.min()
+    stints, lap = [], race_laps
+    while lap:
+        stints.append((compounds[choice[length[lap] - 1]][0], int(length[lap])))
+        lap -= length[lap]
+    return float(best[-1]), stints
+
+
+def _race_plan(race: pd.DataFrame) -> pd.DataFrame:
+    laps, stop = int(race["race_laps"].iloc[0]), float(race["stop_seconds"].iloc[0])
+    tyres = list(race.sort_values("Compound")[["Compound", "pace_seconds", "wear_seconds_per_lap"]].itertuples(index=False, name=None))
+    seconds, stints = cheapest_stints(laps, tyres, stop)
+    text = ", ".join(f"{compound} {n}" for compound, n in sorted(stints, key=lambda s: (s[0], -s[1])))
+    return pd.DataFrame([{**{c: race[c].iloc[0] for c in ROUND_KEYS}, "race_laps": laps, "stop_seconds": stop, "stops": len(stints) - 1,
+                          "strategy": text, "plan_seconds": seconds}])
+
+
+def fastest_strategy(wear: DataFrame, lap_table: DataFrame, pits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The stops and tyres that would have been fastest in each race, by its `tyre_wear_model` and its median stop."""
+    laps = lap_table.groupBy(*ROUND_KEYS).agg(F.max("LapNumber").cast("int").alias("race_laps"))
+    stops = (pits.distinct().join(calendar.select("session_key", *ROUND_KEYS), "session_key").filter("lane_duration is not null")
+             .groupBy(*ROUND_KEYS).agg(F.median("lane_duration").alias("stop_seconds")))
+    return wear.join(laps, ROUND_KEYS).join(stops, ROUND_KEYS).groupBy(*ROUND_KEYS).applyInPandas(
+        _race_plan, "SeriesId bigint, Season int, Round int, race_laps int, stop_seconds double, stops int, strategy string, plan_seconds double")
