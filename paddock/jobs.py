@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import (
     audits, codecs, incremental, race_analysis, race_craft, refresh, reports, season_analysis, session_feed, team_analysis, timing_feed,
-    title_odds as odds, tyre_model, weekly,
+    title_odds as odds, tyre_model, weekly, win_odds,
 )
 from paddock.plans.common import DEFAULT_AS_OF
 from paddock.schemas import SESSION_TABLES, TIMING_TABLES
@@ -265,6 +265,12 @@ def fastest_strategy(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_O
     return tyre_model.fastest_strategy(tyre_model.tyre_wear_model(laps), laps, Landed(spark, folder).timing_pits, _calendar(spark, folder, as_of))
 
 
+def win_probability_by_lap(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    trace = materialize(race_position_trace(spark, folder, as_of), "running-order")
+    finishes = race_craft.official_finishes(_race_results(spark, folder, as_of), round_alignment_check(spark, folder, as_of))
+    return win_odds.win_probability_by_lap(trace, _calendar(spark, folder, as_of), finishes)
+
+
 # Championship analysis.
 
 def title_odds(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

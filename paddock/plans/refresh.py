@@ -171,6 +171,7 @@ def season_refresh(spark: SparkSession, folder: str, out_dir: str, as_of: str =
 
     For the five tables that both feeds produce, the timing version is written when
     it has rows, else the session version; if that is empty too, older output stays.
+    No session-shaped laps are landed, so the session version comes from the timing tables too.
     """
     t = Landed(spark, folder)
     calendar = materialize(timing_feed.race_calendar(t.timing_sessions, t.timing_meetings, as_of), "calendar")

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from paddock import jobs
-from paddock.plans import title_odds, tyre_model
+from paddock.plans import title_odds, tyre_model, win_odds
 from tests.conftest import sf_dir
 
 
@@ -53,3 +53,21 @@ def test_forecasts_cover_their_races_and_seasons(spark):
     odds = jobs.title_odds(spark, folder).toPandas()
     assert len(odds) == jobs.title_contention(spark, folder).count()
     assert np.allclose(odds.groupby(["SeriesId", "Season"]).title_probability.sum(), 1)
+
+
+def test_winning_chances_come_from_earlier_seasons_only(spark):
+    calendar = spark.createDataFrame([(k, 2020 + k // 10) for k in (1, 2, 11, 12, 21)], "session_key long, Season int")
+    # The car that leads is number 1 in every race; it wins all races of 2020 and none later.
+    trace = spark.createDataFrame([(k, car, lap, car, car - 1.0) for k in (1, 2, 11, 12, 21) for car in (1, 2, 3) for lap in (1, 2, 3)],
+                                  "session_key long, driver_number int, lap_number int, position int, gap_to_leader_seconds double")
+
+    def chances(winners: dict[int, int]) -> dict[tuple, float]:
+        finishes = spark.createDataFrame([(k, car, 1.0) for k, car in winners.items()], "session_key long, driver_number int, finish double")
+        return {(r.session_key, r.driver_number, r.lap_number): r.win_probability for r in win_odds.win_probability_by_lap(trace, calendar, finishes).collect()}
+
+    found = chances({1: 1, 2: 1, 11: 3, 12: 3})
+    assert len(found) == 45 and all(abs(sum(found[k, car, lap] for car in (1, 2, 3)) - 1) < 1e-9 for k in (1, 11, 21) for lap in (1, 2, 3))
+    assert found[1, 1, 3] == found[2, 3, 1] == pytest.approx(1 / 3)
+    assert found[11, 1, 3] > found[11, 3, 3] and found[21, 3, 2] == pytest.approx(found[21, 1, 2])
+    other = chances({1: 1, 2: 1, 11: 2, 21: 2})
+    assert all(other[k] == found[k] for k in found if k[0] < 20)
