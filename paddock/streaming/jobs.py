@@ -20,8 +20,7 @@ from paddock.streaming.store import KeyedBatchStore
 
 LAP_KEYS = ["session_key", "driver_number", "lap_number"]
 # Columns of the lap report; the store itself keeps every column of the feed.
-LAP_STORE_COLUMNS = ["session_key", "driver_number", "lap_number", "date_start", "lap_duration",
-                     "duration_sector_1", "duration_sector_2", "duration_sector_3", "rec_no", "fetched_at"]
+LAP_STORE_COLUMNS = landed_schema("timing_laps").names
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

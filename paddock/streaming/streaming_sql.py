@@ -4,7 +4,7 @@ from paddock.plans.timing_feed_sql import FASTEST_LAPS
 
 LAP_STREAM_INGEST = """
 SELECT session_key, driver_number, lap_number, date_start, lap_duration, duration_sector_1, duration_sector_2,
-       duration_sector_3, rec_no, fetched_at
+       duration_sector_3, is_pit_out_lap, st_speed, rec_no, fetched_at
 FROM (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, lap_number
                                    ORDER BY fetched_at DESC, rec_no DESC) AS rn FROM timing_laps)
 WHERE rn = 1
