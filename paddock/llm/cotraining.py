@@ -1,14 +1,19 @@
 """Document quality by co-training: two classifiers that see different sides of a page teach each other.
 
-One classifier reads the words, the other only figures about the page: its size,
-lines, letter case, signs and repetition.  Each round, what one of them is sure
-about in unlabelled pages becomes a training label for the other.  At the end both
-views, calibrated on labels that neither was trained on, give one score together.
+One classifier reads the words, the other only facts about the page: its language
+and source, and its size, lines, letter case, signs and repetition.  Each round reads
+every unlabelled page once; what one classifier is sure about there becomes a training
+label for the other.  However many such pages there are, together they weigh no more
+than the true labels.  At the end both views, calibrated on labels that neither was
+trained on, give one score together.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,9 +23,15 @@ from pyspark.sql import functions as F
 from paddock.llm.phrase_index import UPPER
 from paddock.session import materialize
 
-#: Labelled and unlabelled pages used for training, each; scoring covers every page.
-TRAIN_ROWS = 20_000
+#: Labelled pages that training uses at most, drawn by hash; all other pages take part as unlabelled ones.
+LABELLED_ROWS = 20_000
 ROUNDS = 2
+#: Newton steps at most in which the page view learns from what the other view labelled.
+STEPS = 8
+#: Terms that a task counts before it hands the counts on.
+TERMS_HELD = 1 << 20
+#: Labelled pages that a language or source must show before its own share of good pages outweighs the overall one.
+HABIT_PAGES = 20
 #: How sure a view must be, after calibration, to label a page for the other view.
 CONFIDENCE = 0.97
 #: Standard errors by which a term must lean to good or bad pages to count, and pages it must stand on.
@@ -46,9 +57,10 @@ def text_words(text: str | None) -> list[bytes]:
 Leans = dict[bytes, dict[bytes, float]]
 
 
-def word_terms(word: bytes) -> list[bytes]:
+@lru_cache(1 << 16)
+def word_terms(word: bytes) -> tuple[bytes, ...]:
     """A word and its beginnings, which forms of one word share."""
-    return [word, *[word[:size] + b"-" for size in STEMS if len(word) > size]]
+    return (word, *[word[:size] + b"-" for size in STEMS if len(word) > size])
 
 
 def text_figures(text: str | None) -> np.ndarray:
@@ -69,24 +81,22 @@ def text_margin(text: str | None, leans: Leans) -> float:
     return total
 
 
-def page_figures(text: Column) -> Column:
-    """`text_figures` as an array column."""
-    @F.pandas_udf("array<double>")
-    def figures(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_figures(t) for t in texts], dtype=object)
+def _newton_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope and, beside it, curvature of the logistic loss at `weights`; sums over the rows, so parts add up."""
+    x = np.column_stack([x, np.ones(len(x))])
+    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return np.column_stack([x.T @ (p - y), (x * (p * (1 - p) + 1e-9)[:, None]).T @ x])
+
 
-    return figures(text)
+def _newton_step(sums: np.ndarray, weights: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
+    return np.linalg.solve(sums[:, 1:] + penalty * np.eye(len(weights)), sums[:, 0] + penalty * weights)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
+def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression, the constant last, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
-    weights = np.zeros(x.shape[1])
+    weights = np.zeros(x.shape[1] + 1)
     for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + penalty * weights
-        bend = (x * (p * (1 - p) + 1e-9)[:, None]).T @ x + penalty * np.eye(len(weights))
-        weights = weights - np.linalg.solve(bend, slope)
+        weights = weights - _newton_step(_newton_sums(x, y, weights), weights)
     return weights
 
 
@@ -94,111 +104,207 @@ def _line(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
-def word_margin(text: Column, leans: Leans) -> Column:
-    """`text_margin` as a column."""
-    @F.pandas_udf("double")
-    def margin(texts: pd.Series) -> pd.Series:
-        return pd.Series([text_margin(t, leans) for t in texts], dtype="float64")
+def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(_line(x, weights), -700, 700)))
+
+
+@dataclass(frozen=True)
+class PageClassifier:
+    """Both views and the weights that join their margins into one calibrated score."""
+
+    leans: Leans
+    #: For each fact about a page, such as its source: log-odds for good pages by value.
+    habits: list[dict[str, float]]
+    figures: np.ndarray
+    joint: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def page_figures(self, texts: pd.Series, facts: pd.Series) -> np.ndarray:
+        """What the page view reads, a row for each page."""
+        known = [[habit.get(fact, 0.0) for habit, fact in zip(self.habits, row)] for row in facts]
+        return np.array([[*text_figures(text), *row] for text, row in zip(texts, known)]).reshape(-1, FIGURES + len(self.habits))
+
+    def margins(self, texts: pd.Series, figures: np.ndarray) -> np.ndarray:
+        """How far the word view and the page view lean to a good page, a row for each page."""
+        return np.column_stack([[text_margin(text, self.leans) for text in texts], _line(figures, self.figures)])
+
+    def score(self, text: Column, facts: Column) -> Column:
+        """Probability that a text is a good page."""
+        @F.pandas_udf("double")
+        def good(texts: pd.Series, known: pd.Series) -> pd.Series:
+            return pd.Series(_chance(self.margins(texts, self.page_figures(texts, known)), self.joint), dtype="float64")
+
+        return good(text, facts)
+
+
+def page_facts(docs: DataFrame, columns: Sequence[str]) -> Column:
+    """The values of those `columns` that `docs` has, as an array of strings."""
+    return F.array(*[F.col(name).cast("string") for name in columns if name in docs.columns]).cast("array<string>")
+
 
-    return margin(text)
+class TermCounts:
+    """On how many good and bad pages each term stands, counted in parts that add up."""
 
+    def __init__(self) -> None:
+        self.by_verdict = {0.0: Counter(), 1.0: Counter()}
 
-def _learn_terms(pages: DataFrame, verdicts: pd.DataFrame) -> Leans:
-    """Log-odds for good pages of every term that clearly leans one way among the labelled `pages`.
+    def add(self, texts: Iterable[str | None], good: Iterable[float]) -> Iterator[pd.DataFrame]:
+        """Counts pages and hands on what is held once it grows large."""
+        for text, verdict in zip(texts, good):
+            self.by_verdict[verdict].update(set().union(*map(word_terms, set(text_words(text)))))
+            if sum(map(len, self.by_verdict.values())) > TERMS_HELD:
+                yield self.take()
 
-    Shares are of terms, not of pages, so terms do not lean to good pages just because those are longer.
+    def take(self) -> pd.DataFrame:
+        """The counts held, as (term, good, n); counting starts anew."""
+        held, self.by_verdict = self.by_verdict, {0.0: Counter(), 1.0: Counter()}
+        return pd.concat([pd.DataFrame({"term": pd.Series(list(c), dtype=object), "good": good, "n": list(c.values())}) for good, c in held.items()])
+
+
+def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts = TermCounts()
+    for batch in batches:
+        yield from counts.add(batch["text"], batch["good"])
+    yield counts.take()
+
+
+def _learn_terms(own: DataFrame, taught: DataFrame | None = None) -> Leans:
+    """Log-odds for good pages of every term that clearly leans one way, from counts (term, good, n).
+
+    Counts of `taught` pages are scaled down to the weight of the `own` ones, which also bounds the terms that
+    can lean clearly.  Shares are of terms, not of pages, so terms do not lean to good pages just because those are longer.
     """
-    @F.pandas_udf("array<binary>")
-    def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: list({term for word in set(text_words(text)) for term in word_terms(word)}))
-
-    labels = pages.sparkSession.createDataFrame(verdicts[["at", "good"]], "at long, good double")
-    counts = (pages.select("at", "text").join(labels, "at").select("good", F.explode(terms("text")).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("n"), F.sum("good").alias("n_good")))
-    counts = materialize(counts, "term_counts")
-    n, n_good = map(float, counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("n_good"), F.lit(0.0))).first())
+    counts = own
+    if taught is not None:
+        sizes = [float(part.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) for part in (own, taught)]
+        counts = own.unionByName(taught.withColumn("n", F.col("n") * min(1.0, sizes[0] / max(sizes[1], 1.0))))
+    counts = materialize(counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("good")).alias("n_good")), "term_counts")
+    n, n_good = map(float, counts.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.sum("n_good"), F.lit(0.0))).first())
     share = n_good / max(n, 1.0)
     spread = F.sqrt(F.col("n") * share * (1 - share))
     odds = F.log((F.col("n_good") + 0.5) / (n_good + 1)) - F.log((F.col("n") - F.col("n_good") + 0.5) / (n - n_good + 1))
     kept = counts.where((F.col("n") >= TERM_PAGES) & (F.abs(F.col("n_good") - F.col("n") * share) >= LEAN * spread))
     leans: Leans = {}
-    for term, lean in kept.select("term", odds).collect():  # bounded by the training pages
+    for term, lean in kept.select("term", F.round(odds, 9)).collect():  # bounded by the weight of the labelled pages
         leans.setdefault(bytes(term[:STEMS[0]]), {})[bytes(term)] = lean
     return leans
 
 
-@dataclass
-class PageClassifier:
-    """Both fitted views and the weights that join their margins into one calibrated score."""
+def _learn_habits(facts: pd.Series, good: np.ndarray) -> list[dict[str, float]]:
+    """For each fact, how much the labelled pages with a value lean to good ones, drawn towards 0 for rare values."""
+    share, habits = good.mean(), []
+    for values in zip(*facts):
+        seen = pd.Series(good).groupby(np.array(values, object)).agg(["sum", "count"])
+        odds = (seen["sum"] + HABIT_PAGES * share) / (seen["count"] - seen["sum"] + HABIT_PAGES * (1 - share))
+        habits.append((np.log(odds) - np.log(share / (1 - share))).to_dict())
+    return habits
 
-    leans: Leans
-    figures: np.ndarray
-    joint: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """Probability that a text is a good page."""
-        leans, figures, joint = self.leans, self.figures, self.joint
+def _learn_figures(x: np.ndarray, y: np.ndarray, taught: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """Weights of the page view from labelled pages and those that the word view `taught` (figures, good).
 
-        @F.pandas_udf("double")
-        def good(texts: pd.Series) -> pd.Series:
-            views = np.array([(text_margin(t, leans), _line(text_figures(t), figures)) for t in texts]).reshape(-1, 2)
-            return pd.Series(1 / (1 + np.exp(-np.clip(_line(views, joint), -700, 700))), dtype="float64")
-
-        return good(text)
-
-
-def training_pages(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pages drawn by the hash of doc_id: at, text, good (1.0, 0.0, or null without a label), held_out and figures.
-
-    A page is good if its label calls it good and not toxic.  Contradicting and
-    null labels count as none; pages without an id are not drawn.
+    Spark adds up each Newton step over the taught pages.
+    """
+    scale = min(1.0, len(x) / max(taught.count(), 1))
+    for _ in range(STEPS):
+        def sums(batches: Iterator[pd.DataFrame], at: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros((len(at), len(at) + 1))
+            for batch in batches:
+                total += _newton_sums(np.array(batch["figures"].tolist()).reshape(len(batch), -1), batch["good"].to_numpy(), at)
+            yield pd.DataFrame({"place": np.arange(total.size), "value": total.ravel()})
+
+        own = _newton_sums(x, y, weights)
+        rows = taught.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value")).collect()  # one row for each entry
+        added = np.zeros(own.size)
+        for place, value in rows:
+            added[place] = value
+        step = _newton_step(own + scale * added.reshape(own.shape), weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-4:
+            break
+    return np.round(weights, 9)  # sums differ in their last digits from run to run
+
+
+def _teacher(model: PageClassifier, trust: list[np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Reads unlabelled pages and gives each view what the other is sure about.
+
+    The word view gets rows (term, good, n), the page view rows (figures, good).  `trust` calibrates both views' margins.
+    """
+    def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, columns = TermCounts(), ["term", "good", "n", "figures"]
+        for batch in batches:
+            figures = model.page_figures(batch["text"], batch["facts"])
+            margins = model.margins(batch["text"], figures)
+            by_words, by_page = (_chance(margins[:, [view]], trust[view]) for view in (0, 1))
+            sure = np.abs(by_words - 0.5) > CONFIDENCE - 0.5
+            yield pd.DataFrame({"term": None, "good": np.round(by_words[sure]), "n": None, "figures": pd.Series(list(figures[sure]), dtype=object)})
+            sure = np.abs(by_page - 0.5) > CONFIDENCE - 0.5
+            for part in counts.add(batch["text"][sure], np.round(by_page[sure])):
+                yield part.assign(figures=None)[columns]
+        yield counts.take().assign(figures=None)[columns]
+
+    return teach
+
+
+def draw_labels(labels: DataFrame) -> DataFrame:
+    """(doc_id, good, held_out) of at most `LABELLED_ROWS` labelled pages, drawn by the hash of doc_id.
+
+    A page is good (1.0, else 0.0) if its label calls it good and not toxic.  Contradicting and null labels count as none.
     """
-    draw = F.pmod(F.xxhash64(F.lit("train"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     fine = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0), 1.0).otherwise(0.0)
     verdicts = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
-                .agg(F.min(fine).alias("good"), F.max(fine).alias("best")).where("good = best").drop("best"))
-    counts = docs.agg(F.count("*")).first()[0], verdicts.agg(F.count("*")).first()[0]
-    any_page, labelled = (min(1.0, TRAIN_ROWS / max(n, 1)) for n in counts)
-    # Thinned by hash before the join, so only texts that may be drawn move.
-    near = docs.select("doc_id", "text", draw.alias("draw")).where((F.col("draw") < max(any_page, labelled)) & F.col("doc_id").isNotNull())
-    drawn = near.join(verdicts, "doc_id", "left").where(F.when(F.col("good").isNotNull(), F.col("draw") < labelled).otherwise(F.col("draw") < any_page))
+                .agg(F.min(fine).alias("good"), F.max(fine).alias("best")).where("good = best"))
     held_out = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)) == 0
-    return materialize(drawn.select(F.xxhash64("doc_id", "text").alias("at"), "text", "good", held_out.alias("held_out"),
-                                    page_figures(F.col("text")).alias("figures")).dropDuplicates(["at"]), "training_pages")
+    return verdicts.orderBy(F.xxhash64(F.lit("train"), "doc_id"), "doc_id").limit(LABELLED_ROWS).select("doc_id", "good", held_out.alias("held_out"))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> PageClassifier | None:
-    """Fit on `docs` (doc_id, text) and `labels` (doc_id, quality, toxic); None if the labels lack good or bad pages."""
-    pages = training_pages(docs, labels)
-    local = pages.drop("text").toPandas().sort_values("at", ignore_index=True)  # figures of the drawn pages only
-    figures = np.array(local["figures"].tolist(), float).reshape(-1, FIGURES)
-    known = local["good"].notna().to_numpy()
-    seen, held_out = known & ~local["held_out"].to_numpy(bool), known & local["held_out"].to_numpy(bool)
-    if any(local["good"][part].nunique() < 2 for part in (seen, held_out)):
+    """Fit on `docs` (doc_id, text, facts) and `labels` (doc_id, quality, toxic); None if the labels lack good or bad pages."""
+    drawn = F.broadcast(materialize(draw_labels(labels), "drawn_labels"))  # at most LABELLED_ROWS short rows
+    labelled = docs.join(drawn, "doc_id").groupBy("doc_id", "good", "held_out").agg(F.min(F.struct("text", "facts")).alias("page"))
+    labelled = materialize(labelled.select(F.xxhash64("doc_id").alias("at"), "good", "held_out", "page.*"), "labelled_pages")
+    unlabelled = docs.join(drawn, "doc_id", "left_anti").select("text", "facts")
+
+    local = labelled.drop("text").toPandas().sort_values("at", ignore_index=True)
+    good, held_out = local["good"].to_numpy(float), local["held_out"].to_numpy(bool)
+    if any(len(set(good[part])) < 2 for part in (held_out, ~held_out)):
         return None
-    good = local["good"].to_numpy(float)
-    taught = {"words": local[seen], "page": local[seen]}
-    for turn in range(ROUNDS + 1):
-        leans = _learn_terms(pages, taught["words"])
-        weights = fit_logistic(figures[taught["page"].index], taught["page"]["good"].to_numpy())
-        words = pages.select("at", word_margin(F.col("text"), leans).alias("m")).toPandas().set_index("at")["m"].loc[local["at"]]
-        margins = {"words": words.to_numpy(), "page": _line(figures, weights)}
-        if turn < ROUNDS:
-            for view, other in (("words", "page"), ("page", "words")):
-                m = margins[view][:, None]
-                p = 1 / (1 + np.exp(-_line(m, fit_logistic(m[held_out], good[held_out]))))
-                sure = ~known & (np.abs(p - 0.5) > CONFIDENCE - 0.5)
-                taught[other] = pd.concat([local[seen], local[sure].assign(good=np.round(p[sure]))])
-    both = np.column_stack([margins["words"], margins["page"]])
-    return PageClassifier(leans, weights, fit_logistic(both[held_out], good[held_out]))
-
-
-def judge_pages(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+
+    def read(model: PageClassifier) -> tuple[np.ndarray, np.ndarray]:
+        """Figures and margins of the labelled pages, in the order of `local`."""
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                figures = model.page_figures(batch["text"], batch["facts"])
+                yield pd.DataFrame({"at": batch["at"], "figures": list(figures), "margins": list(model.margins(batch["text"], figures))})
+
+        found = labelled.mapInPandas(rows, "at long, figures array<double>, margins array<double>").toPandas().sort_values("at")
+        return np.array(found["figures"].tolist()), np.array(found["margins"].tolist())
+
+    seen = labelled.where(~F.col("held_out")).select("text", "good")
+    own = materialize(seen.mapInPandas(_count_terms, "term binary, good double, n long"), "labelled_terms")
+    habits = _learn_habits(local["facts"][~held_out], good[~held_out])
+    model = PageClassifier(_learn_terms(own), habits, np.zeros(FIGURES + len(habits) + 1))
+    figures, _ = read(model)
+    x, y = figures[~held_out], good[~held_out]
+    model = replace(model, figures=fit_logistic(x, y))
+    for _ in range(ROUNDS):
+        _, margins = read(model)
+        trust = [fit_logistic(margins[held_out][:, [view]], good[held_out]) for view in (0, 1)]
+        taught = materialize(unlabelled.mapInPandas(_teacher(model, trust), "term binary, good double, n long, figures array<double>"), "lessons")
+        leans = _learn_terms(own, taught.where("term is not null").select("term", "good", "n"))
+        lessons = taught.where("figures is not null").select("figures", "good")
+        model = replace(model, leans=leans, figures=_learn_figures(x, y, lessons, model.figures))
+    _, margins = read(model)
+    return replace(model, joint=fit_logistic(margins[held_out], good[held_out]))
+
+
+def judge_pages(docs: DataFrame, labels: DataFrame, least: float = 0.5, facts: Sequence[str] = ("lang", "source")) -> DataFrame:
     """`docs` as struct `row`, with `score` (probability of a good page) and `keep` (a score of `least` or more).
 
-    Every row comes back.  Without labels of both kinds nothing can be learnt:
+    `facts` names columns that tell something about a page; those that `docs` lacks, and null or unknown
+    values, tell nothing.  Every row comes back.  Without labels of both kinds nothing can be learnt:
     the score is null and every page is kept.
     """
-    model = train(docs, labels)
-    score = model.score(F.col("text")) if model else F.lit(None).cast("double")
+    known = page_facts(docs, facts)
+    model = train(docs.select("doc_id", "text", known.alias("facts")), labels)
+    score = model.score(F.col("text"), known) if model else F.lit(None).cast("double")
     return docs.select(F.struct("*").alias("row"), score.alias("score")).withColumn("keep", F.coalesce(F.col("score") >= least, F.lit(True)))

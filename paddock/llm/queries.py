@@ -44,7 +44,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is good, and whether it stays."""
-    judged = cotraining.judge_pages(_read(spark, folder, "documents").select("doc_id", "text"), _read(spark, folder, "labels"))
+    judged = cotraining.judge_pages(_read(spark, folder, "documents").select("doc_id", "text", "lang", "source"), _read(spark, folder, "labels"))
     return judged.select("row.doc_id", "score", "keep")
 
 

@@ -226,6 +226,40 @@ def test_classifier_learns_words_and_figures(spark):
     assert np.mean([r.keep == (r.row.doc_id % 5 > 1) for r in unseen]) > 0.95
 
 
+def test_unlabelled_pages_and_sources_teach(spark):
+    def row(i):  # made up for the test: pages of source s1 shout; only unlabelled ones of them say "vile"
+        text = words(60, i)
+        bad = i % 2
+        return i, (text.upper() + "!!!" + (" vile" if i >= 400 else "")) if bad else text, f"s{bad}"
+    docs = spark.createDataFrame([row(i) for i in range(1_200)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    model = cotraining.train(docs.select("doc_id", "text", cotraining.page_facts(docs, ["lang", "source"]).alias("facts")), labels)
+    assert model.leans[b"vile"][b"vile"] < 0
+    assert len(model.habits) == 1 and model.habits[0]["s0"] > 1 and model.habits[0]["s1"] < -1
+
+
+def test_page_view_learns_like_one_fit(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(600, 3))
+    y = (x @ [1.0, -2.0, 0.5] + rng.normal(size=600) > 0).astype(float)
+    taught = spark.createDataFrame([(row.tolist(), float(good)) for row, good in zip(x[300:], y[300:])], "figures array<double>, good double").repartition(5)
+    found = cotraining._learn_figures(x[:300], y[:300], taught, np.zeros(4))
+    assert found == pytest.approx(cotraining.fit_logistic(x, y), abs=1e-3)
+
+
+def test_terms_are_counted_in_parts(monkeypatch):
+    texts, good = [words(20, i, 30) for i in range(40)] + [None, ""], [float(i % 3 == 0) for i in range(42)]
+    monkeypatch.setattr(cotraining, "TERMS_HELD", 25)
+    counts = cotraining.TermCounts()
+    parts = [*counts.add(texts, good), counts.take()]
+    found: dict[tuple[bytes, float], int] = {}
+    for term, verdict, n in (row for part in parts for row in part.itertuples(index=False)):
+        found[term, verdict] = found.get((term, verdict), 0) + n
+    assert len(parts) > 2
+    assert found == {(w.encode(), g): n for w in {w for t in texts for w in (t or "").split()} for g in (0.0, 1.0)
+                     if (n := sum(w in (t or "").split() and v == g for t, v in zip(texts, good)))}
+
+
 def test_text_view_reads_the_same_words_as_the_index(spark):
     texts = ["Ünï çödé A-b_c 12.5 É\n\x7f z", "", None, " \t", "x\u00a0y \u2003 [Q]{r}~`@"]
     found = spark.createDataFrame(list(enumerate(texts)), "at int, t string").select("at", phrase_index.words_of(F.col("t")).alias("w")).collect()
