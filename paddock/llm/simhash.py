@@ -10,6 +10,9 @@ meets in at least one shard.
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 from paddock.llm.components import component_labels
 from paddock.session import materialize
 
-#: Fingerprints drawn to choose the vantage points; a fixed bound, whatever the input.
-TREE_SAMPLE = 16_384
+#: Fingerprints drawn to choose the first vantage points, and those drawn from each shard that is to be split further.
+TREE_SAMPLE, SPLIT_SAMPLE = 16_384, 1_024
 #: Fingerprints that a shard should hold, and those that one task may search.
 SHARD_ROWS, TASK_ROWS = 4_096, 65_536
 #: Below this size, or where distances no longer part the points, all pairs of a block are compared.
@@ -76,38 +79,60 @@ def _cut(points: np.ndarray, rng: np.random.Generator, max_bits: int):
     return best if best and max(len(best[2]), len(best[3])) <= 0.8 * len(points) else None
 
 
-def plan_shards(sample: np.ndarray, total: int, max_bits: int, seed: int = 0) -> list[tuple]:
-    """Nodes of the vantage-point tree: (vantage, threshold, near child, far child); a child below 0 is shard -child - 1."""
-    rng, nodes, shards = np.random.default_rng(seed), [], 0
+def plan_shards(sample: np.ndarray, total: int, shard_rows: int, max_bits: int) -> list[tuple[int, int, int, int]]:
+    """Nodes of a tree that parts `total` points, known by a `sample`, into shards of about `shard_rows`.
+
+    A node is (vantage, threshold, near child, far child), the root first; a child below 0 is shard -child - 1.
+    """
+    rng, nodes, shards = np.random.default_rng(0), [], 0
 
     def grow(points: np.ndarray) -> int:
         nonlocal shards
-        cut = None
-        if len(points) * total > SHARD_ROWS * len(sample) and len(points) >= 32:
-            cut = _cut(points, rng, max_bits)
+        crowded = len(points) * total > shard_rows * len(sample) and len(points) >= 32
+        cut = _cut(points, rng, max_bits) if crowded else None
         if cut is None:
             shards += 1
             return -shards
+        at = len(nodes)
         nodes.append(None)
-        at = len(nodes) - 1
-        nodes[at] = (cut[0], cut[1], grow(cut[2]), grow(cut[3]))
+        nodes[at] = (int(cut[0]), cut[1], grow(cut[2]), grow(cut[3]))
         return at
 
     grow(sample)
     return nodes
 
 
-def _route(points: np.ndarray, nodes: list[tuple], max_bits: int):
-    """(row, shard) for every shard that a point belongs to."""
-    todo = [(0 if nodes else -1, np.arange(len(points)))]
-    while todo:
-        at, rows = todo.pop()
-        if at < 0:
-            yield rows, -at - 1
-        elif len(rows):
-            vantage, threshold, near, rest = nodes[at]
-            far = _distance(points[rows], vantage)
-            todo += [(near, rows[far <= threshold]), (rest, rows[far > threshold - max_bits])]
+class ShardTree:
+    """Vantage-point tree whose leaves are shards; any shard can be split further by a tree of its own.
+
+    At first all points are in shard 0.
+    """
+
+    def __init__(self, max_bits: int) -> None:
+        self.max_bits, self.shards, self.roots = max_bits, 1, {}
+        self.vantages, self.links = array("Q"), array("q")
+
+    def split(self, shard: int, nodes: list[tuple[int, int, int, int]]) -> None:
+        """Replaces a shard by the shards of a tree from `plan_shards`."""
+        first = len(self.vantages)
+        if nodes:
+            self.roots[shard] = first
+        for vantage, threshold, *children in nodes:
+            self.vantages.append(vantage)
+            self.links.extend((threshold, *(first + c if c >= 0 else c - self.shards for c in children)))
+        self.shards += len(nodes) + 1
+
+    def route(self, points: np.ndarray, shard: int) -> Iterator[tuple[np.ndarray, int]]:
+        """(rows, shard) for every shard that points of a split `shard` belong to."""
+        todo = [(self.roots.get(shard, -shard - 1), np.arange(len(points)))]
+        while todo:
+            at, rows = todo.pop()
+            if at < 0:
+                yield rows, -at - 1
+            elif len(rows):
+                threshold, near, rest = self.links[3 * at:3 * at + 3]
+                far = _distance(points[rows], np.uint64(self.vantages[at]))
+                todo += [(near, rows[far <= threshold]), (rest, rows[far > threshold - self.max_bits])]
 
 
 def _block_roots(points: np.ndarray, max_bits: int) -> np.ndarray:
@@ -152,37 +177,68 @@ def _links_by_midpoint(points: DataFrame, max_bits: int) -> DataFrame:
     return spread.join(lowest, "middle").where("fp > low").select(F.col("fp").alias("a"), F.col("low").alias("b")).distinct()
 
 
+def _split_shards(dealt: DataFrame, crowded: DataFrame, tree: ShardTree) -> DataFrame:
+    """Points (shard, fp) of `crowded` shards (shard, count), dealt to smaller shards where vantage points part them.
+
+    Each shard's tree is planned by its own task, from a fixed number of points drawn by hash.
+    """
+    max_bits, task_rows = tree.max_bits, TASK_ROWS
+    lot = F.pmod(F.xxhash64(F.lit("split"), "fp"), F.lit(1 << 30)) / (1 << 30)
+    drawn = dealt.join(crowded, "shard").where(lot * F.col("count") < SPLIT_SAMPLE)
+
+    def plan(sample: pd.DataFrame) -> pd.DataFrame:
+        points = np.sort(sample["fp"].to_numpy("i8")).view("u8")
+        nodes = plan_shards(points, int(sample["count"].iloc[0]), task_rows // 2, max_bits)
+        return pd.DataFrame({"shard": sample["shard"].iloc[0], "nodes": [[[v - (1 << 63), *rest] for v, *rest in nodes]]})
+
+    for shard, nodes in drawn.groupBy("shard").applyInPandas(plan, "shard int, nodes array<array<bigint>>").orderBy("shard").collect():
+        tree.split(shard, [(v + (1 << 63), *rest) for v, *rest in nodes])  # a node for every half task of points
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, part in batch.groupby("shard"):
+                fp = part["fp"].to_numpy("i8")
+                for at, target in tree.route(fp.view("u8"), shard):
+                    yield pd.DataFrame({"shard": np.full(len(at), target, "i4"), "fp": fp[at]})
+
+    return materialize(dealt.join(crowded, "shard", "left_semi").mapInPandas(deal, "shard int, fp long"), "shards")
+
+
 def fingerprint_components(points: DataFrame, max_bits: int = 2) -> DataFrame:
     """(fp, component) for all fingerprints that reach another within `max_bits` bits.
 
-    `points` has one distinct long column `fp`.  `max_bits` is even: shards too
-    crowded for one task are linked by shared midpoints instead.
+    `points` has one distinct long column `fp`.  Shards too crowded for one task are
+    split by further trees until they fit.  Only points that no vantage point parts
+    are linked by shared midpoints instead, so `max_bits` is even.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
-    total = points.count()
+    tree = ShardTree(max_bits)
     rows = points.orderBy(F.xxhash64("fp"), "fp").limit(TREE_SAMPLE).collect()
-    nodes = plan_shards(np.array([r.fp for r in rows], "i8").view("u8"), total, max_bits)
+    tree.split(0, plan_shards(np.array([r.fp for r in rows], "i8").view("u8"), points.count(), SHARD_ROWS, max_bits))
 
-    def deal(batches):
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fp = batch["fp"].to_numpy("i8")
-            for at, shard in _route(fp.view("u8"), nodes, max_bits):
+            for at, shard in tree.route(fp.view("u8"), 0):
                 yield pd.DataFrame({"shard": np.full(len(at), shard, "i4"), "fp": fp[at]})
 
-    dealt = materialize(points.mapInPandas(deal, "shard int, fp long"), "shards")
-    sizes = dealt.groupBy("shard").count()
-    crowded = [r.shard for r in sizes.where(F.col("count") > TASK_ROWS).collect()]  # at most one row for each shard of the tree
-
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         found = near_links(shard["fp"].to_numpy("i8").view("u8"), max_bits, np.random.default_rng(0))
         a, b = (np.concatenate(x).view("i8") for x in zip(*found))
         return pd.DataFrame({"a": a, "b": b})
 
-    links = dealt.where(~F.col("shard").isin(crowded)).groupBy("shard").applyInPandas(search, "a long, b long")
-    if crowded:
-        links = links.unionByName(_links_by_midpoint(dealt.where(F.col("shard").isin(crowded)).select("fp").distinct(), max_bits))
-    return component_labels(links).withColumnRenamed("node", "fp")
+    dealt, links = materialize(points.mapInPandas(deal, "shard int, fp long"), "shards"), []
+    while True:
+        crowded = materialize(dealt.groupBy("shard").count().where(F.col("count") > TASK_ROWS), "crowded")
+        links.append(dealt.join(crowded, "shard", "left_anti").groupBy("shard").applyInPandas(search, "a long, b long"))
+        if crowded.isEmpty():
+            break
+        dealt = _split_shards(dealt, crowded, tree)
+        whole = dealt.join(crowded, "shard", "left_semi")  # no vantage point parts these
+        links.append(_links_by_midpoint(whole.select("fp").distinct(), max_bits))
+        dealt = dealt.join(crowded, "shard", "left_anti")
+    return component_labels(reduce(DataFrame.unionByName, links)).withColumnRenamed("node", "fp")
 
 
 def near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from paddock.llm import (chunk_dedup, cotraining, fuzzy_lines, host_reputation, mixture,
@@ -62,21 +63,51 @@ def test_components_of_random_links(spark):
     assert found == {n: c for n, c in reach.items() if any(n in p and p[0] != p[1] for p in links)}
 
 
-def test_vantage_point_shards_link_like_all_pairs(spark, monkeypatch):
+def linked_groups(points: list[int], max_bits: int) -> list[list[int]]:
+    """Groups of two or more points that links of at most `max_bits` differing bits connect, by comparing all pairs."""
+    low = {p: p for p in points}
+
+    def root(p: int) -> int:
+        while low[p] != p:
+            p = low[p]
+        return p
+
+    for a, b in itertools.combinations(points, 2):
+        if ((a ^ b) & (2**64 - 1)).bit_count() <= max_bits:
+            low[max(root(a), root(b))] = min(root(a), root(b))
+    groups: dict[int, list[int]] = {}
+    for p in sorted(points):
+        groups.setdefault(root(p), []).append(p)
+    return sorted(g for g in groups.values() if len(g) > 1)
+
+
+@pytest.mark.parametrize("task_rows, midpoints", [(100_000, False), (150, False), (40, True)])
+def test_vantage_point_shards_link_like_all_pairs(spark, monkeypatch, task_rows, midpoints):
     rng = np.random.default_rng(1)
     centres = rng.integers(0, 2**63, 150, dtype=np.uint64)
     flips = np.uint64(1) << rng.integers(0, 64, (150, 12), dtype=np.uint64)
-    points = np.unique(np.concatenate([centres, (centres[:, None] ^ np.bitwise_xor.accumulate(flips, axis=1)).ravel()]))
-    roots = simhash._block_roots(points, 2)
-    expected = sorted(map(sorted, ([int(p) for p in points[roots == r].view("i8")] for r in np.unique(roots) if (roots == r).sum() > 1)))
-    frame = spark.createDataFrame([(int(p),) for p in points.view("i8")], "fp long")
-    monkeypatch.setattr(simhash, "SHARD_ROWS", 100)
-    for task_rows in (100_000, 150):  # the second sends crowded shards through shared midpoints
-        monkeypatch.setattr(simhash, "TASK_ROWS", task_rows)
-        groups: dict[int, list[int]] = {}
-        for r in simhash.fingerprint_components(frame, 2).collect():
-            groups.setdefault(r.component, []).append(r.fp)
-        assert sorted(map(sorted, groups.values())) == expected
+    points = np.unique(np.concatenate([centres, (centres[:, None] ^ np.bitwise_xor.accumulate(flips, axis=1)).ravel()])).view("i8").tolist()
+    if midpoints:  # a crowd of points so close to each other that no vantage point parts it
+        points = list({*points[:200], *(1 << a | 1 << b for a in range(12) for b in range(a))})
+    monkeypatch.setattr(simhash, "SHARD_ROWS", 100 if task_rows > 1_000 else 1_000)
+    monkeypatch.setattr(simhash, "TASK_ROWS", task_rows)
+    used, by_midpoint = [], simhash._links_by_midpoint
+    monkeypatch.setattr(simhash, "_links_by_midpoint", lambda crowd, bits: used.append(crowd.count()) or by_midpoint(crowd, bits))
+    groups: dict[int, list[int]] = {}
+    for r in simhash.fingerprint_components(spark.createDataFrame([(p,) for p in points], "fp long"), 2).collect():
+        groups.setdefault(r.component, []).append(r.fp)
+    assert sorted(map(sorted, groups.values())) == linked_groups(points, 2)
+    assert any(used) == midpoints and (task_rows > 1_000 or used)
+
+
+def test_fingerprints_match_a_plain_count_of_bits(spark):
+    texts = ["A b\tc  d\ne", "one two", "One", "", None, " \n", "x " * 50, "Ünï É\u00a0z a b", words(300, 9)]
+    found = spark.createDataFrame(list(enumerate(texts)), "at int, t string").select("at", simhash.fingerprint(F.col("t")).alias("fp")).collect()
+    for at, fp in found:
+        parts = [w for w in re.split("[\x20\x09-\x0d]+", re.sub("[A-Z]", lambda m: m[0].lower(), texts[at] or "")) if w]
+        shingles = [" ".join(parts[i:i + 3]) for i in range(max(1, len(parts) - 2))] if parts else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert fp % 2**64 == sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
 
 
 def test_one_row_stays_of_near_copies(odd_docs):
