@@ -26,8 +26,8 @@ from paddock.session import materialize
 #: Labelled pages that training uses at most, drawn by hash; all other pages take part as unlabelled ones.
 LABELLED_ROWS = 20_000
 ROUNDS = 2
-#: Newton steps at most in which the page view learns from what the other view labelled.
-STEPS = 8
+#: Passes at most in which the page view learns from what the other view labelled.
+STEPS = 12
 #: Terms that a task counts before it hands the counts on.
 TERMS_HELD = 1 << 20
 #: Labelled pages that a language or source must show before its own share of good pages outweighs the overall one.
@@ -81,23 +81,37 @@ def text_margin(text: str | None, leans: Leans) -> float:
     return total
 
 
-def _newton_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Slope and, beside it, curvature of the logistic loss at `weights`; sums over the rows, so parts add up."""
-    x = np.column_stack([x, np.ones(len(x))])
-    p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-    return np.column_stack([x.T @ (p - y), (x * (p * (1 - p) + 1e-9)[:, None]).T @ x])
-
+def _loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slope, curvature and loss of a logistic regression at `weights`, in columns; parts of the rows add up.
 
-def _newton_step(sums: np.ndarray, weights: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
-    return np.linalg.solve(sums[:, 1:] + penalty * np.eye(len(weights)), sums[:, 0] + penalty * weights)
+    The last column adds up to the loss.
+    """
+    x = np.column_stack([x, np.ones(len(x))])
+    margin = x @ weights
+    p = 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+    loss = np.logaddexp(0, (1 - 2 * y) * margin).sum() / len(weights)
+    return np.column_stack([x.T @ (p - y), (x * (p * (1 - p) + 1e-9)[:, None]).T @ x, np.full(len(weights), loss)])
+
+
+def _descend(sums: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, steps: int, penalty: float = 1e-2) -> np.ndarray:
+    """Weights of least loss by Newton's method, given `_loss_sums` at any weights; a step that raises the loss is halved."""
+    least, step = np.inf, np.zeros(len(weights))
+    for _ in range(steps):
+        found = sums(weights - step)
+        loss = found[:, -1].sum() + penalty / 2 * ((weights - step) ** 2).sum()
+        if loss > least:
+            step = step / 2
+            continue
+        weights, least = weights - step, loss
+        step = np.linalg.solve(found[:, 1:-1] + penalty * np.eye(len(weights)), found[:, 0] + penalty * weights)
+        if np.abs(step).max() < 1e-4:
+            break
+    return weights
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression, the constant last, by Newton's method."""
-    weights = np.zeros(x.shape[1] + 1)
-    for _ in range(25):
-        weights = weights - _newton_step(_newton_sums(x, y, weights), weights)
-    return weights
+    """Weights of a logistic regression, the constant last."""
+    return _descend(lambda weights: _loss_sums(x, y, weights), np.zeros(x.shape[1] + 1), 100)
 
 
 def _line(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -202,26 +216,24 @@ def _learn_habits(facts: pd.Series, good: np.ndarray) -> list[dict[str, float]]:
 def _learn_figures(x: np.ndarray, y: np.ndarray, taught: DataFrame, weights: np.ndarray) -> np.ndarray:
     """Weights of the page view from labelled pages and those that the word view `taught` (figures, good).
 
-    Spark adds up each Newton step over the taught pages.
+    Spark adds up slope and curvature over the taught pages.
     """
     scale = min(1.0, len(x) / max(taught.count(), 1))
-    for _ in range(STEPS):
-        def sums(batches: Iterator[pd.DataFrame], at: np.ndarray = weights) -> Iterator[pd.DataFrame]:
-            total = np.zeros((len(at), len(at) + 1))
+
+    def sums(at: np.ndarray) -> np.ndarray:
+        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros((len(at), len(at) + 2))
             for batch in batches:
-                total += _newton_sums(np.array(batch["figures"].tolist()).reshape(len(batch), -1), batch["good"].to_numpy(), at)
+                total += _loss_sums(np.array(batch["figures"].tolist()).reshape(len(batch), -1), batch["good"].to_numpy(), at)
             yield pd.DataFrame({"place": np.arange(total.size), "value": total.ravel()})
 
-        own = _newton_sums(x, y, weights)
-        rows = taught.mapInPandas(sums, "place int, value double").groupBy("place").agg(F.sum("value")).collect()  # one row for each entry
+        own = _loss_sums(x, y, at)
         added = np.zeros(own.size)
-        for place, value in rows:
-            added[place] = value
-        step = _newton_step(own + scale * added.reshape(own.shape), weights)
-        weights = weights - step
-        if np.abs(step).max() < 1e-4:
-            break
-    return np.round(weights, 9)  # sums differ in their last digits from run to run
+        for place, value in taught.mapInPandas(part, "place int, value double").groupBy("place").agg(F.sum("value")).collect():
+            added[place] = value  # one row for each entry
+        return own + scale * added.reshape(own.shape)
+
+    return np.round(_descend(sums, weights, STEPS), 9)  # sums differ in their last digits from run to run
 
 
 def _teacher(model: PageClassifier, trust: list[np.ndarray]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
