@@ -14,6 +14,9 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
+from itertools import compress
+from math import fsum
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +31,8 @@ LABELLED_ROWS = 20_000
 ROUNDS = 2
 #: Passes at most in which the page view learns from what the other view labelled.
 STEPS = 12
-#: Terms that a task counts before it hands the counts on.
-TERMS_HELD = 1 << 20
+#: Terms that a task counts before it hands the counts on, and pages whose words it holds.
+TERMS_HELD, PAGES_AT_ONCE = 1 << 20, 256
 #: Labelled pages that a language or source must show before its own share of good pages outweighs the overall one.
 HABIT_PAGES = 20
 #: How sure a view must be, after calibration, to label a page for the other view.
@@ -63,22 +66,28 @@ def word_terms(word: bytes) -> tuple[bytes, ...]:
     return (word, *[word[:size] + b"-" for size in STEMS if len(word) > size])
 
 
-def text_figures(text: str | None) -> np.ndarray:
+def text_figures(text: str | None, n_words: int, n_distinct: int) -> np.ndarray:
     """Figures about a page's make-up: size, shares of lines, capitals, digits, signs, blanks and repeated words."""
-    raw, words = (text or "").encode("utf-8", "surrogatepass"), text_words(text)
+    raw = (text or "").encode("utf-8", "surrogatepass")
     size = len(raw) + 1
     shares = [((len(raw) - len(raw.translate(None, kind))) / size) ** 0.5 for kind in KINDS]
-    figures = np.array([np.log(size) / 5, *shares, 1 - len(set(words)) / (len(words) + 1)])
+    figures = np.array([np.log(size) / 5, *shares, 1 - n_distinct / (n_words + 1)])
     return np.concatenate([figures, figures ** 2])
 
 
-def text_margin(text: str | None, leans: Leans) -> float:
-    """Sum over a text's distinct words of the leaning of each one's clearest term; 0 for null."""
-    total = 0.0
-    for word in sorted(word for word in set(text_words(text)) if word[:STEMS[0]] in leans):
-        near = leans[word[:STEMS[0]]]
-        total += max((near.get(term, 0.0) for term in word_terms(word)), key=abs)
-    return total
+class WordLeans(dict[bytes, float]):
+    """For each word, the leaning of its clearest term; words are looked up as they come."""
+
+    def __init__(self, leans: Leans) -> None:
+        super().__init__()
+        self.leans = leans
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= TERMS_HELD:
+            self.clear()
+        near = self.leans.get(word[:STEMS[0]])
+        self[word] = lean = max((near.get(term, 0.0) for term in word_terms(word)), key=abs) if near else 0.0
+        return lean
 
 
 def _loss_sums(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -122,6 +131,14 @@ def _chance(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(_line(x, weights), -700, 700)))
 
 
+class PagesRead(NamedTuple):
+    """What the page view reads, how far the word view and the page view lean to a good page, and the distinct words."""
+
+    figures: np.ndarray
+    margins: np.ndarray
+    words: list[set[bytes]]
+
+
 @dataclass(frozen=True)
 class PageClassifier:
     """Both views and the weights that join their margins into one calibrated score."""
@@ -132,20 +149,32 @@ class PageClassifier:
     figures: np.ndarray
     joint: np.ndarray = field(default_factory=lambda: np.zeros(3))
 
-    def page_figures(self, texts: pd.Series, facts: pd.Series) -> np.ndarray:
-        """What the page view reads, a row for each page."""
-        known = [[habit.get(fact, 0.0) for habit, fact in zip(self.habits, row)] for row in facts]
-        return np.array([[*text_figures(text), *row] for text, row in zip(texts, known)]).reshape(-1, FIGURES + len(self.habits))
+    def reader(self) -> Callable[[pd.DataFrame], Iterator[PagesRead]]:
+        """Reads pages (text, facts) a few at a time."""
+        word_leans = WordLeans(self.leans)
+
+        def read(pages: pd.DataFrame) -> Iterator[PagesRead]:
+            for low in range(0, max(len(pages), 1), PAGES_AT_ONCE):
+                figures, margins, words = [], [], []
+                for text, facts in zip(pages["text"][low:low + PAGES_AT_ONCE], pages["facts"][low:low + PAGES_AT_ONCE]):
+                    listed = text_words(text)
+                    words.append(set(listed))
+                    known = [habit.get(fact, 0.0) for habit, fact in zip(self.habits, facts)]
+                    figures.append([*text_figures(text, len(listed), len(words[-1])), *known])
+                    margins.append(fsum(map(word_leans.__getitem__, words[-1])))  # the same in any order
+                table = np.array(figures).reshape(-1, len(self.figures) - 1)
+                yield PagesRead(table, np.column_stack([margins, _line(table, self.figures)]), words)
 
-    def margins(self, texts: pd.Series, figures: np.ndarray) -> np.ndarray:
-        """How far the word view and the page view lean to a good page, a row for each page."""
-        return np.column_stack([[text_margin(text, self.leans) for text in texts], _line(figures, self.figures)])
+        return read
 
     def score(self, text: Column, facts: Column) -> Column:
         """Probability that a text is a good page."""
         @F.pandas_udf("double")
-        def good(texts: pd.Series, known: pd.Series) -> pd.Series:
-            return pd.Series(_chance(self.margins(texts, self.page_figures(texts, known)), self.joint), dtype="float64")
+        def good(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            read = self.reader()
+            for texts, known in batches:
+                parts = [_chance(part.margins, self.joint) for part in read(pd.DataFrame({"text": texts, "facts": known}))]
+                yield pd.Series(np.concatenate(parts), dtype="float64")
 
         return good(text, facts)
 
@@ -161,10 +190,10 @@ class TermCounts:
     def __init__(self) -> None:
         self.by_verdict = {0.0: Counter(), 1.0: Counter()}
 
-    def add(self, texts: Iterable[str | None], good: Iterable[float]) -> Iterator[pd.DataFrame]:
-        """Counts pages and hands on what is held once it grows large."""
-        for text, verdict in zip(texts, good):
-            self.by_verdict[verdict].update(set().union(*map(word_terms, set(text_words(text)))))
+    def add(self, pages: Iterable[set[bytes]], good: Iterable[float]) -> Iterator[pd.DataFrame]:
+        """Counts pages, given by their words, and hands on what is held once it grows large."""
+        for words, verdict in zip(pages, good):
+            self.by_verdict[verdict].update(set().union(*map(word_terms, words)))
             if sum(map(len, self.by_verdict.values())) > TERMS_HELD:
                 yield self.take()
 
@@ -177,7 +206,7 @@ class TermCounts:
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = TermCounts()
     for batch in batches:
-        yield from counts.add(batch["text"], batch["good"])
+        yield from counts.add((set(text_words(text)) for text in batch["text"]), batch["good"])
     yield counts.take()
 
 
@@ -242,15 +271,13 @@ def _teacher(model: PageClassifier, trust: list[np.ndarray]) -> Callable[[Iterat
     The word view gets rows (term, good, n), the page view rows (figures, good).  `trust` calibrates both views' margins.
     """
     def teach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, columns = TermCounts(), ["term", "good", "n", "figures"]
-        for batch in batches:
-            figures = model.page_figures(batch["text"], batch["facts"])
-            margins = model.margins(batch["text"], figures)
-            by_words, by_page = (_chance(margins[:, [view]], trust[view]) for view in (0, 1))
+        read, counts, columns = model.reader(), TermCounts(), ["term", "good", "n", "figures"]
+        for pages in (part for batch in batches for part in read(batch)):
+            by_words, by_page = (_chance(pages.margins[:, [view]], trust[view]) for view in (0, 1))
             sure = np.abs(by_words - 0.5) > CONFIDENCE - 0.5
-            yield pd.DataFrame({"term": None, "good": np.round(by_words[sure]), "n": None, "figures": pd.Series(list(figures[sure]), dtype=object)})
+            yield pd.DataFrame({"term": None, "good": np.round(by_words[sure]), "n": None, "figures": pd.Series(list(pages.figures[sure]), dtype=object)})
             sure = np.abs(by_page - 0.5) > CONFIDENCE - 0.5
-            for part in counts.add(batch["text"][sure], np.round(by_page[sure])):
+            for part in counts.add(compress(pages.words, sure), np.round(by_page[sure])):
                 yield part.assign(figures=None)[columns]
         yield counts.take().assign(figures=None)[columns]
 
@@ -284,9 +311,10 @@ def train(docs: DataFrame, labels: DataFrame) -> PageClassifier | None:
     def read(model: PageClassifier) -> tuple[np.ndarray, np.ndarray]:
         """Figures and margins of the labelled pages, in the order of `local`."""
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            read_pages = model.reader()
             for batch in batches:
-                figures = model.page_figures(batch["text"], batch["facts"])
-                yield pd.DataFrame({"at": batch["at"], "figures": list(figures), "margins": list(model.margins(batch["text"], figures))})
+                figures, margins = (np.concatenate(part) for part in list(zip(*read_pages(batch)))[:2])
+                yield pd.DataFrame({"at": batch["at"], "figures": list(figures), "margins": list(margins)})
 
         found = labelled.mapInPandas(rows, "at long, figures array<double>, margins array<double>").toPandas().sort_values("at")
         return np.array(found["figures"].tolist()), np.array(found["margins"].tolist())

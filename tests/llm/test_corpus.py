@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -282,7 +283,7 @@ def test_terms_are_counted_in_parts(monkeypatch):
     texts, good = [words(20, i, 30) for i in range(40)] + [None, ""], [float(i % 3 == 0) for i in range(42)]
     monkeypatch.setattr(cotraining, "TERMS_HELD", 25)
     counts = cotraining.TermCounts()
-    parts = [*counts.add(texts, good), counts.take()]
+    parts = [*counts.add([set(cotraining.text_words(t)) for t in texts], good), counts.take()]
     found: dict[tuple[bytes, float], int] = {}
     for term, verdict, n in (row for part in parts for row in part.itertuples(index=False)):
         found[term, verdict] = found.get((term, verdict), 0) + n
@@ -299,8 +300,9 @@ def test_text_view_reads_the_same_words_as_the_index(spark):
 
 def test_a_word_leans_once_by_its_clearest_term():
     leans = {b"spite": {b"spitef-": -3.0, b"spite-": -1.0}, b"kind": {b"kind": 0.5}}
-    assert cotraining.text_margin("Spitefully kind, kind spites", leans) == -3.5
-    assert cotraining.text_margin(None, leans) == 0 and len(cotraining.text_figures(None)) == cotraining.FIGURES
+    model = cotraining.PageClassifier(leans, [], np.ones(cotraining.FIGURES + 1))
+    pages, = model.reader()(pd.DataFrame({"text": ["Spitefully kind, kind spites", None], "facts": [[], []]}))
+    assert pages.margins[:, 0].tolist() == [-3.5, 0] and pages.figures.shape == (2, cotraining.FIGURES)
 
 
 def test_urls_by_rule_and_reputation(spark):
