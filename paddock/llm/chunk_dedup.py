@@ -90,9 +90,10 @@ def _without(text: Column, repeated: Column, least_words: int) -> Column:
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """`docs` as struct `row`, with `clean_text`, `n_removed` (words) and `first_doc_ids`.
 
-    The document with the smallest doc_id keeps a passage; `first_doc_ids` lists up
-    to ten such documents for what was found repeated in a row, removed or not.  Rows of one doc_id count as
-    one document, and rows without an id come last.  A null text stays null.
+    The document with the smallest doc_id keeps a passage; `first_doc_ids` lists all
+    such documents for what was found repeated in a row, removed or not, at most one
+    for each chunk of the text.  Rows of one doc_id count as one document, and rows
+    without an id come last.  A null text stays null.
     """
     last = (1 << 63) - 1
     keyed = docs.select(F.coalesce("doc_id", F.lit(last)).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -101,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     owners = materialize(owners.select("digest", "owner"), "repeated_chunks")
     repeated = places.join(owners, "digest").where("owner < id")
     by_row = repeated.groupBy("id", "text_hash").agg(F.collect_set("place").alias("places"), F.collect_set("owner").alias("owners"))
-    by_row = materialize(by_row.select("id", "text_hash", "places", F.slice(F.sort_array("owners"), 1, 10).alias("owners")), "repeated_places")
+    by_row = materialize(by_row.select("id", "text_hash", "places", F.sort_array("owners").alias("owners")), "repeated_places")
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(last)).alias("id"), F.xxhash64("text").alias("text_hash"))
     joined = rows.join(by_row, ["id", "text_hash"], "left")
     cleaned = joined.select("row", "owners", _without(F.col("row.text"), F.col("places"), least_words).alias("c"))
