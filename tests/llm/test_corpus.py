@@ -233,6 +233,14 @@ def test_lines_of_one_phrase_stay_if_two_words_differ(spark, monkeypatch):
     assert {r.row.doc_id for r in found} == {5_000 + i for i in range(0, 4_000, 40)}
 
 
+def test_words_of_two_lines_are_listed_once_for_the_pair(spark):
+    lines = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e g")], "line_id long, line string")
+    checked = fuzzy_lines._verified(spark.createDataFrame([(1, 2)], "a long, b long"), lines, 0.8)
+    assert [tuple(r) for r in checked.collect()] == [(1, 2)]
+    # Listed again for each word, two long lines would take time by the cube of their length.
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("concat(words_a") == 1
+
+
 def test_lines_that_differ_in_blanks_are_equal(spark):
     docs = [(1, "one two three four five six"), (2, "one two  three\tfour five six\r\nshort")]
     found = {r.row.doc_id: r.clean_text for r in fuzzy_lines.remove_similar_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
