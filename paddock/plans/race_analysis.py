@@ -9,12 +9,16 @@ back as one small row per race, and windows over cars are keyed by driver or by
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.durations import micros_to_seconds, parse_instant, seconds_to_micros
 from paddock.operators.relational import latest_by_key
 from paddock.plans.timing_feed import CAR_KEYS, driver_codes
+from paddock.session import materialize
 
 RACE_KEYS = ["SeriesId", "Season", "Round"]
 
@@ -212,17 +216,22 @@ def fastest_lap_of_race(fastest: DataFrame) -> DataFrame:
 
 
 def sector_bests(lap_table: DataFrame) -> DataFrame:
-    """Fastest time in each sector of each race, the driver and the lap it was set on."""
-    sectors = F.array(*[
-        F.struct(F.lit(n).alias("sector"), F.col(f"Sector{n}Time_Seconds").alias("secs")) for n in (1, 2, 3)])
-    rows = (lap_table.filter(F.col("Driver").isNotNull())
-            .select(*RACE_KEYS, "Driver", "LapNumber", F.explode(sectors).alias("_s"))
-            .select(*RACE_KEYS, "Driver", "LapNumber", "_s.sector", "_s.secs")
-            .filter(F.col("secs").isNotNull()))
-    best = F.min_by(F.struct("secs", "Driver", "LapNumber"), F.struct("secs", "Driver", "LapNumber"))
-    return rows.groupBy(*RACE_KEYS, "sector").agg(best.alias("_b")).select(
-        *RACE_KEYS, "sector", F.col("_b.secs").alias("best_seconds"), F.col("_b.Driver").alias("driver"),
-        F.col("_b.LapNumber").alias("lap_number"))
+    """Fastest time in each sector of each race, the driver and the lap it was set on.
+
+    The best times come first, as plain numbers that need no sorting; only the laps that
+    reach them are then compared by driver and lap.
+    """
+    times = [f"Sector{n}Time_Seconds" for n in (1, 2, 3)]
+    laps = materialize(lap_table.filter(F.col("Driver").isNotNull()).select(*RACE_KEYS, "Driver", "LapNumber", *times), "sector-times")
+    best = laps.groupBy(*[F.col(k).alias(f"_{k}") for k in RACE_KEYS]).agg(*[F.min(t).alias(f"_{t}") for t in times])
+    same_race = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in RACE_KEYS])
+    reached = F.array(*[F.when(F.col(t) == F.col(f"_{t}"), F.struct(F.lit(n).alias("sector"), F.col(t).alias("secs")))
+                        for n, t in enumerate(times, 1)])
+    fastest = (laps.join(best, same_race).filter(reduce(or_, [F.col(t) == F.col(f"_{t}") for t in times]))
+               .select(*RACE_KEYS, "Driver", "LapNumber", F.explode(reached).alias("_s")).filter(F.col("_s").isNotNull()))
+    return fastest.groupBy(*RACE_KEYS, "_s.sector").agg(
+        F.min("_s.secs").alias("best_seconds"), F.min(F.struct("Driver", "LapNumber")).alias("_b")).select(
+        *RACE_KEYS, "sector", "best_seconds", F.col("_b.Driver").alias("driver"), F.col("_b.LapNumber").alias("lap_number"))
 
 
 def approx_lap_time_quantiles(laps: DataFrame, calendar: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -123,3 +123,15 @@ def test_driver_and_car_effects_match_a_direct_solution(spark):
     assert set(found) == set(names)
     for i, name in enumerate(names):
         assert found[name][0] == design[:, 1 + i].sum() and abs(found[name][1] - exact[0] - exact[1 + i]) < 1e-6
+
+
+def test_sector_bests_sort_only_the_laps_that_reach_them(spark):
+    from paddock.plans import race_analysis
+
+    rows = [(1, 2025, None, "BBB", 3.0, 30.0, None, 28.0), (1, 2025, None, "AAA", 5.0, 30.0, None, 29.0),
+            (1, 2025, None, "AAA", 4.0, 30.0, None, None), (1, 2025, None, None, 1.0, 10.0, 10.0, 10.0)]
+    laps = spark.createDataFrame(rows, "SeriesId long, Season int, Round int, Driver string, LapNumber double, "
+                                       "Sector1Time_Seconds double, Sector2Time_Seconds double, Sector3Time_Seconds double")
+    best = race_analysis.sector_bests(laps)
+    assert sorted(tuple(r)[3:] for r in best.collect()) == [(1, 30.0, "AAA", 4.0), (3, 28.0, "BBB", 3.0)]
+    assert "min(Sector1Time_Seconds" in best._jdf.queryExecution().optimizedPlan().toString()
