@@ -38,10 +38,13 @@ class TableStore:
         found = (f.partition("=") for f in self._folders(f"{self.root}/{name}"))
         return sorted((int(n) for key, _, n in found if key == "version" and n.isdigit()), reverse=True)
 
+    def paths(self, name: str) -> list[str]:
+        """Folders of all complete versions of the table, latest first."""
+        return [p for p in (f"{self.root}/{name}/version={n}" for n in self._versions(name)) if self._complete(p)]
+
     def path(self, name: str) -> str | None:
         """Folder of the table's current version, or None if there is none."""
-        paths = (f"{self.root}/{name}/version={n}" for n in self._versions(name))
-        return next((p for p in paths if self._complete(p)), None)
+        return next(iter(self.paths(name)), None)
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables, by name."""

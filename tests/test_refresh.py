@@ -56,6 +56,17 @@ def test_report_pack_stores_each_report(spark):
     assert spark.table("qualifying_vs_race_delta").count() == counts["qualifying_vs_race_delta"]
 
 
+def test_a_batch_of_many_rounds_is_written_as_few_files(spark):
+    from tests.rows import result_row, schedule_row, table
+
+    rounds = range(1, 31)
+    sched = table(spark, "event_schedule", [schedule_row(1, 2025, r, "2025-03-01T10:00:00+00:00") for r in rounds])
+    store = os.path.join(tempfile.mkdtemp(prefix="rounds-"), "results")
+    refresh.upsert_rounds(table(spark, "classified_results", [result_row(r, "AAA", 1.0) for r in rounds]), sched, store)
+    assert sorted(r.Round for r in refresh.read_round_store(spark, store).collect()) == list(rounds)
+    assert sum(f.endswith(".parquet") for _, _, files in os.walk(store) for f in files) < 10
+
+
 def test_upsert_replaces_whole_rounds_and_keeps_others(spark):
     from tests.rows import result_row, schedule_row, table
 
