@@ -128,6 +128,13 @@ def test_round_trip_report_counts_rows_with_swapped_values(spark):
     assert found == {"k": 1, "s": 3, "x": 1}
 
 
+def test_round_trip_compares_whole_rows_only_if_some_changed(spark, monkeypatch):
+    monkeypatch.setattr("paddock.plans.refresh.changed_values", None)
+    rows = spark.createDataFrame([(1, None, "a"), (2, "a", None), (2, "a", None)], "k int, s string, t string")
+    found = csv_round_trip(spark, rows, "t", os.path.join(tempfile.mkdtemp(prefix="trip-"), "t.csv")).collect()
+    assert [tuple(r) for r in found] == [(c, 3, 3, 0) for c in "kst"]
+
+
 def test_failed_load_keeps_the_old_table(spark):
     folder, target = tempfile.mkdtemp(prefix="publish-"), tempfile.mkdtemp(prefix="published-")
     path = os.path.join(folder, "pit_stop_summary_kept.csv")
