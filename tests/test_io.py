@@ -13,7 +13,7 @@ from paddock.plans.audits import column_null_profile
 from paddock.plans.refresh import changed_values, csv_round_trip, write_tables
 from paddock.sources.catalog import load_csv_folder
 from paddock.sources.interchange import read_interchange, write_interchange
-from paddock.sources.payloads import payload_rows, payload_status, read_payload_files
+from paddock.sources.payloads import ingest_payloads, payload_rows, payload_status, read_payload_files
 from tests.conftest import sf_dir
 
 ODD_SCHEMA = ("name string, t interval day to second, ok boolean, teams array<string>, x double, "
@@ -135,6 +135,18 @@ def test_round_trip_compares_whole_rows_only_if_some_changed(spark, monkeypatch)
     assert [tuple(r) for r in found] == [(c, 3, 3, 0) for c in "kst"]
 
 
+def test_payloads_are_not_kept_in_memory(spark, monkeypatch):
+    folder, out = tempfile.mkdtemp(prefix="payloads-"), tempfile.mkdtemp(prefix="ingested-")
+    texts = {"two": '[{"session_key": 1}, {"session_key": 2}]', "none": "[]", "object": "{}"}  # made up for the test
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    found = {os.path.basename(r.file_name): (r.records, r.status) for r in ingest_payloads(spark, {"drivers": folder}, out).collect()}
+    assert found == {"two": (2, "ok"), "none": (0, "empty"), "object": (0, "rejected")}
+    assert sorted((r.session_key, r.rec_no) for r in spark.read.parquet(f"{out}/timing_drivers.parquet").collect()) == [(1, 1), (2, 2)]
+
+
 def test_failed_load_keeps_the_old_table(spark):
     folder, target = tempfile.mkdtemp(prefix="publish-"), tempfile.mkdtemp(prefix="published-")
     path = os.path.join(folder, "pit_stop_summary_kept.csv")
