@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import time
+
+from pyspark.sql import functions as F
 
 from paddock import jobs
 from paddock.functions.durations import duration_text_seconds
@@ -14,6 +17,7 @@ from paddock.plans.refresh import changed_values, csv_round_trip, write_tables
 from paddock.sources.catalog import load_csv_folder
 from paddock.sources.interchange import read_interchange, write_interchange
 from paddock.sources.payloads import ingest_payloads, payload_rows, payload_status, read_payload_files
+from paddock.session import materialize
 from tests.conftest import sf_dir
 
 ODD_SCHEMA = ("name string, t interval day to second, ok boolean, teams array<string>, x double, "
@@ -169,3 +173,19 @@ def test_text_codecs_reject_malformed_text_and_keep_apostrophes(spark):
 def test_null_profile_lists_columns_of_empty_tables(spark):
     found = column_null_profile({"t": spark.createDataFrame([], "a int, b string")}).collect()
     assert sorted(map(tuple, found)) == [("t", "a", 0, 0, 0, 0), ("t", "b", 0, 0, 0, 0)]
+
+
+def test_materializing_leaves_no_shuffle_files(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    folders = [str(d) for d in spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffles() -> set[str]:
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    before, own = shuffles(), spark.conf.get(setting)
+    counts = materialize(spark.range(100_000).groupBy((F.col("id") % 50_000).alias("x")).count(), "counts")
+    until = time.monotonic() + 20
+    while shuffles() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffles() - before and spark.conf.get(setting) == own
+    assert counts.count() == 50_000
