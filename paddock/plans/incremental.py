@@ -8,6 +8,7 @@ marks it, so that rows which no longer come out are gone from the store too.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,14 @@ from paddock.plans.common import DEFAULT_AS_OF, ROUND_KEYS
 from paddock.plans.refresh import TIMING_FEED_TABLES, WRITE_CONCURRENCY, timing_feed_tables
 from paddock.plans.weekly import LandedUntil
 from paddock.schemas import conformed_schema
-from paddock.session import materialize
+from paddock.session import holding, materialize
 from paddock.sources.landed import Landed
 
+#: Files that one task writes, and rows of a race beyond which it gets another file.
+FILES_A_TASK, ROWS_A_FILE = 50, 1_000_000
+#: Tasks that list a table's folders; by default Spark starts one for each folder.
+LISTING_TASKS = "64"
+
 
 def write_races(tables: dict[str, DataFrame], races: DataFrame, root: str) -> None:
     """Replace the given `races` (calendar rows) in the stored tables, and no others."""
@@ -30,9 +36,15 @@ def write_races(tables: dict[str, DataFrame], races: DataFrame, root: str) -> No
     def write(name: str) -> None:
         rows = tables[name].join(keys, ROUND_KEYS).withColumn("is_mark", F.lit(False))
         marked = rows.unionByName(races.select("session_key", F.lit(True).alias("is_mark")), allowMissingColumns=True)
-        # Rebalancing gives small races few files and spreads a crowded one over several tasks.
-        (marked.hint("rebalance", "session_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("session_key").parquet(f"{root}/{name}"))
+        # Small races take time by their number and not by their size, so tasks get equal numbers of files.
+        sizes = marked.groupBy("session_key").agg(F.ceil(F.count("*") / ROWS_A_FILE).alias("files"))
+        files, most = sizes.agg(F.coalesce(F.sum("files"), F.lit(0)), F.coalesce(F.max("files"), F.lit(0))).first()
+        dealt = ["session_key"]
+        if most > 1:  # a crowded race is spread over several tasks
+            marked = marked.join(sizes, "session_key").withColumn("file", F.pmod(F.xxhash64(*marked.columns), "files")).drop("files")
+            dealt.append("file")
+        (marked.repartition(math.ceil(files / FILES_A_TASK) or 1, *dealt).drop("file").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("session_key").parquet(f"{root}/{name}"))
 
     with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
         list(pool.map(write, tables))
@@ -40,7 +52,9 @@ def write_races(tables: dict[str, DataFrame], races: DataFrame, root: str) -> No
 
 def read_races(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table in its published columns."""
-    return spark.read.parquet(f"{root}/{name}").filter("not is_mark").select(*conformed_schema(name).names)
+    with holding(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", LISTING_TASKS):
+        stored = spark.read.parquet(f"{root}/{name}")
+    return stored.filter("not is_mark").select(*conformed_schema(name).names)
 
 
 def touched_races(t: Landed, before: DataFrame, calendar: DataFrame, previous: str) -> DataFrame:
@@ -68,5 +82,7 @@ def incremental_refresh(spark: SparkSession, folder: str, root: str, previous: s
     write_races(timing_feed_tables(new, touched), touched, root)
     updated = touched.count()
     kept = calendar.count() - updated
-    return spark.createDataFrame([(name, read_races(spark, root, name).count(), updated, kept) for name in TIMING_FEED_TABLES],
-                                 "table_name string, rows bigint, races_updated bigint, races_kept bigint")
+    with ThreadPoolExecutor(max_workers=WRITE_CONCURRENCY) as pool:
+        rows = pool.map(lambda name: read_races(spark, root, name).count(), TIMING_FEED_TABLES)
+        counts = [(name, n, updated, kept) for name, n in zip(TIMING_FEED_TABLES, rows)]
+    return spark.createDataFrame(counts, "table_name string, rows bigint, races_updated bigint, races_kept bigint")

@@ -39,6 +39,19 @@ def test_update_equals_a_full_run_and_leaves_other_races_alone(spark):
     assert incremental.incremental_refresh(spark, folder, root, PREVIOUS, AS_OF).collect() == counts
 
 
+def test_small_races_and_a_crowded_one_are_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_A_FILE", 100, raising=False)
+    races = spark.range(200).selectExpr("id AS session_key", "1L AS SeriesId", "2025 AS Season", "cast(id AS int) AS Round")
+    laps = spark.range(1_200).selectExpr("1L AS SeriesId", "2025 AS Season", "cast(if(id < 200, id, 7) AS int) AS Round", "id AS lap")
+    root = os.path.join(tempfile.mkdtemp(prefix="races-"), "tables")
+    incremental.write_races({"laps": laps}, races, root)
+    tasks = {os.path.basename(path).split("-")[1] for path in _files(root)}
+    crowded = [path for path in _files(root) if "/session_key=7/" in path]
+    assert len(tasks) >= 4 and len(crowded) >= 5
+    stored = spark.read.parquet(f"{root}/laps").filter("not is_mark")
+    assert sorted((r.session_key, r.lap) for r in stored.collect()) == sorted((i if i < 200 else 7, i) for i in range(1_200))
+
+
 def test_tyre_model_matches_a_direct_solution(spark):
     rng, rows = random.Random(9), []  # lap times made up for the test
     for car in range(1, 7):
