@@ -197,8 +197,10 @@ def test_near_equal_lines_go_and_others_stay(spark):
     assert found[2].clean_text == docs[1][1].split("\n")[0]
 
 
-@pytest.mark.parametrize("similarity", [0.8, 0.6])
-def test_similar_lines_match_brute_force(spark, similarity):
+@pytest.mark.parametrize("similarity, common", [(0.8, 512), (0.6, 512), (0.8, 16)])
+def test_similar_lines_match_brute_force(spark, monkeypatch, similarity, common):
+    monkeypatch.setattr(fuzzy_lines, "COMMON", common)  # with 16, every word that is counted at all is common
+
     def edits(a, b):
         row = list(range(len(b) + 1))
         for i, x in enumerate(a, 1):
@@ -233,6 +235,24 @@ def test_lines_of_one_phrase_stay_if_two_words_differ(spark, monkeypatch):
     assert {r.row.doc_id for r in found} == {5_000 + i for i in range(0, 4_000, 40)}
 
 
+def test_lines_are_keyed_by_few_words(spark):
+    lines = [(i, words(60, i, 10**6)) for i in range(50)]
+    lines += [(50 + i, " ".join([f"x{i}", "so"] * 30)) for i in range(2)]  # too few different words
+    rare = {r.line_id: r for r in fuzzy_lines._rare_words(spark.createDataFrame(lines, "line_id long, line string"), 0.8).collect()}
+    # 12 words of 60 may be edited: 13 keys find every similar line, one more tells most others apart.
+    assert {len(rare[i].words) for i in range(50)} == {14} and not any(rare[i].line for i in range(50))
+    assert [rare[i].line for i in (50, 51)] == [line for _, line in lines[50:]]
+
+
+def test_similar_lines_of_few_different_words_are_found(spark):
+    rng = random.Random(3)
+    lines = [" ".join(rng.choices(["so", "it", "goes"], k=40)) for _ in range(4)]
+    lines += [line.replace("so", "thus", 6) for line in lines]
+    frame = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    found = {r.node: r.component for r in fuzzy_lines.similar_line_groups(frame).collect()}
+    assert all(found[i] == found[i + 4] for i in range(4))
+
+
 def test_words_of_two_lines_are_listed_once_for_the_pair(spark):
     lines = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e g")], "line_id long, line string")
     checked = fuzzy_lines._verified(spark.createDataFrame([(1, 2)], "a long, b long"), lines, 0.8)
