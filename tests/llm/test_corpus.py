@@ -244,6 +244,14 @@ def test_lines_are_keyed_by_few_words(spark):
     assert [rare[i].line for i in (50, 51)] == [line for _, line in lines[50:]]
 
 
+def test_similar_lines_are_found_across_groups_of_lengths(spark):
+    long = [words(n, n, 10**6).split() for n in (63, 64, 128, 150, 300)]
+    pairs = [pair for line in long for pair in (line, line[:-(len(line) // 6)])]
+    frame = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(pairs)], "line_id long, line string")
+    rare = fuzzy_lines._rare_words(frame, 0.8)
+    assert sorted((r.a, r.b) for r in fuzzy_lines._near_lines(rare, 0.8).collect()) == [(i, i + 1) for i in range(0, 10, 2)]
+
+
 def test_similar_lines_of_few_different_words_are_found(spark):
     rng = random.Random(3)
     lines = [" ".join(rng.choices(["so", "it", "goes"], k=40)) for _ in range(4)]
